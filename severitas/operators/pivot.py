@@ -57,7 +57,10 @@ def pivot_report(df: DataFrame, pivots: Sequence[tuple[str, str, str, str, str]]
     """
     keys = sorted({p[1] for p in pivots} | {p[2] for p in pivots})
     measures = sorted({(p[3], p[4]) for p in pivots})
-    sets = [[F.col(p[1]), F.col(p[2])] for p in pivots]
+    # Each distinct key pair is one grouping set; pivots that share a pair
+    # read different measures of the same grouped rows.
+    pairs = list(dict.fromkeys((p[1], p[2]) for p in pivots))
+    sets = [[F.col(r), F.col(c)] for r, c in pairs]
     grouped = df.groupingSets(sets, *keys).agg(
         *[F.grouping(k).alias(f"g_{k}") for k in keys],
         *[
