@@ -65,10 +65,15 @@ def indicator_columns() -> list[Column]:
         ]
         + [as_int(text_true(c)).alias(f"{c}_int") for c in ROAD_FLAGS if c != "amenity"]
         + [as_int(daytime(c)).alias(f"{c}_int") for c in DAYLIGHT_COLUMNS]
-        + [as_int(ordinal_label("severity", SEVERITY_CUTOFF)).alias(LABEL)]
+        + [label_column()]
     )
 
 
+def label_column() -> Column:
+    """The 0/1 severity label as an integer column named like the feature table's."""
+    return as_int(ordinal_label("severity", SEVERITY_CUTOFF)).alias(LABEL)
+
+
 def complete_records(records: DataFrame) -> DataFrame:
     """Records complete in the 27 analysis columns, projected to id and those columns."""
     return complete_rows(records.select(ID, *ANALYSIS_COLUMNS), ANALYSIS_COLUMNS)
