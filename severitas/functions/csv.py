@@ -25,8 +25,9 @@ _TEXT_FIELDS = ", ".join(f"f{i} string" for i in range(_SPLIT_WIDTH))
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 
 # A quoted field, doubled quotes included; removing these leaves only the
-# separating commas of a line.
-_QUOTED_FIELD = r'"([^"]|"")*"'
+# separating commas of a line. Written as an unrolled loop with possessive
+# quantifiers so very long fields match without deep regex recursion.
+_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
 def without_cr(line: Column) -> Column:
