@@ -69,28 +69,32 @@ def ratio_columns() -> list[Column]:
     ]
 
 
-def evaluate(
-    pairs: DataFrame, groups: Sequence[str] = (), threshold: float | Column = 0.5
-) -> DataFrame:
-    """One row per group (one row overall without groups) with METRIC_COLUMNS.
+def score_counts(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """(groups..., score, pos, neg): positives and negatives per distinct score.
 
-    ``threshold`` may be a column of ``pairs`` (a per-row threshold). Without
-    pairs a group has pairs 0, zero cells and NULL ratios, AUC and RMSE; the
-    AUC is also NULL when one label is absent.
+    This small table is all the metrics need; it is also the state a stream of
+    scores keeps.
     """
-    groups = list(groups)
-    keys = groups or ["_all"]
-    if not groups:
-        pairs = pairs.withColumn("_all", F.lit(0))
-    cut = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
-    by_score = pairs.withColumn("_cut", cut).groupBy(*keys, "score", "_cut").agg(
+    return pairs.groupBy(*groups, "score").agg(
         F.count_if(F.col("label") == 1).alias("pos"),
         F.count_if(F.col("label") == 0).alias("neg"),
     )
-    ranked = running_totals(by_score, keys, [F.col("score").asc()], "neg")
+
+
+def evaluate_counts(
+    by_score: DataFrame, groups: Sequence[str], threshold: float | Column = 0.5
+) -> DataFrame:
+    """One row per group with METRIC_COLUMNS, from per-score counts.
+
+    ``threshold`` may be a column of ``by_score`` (one threshold per group).
+    """
+    cut = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
+    ranked = running_totals(
+        by_score.withColumn("_cut", cut), list(groups), [F.col("score").asc()], "neg"
+    )
     score = F.col("score")
     positive = score >= F.col("_cut")
-    per_group = ranked.groupBy(*keys).agg(
+    per_group = ranked.groupBy(*groups).agg(
         F.sum(F.col("pos") + F.col("neg")).alias("pairs"),
         F.sum(F.when(positive, F.col("pos")).otherwise(0)).alias("tp"),
         F.sum(F.when(~positive, F.col("pos")).otherwise(0)).alias("fn"),
@@ -98,8 +102,8 @@ def evaluate(
         F.sum(F.when(positive, F.col("neg")).otherwise(0)).alias("fp"),
         F.sum("pos").alias("_p"),
         F.sum("neg").alias("_n"),
-        # Pairs won by a positive, a tie counting half: neg scored strictly
-        # below plus half the neg at the same score.
+        # Pairs won by a positive, a tie counting half: negatives scored
+        # strictly below plus half the negatives at the same score.
         F.sum(
             F.col("pos") * ((F.col("running_sum") - F.col("neg")) + F.col("neg") / 2.0)
         ).alias("_won"),
@@ -107,22 +111,47 @@ def evaluate(
             F.col("pos") * (score - 1) * (score - 1) + F.col("neg") * score * score
         ).alias("_sq"),
     )
-    with_ratios = per_group.select(
-        *keys, "pairs", "tp", "fn", "tn", "fp", *ratio_columns(),
+    return per_group.select(
+        *groups, "pairs", "tp", "fn", "tn", "fp", *ratio_columns(),
         F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_won") / (F.col("_p") * F.col("_n")))
         .alias("roc_auc"),
         F.sqrt(F.try_divide(F.col("_sq"), F.col("pairs"))).alias("rmse"),
     )
-    if groups:
-        return with_ratios
-    # A global result always has one row, even without any pairs.
-    empty = pairs.sparkSession.range(1).select(F.lit(0).alias("_all"))
-    return empty.join(with_ratios, "_all", "left").select(
+
+
+def with_every_group(keys: DataFrame, per_group: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """One row per row of ``keys``: groups without pairs get zero cells and NULL ratios."""
+    joined = keys.join(per_group, list(groups), "left")
+    return joined.select(
+        *groups,
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("pairs", "tp", "fn", "tn", "fp")],
-        *[c for c in METRIC_COLUMNS[5:]],
+        *METRIC_COLUMNS[5:],
     )
 
 
+def evaluate(
+    pairs: DataFrame, groups: Sequence[str] = (), threshold: float | Column = 0.5
+) -> DataFrame:
+    """One row per group (one row overall without groups) with METRIC_COLUMNS.
+
+    ``threshold`` may be a column of ``pairs`` (a per-row threshold, constant
+    within a group). A group without pairs has pairs 0, zero cells and NULL
+    ratios, AUC and RMSE; the AUC is also NULL when one label is absent.
+    """
+    groups = list(groups)
+    keys = groups or ["_all"]
+    if not groups:
+        pairs = pairs.withColumn("_all", F.lit(0))
+    cut = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
+    by_score = score_counts(pairs.withColumn("_cut", cut), [*keys, "_cut"])
+    per_group = evaluate_counts(by_score, keys, F.col("_cut"))
+    if groups:
+        return per_group
+    # A global result always has one row, even without any pairs.
+    one = pairs.sparkSession.range(1).select(F.lit(0).alias("_all"))
+    return with_every_group(one, per_group, ["_all"]).drop("_all")
+
+
 def roc_auc_binned(pairs: DataFrame, bins: int = 1000) -> float | None:
     """Area under the ROC curve with scores grouped into about ``bins`` bins.
 

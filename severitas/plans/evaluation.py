@@ -146,12 +146,8 @@ def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = read_table(spark, tables_dir, MODEL_RUNS).select("run_id", "threshold")
     pairs = run_pairs(spark, tables_dir, run_id=None).join(runs, "run_id")
     per_run = metrics.evaluate(pairs, ["run_id"], threshold=F.col("threshold"))
-    joined = runs.select("run_id").join(per_run, "run_id", "left")
-    return joined.select(
-        F.col("run_id").cast("bigint"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("pairs", "tp", "fn", "tn", "fp")],
-        *metrics.METRIC_COLUMNS[5:],
-    )
+    every = metrics.with_every_group(runs.select("run_id"), per_run, ["run_id"])
+    return every.withColumn("run_id", F.col("run_id").cast("bigint"))
 
 
 _ALL_PAIRS = (
