@@ -124,13 +124,15 @@ def forest_tree_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.tree_text(spark, fitted_forest(spark, tables_dir))
 
 
-def severity_forest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split, fit on training rows, score held-out rows and report the metrics in one row.
+def forest_report(features: DataFrame) -> DataFrame:
+    """Split labelled feature rows, fit on training rows, score held-out rows, report one row.
 
-    The split feature rows are persisted (memory, spilling to disk) because the
-    fit reads them several times and scoring reads them again.
+    The split rows are persisted (memory, spilling to disk) because the fit
+    reads them several times and scoring reads them again. The one-row report
+    is computed before the rows are released.
     """
-    rows = labelled_split(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = features.sparkSession
+    rows = split.train_test_split(encode.labelled(features)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = rows.filter(F.col("split") == "train")
         test = rows.filter(F.col("split") == "test")
@@ -143,7 +145,11 @@ def severity_forest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         result = sizes.select(
             F.col("train").alias("train_rows"), F.col("test").alias("test_rows")
         ).crossJoin(report.drop("pairs"))
-        out = result.collect()
-        return spark.createDataFrame(out, result.schema)
+        return spark.createDataFrame(result.collect(), result.schema)
     finally:
         rows.unpersist()
+
+
+def severity_forest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole model job over the feature table: train/test sizes, cells, ratios, AUC, RMSE."""
+    return forest_report(encode.feature_table(read_accidents(spark, tables_dir)))
