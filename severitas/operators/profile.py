@@ -64,14 +64,21 @@ def missing_shares(df: DataFrame, columns: Sequence[str], max_share: float = 0.5
     )
 
 
-def distinct_estimates(df: DataFrame, columns: Sequence[str], lg_k: int = 14) -> DataFrame:
+def distinct_estimates(
+    df: DataFrame, columns: Sequence[str], lg_k: int = 12, merge_buckets: int = 256
+) -> DataFrame:
     """One row per column: estimated number of distinct non-NULL values.
 
-    Uses mergeable HLL sketches (one pass, one partial sketch per task). Values
-    are compared as text, so text matches exactly and NaN is one value; -0.0 is
-    folded into 0.0 as SQL equality does. The sketch keeps exact coupons for
-    small counts, so tiny cardinalities come back exact; larger ones carry a
-    relative standard error of about 1.04 / sqrt(2^lg_k).
+    Uses mergeable HLL sketches. Values are compared as text, so text matches
+    exactly and NaN is one value; -0.0 is folded into 0.0 as SQL equality does.
+    The sketch keeps exact coupons for small counts, so tiny cardinalities come
+    back exact; larger ones carry a relative standard error of about
+    1.04 / sqrt(2^lg_k) (1.6% at the default).
+
+    Sketches are merged in two levels: first within ``merge_buckets`` groups of
+    scan partitions, then globally. A single global aggregate would send one
+    sketch per column from every scan task to one reducer, which grows with the
+    number of tasks.
     """
 
     def as_text(c: str) -> Column:
@@ -80,10 +87,14 @@ def distinct_estimates(df: DataFrame, columns: Sequence[str], lg_k: int = 14) ->
             col = F.when(col == 0, F.lit(0.0)).otherwise(col)
         return col.cast("string")
 
-    sketches = df.agg(
+    bucket = (F.spark_partition_id() % merge_buckets).alias("_bucket")
+    partial = df.groupBy(bucket).agg(
         *[F.hll_sketch_agg(as_text(c), lg_k).alias(f"_s{i}") for i, c in enumerate(columns)]
     )
-    return sketches.select(
+    merged = partial.agg(
+        *[F.hll_union_agg(f"_s{i}", True).alias(f"_s{i}") for i in range(len(columns))]
+    )
+    return merged.select(
         F.explode(
             F.array(
                 *[

@@ -172,13 +172,17 @@ RUN_METRICS_SQL = (
 
 
 def distinct_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct (score, label, feature vector) combinations of run 1's scored accidents."""
+    """Distinct (score, label, feature vector) combinations of run 1's scored accidents.
+
+    Both sides are made distinct per id before the join, so repeated scores and
+    repeated records never multiply into repeated pairs.
+    """
     scores = metrics.usable_scores(
         read_table(spark, tables_dir, MODEL_SCORES).filter(F.col("run_id") == REPORT_RUN)
-    ).select("id", F.col("score").alias("prediction"))
+    ).select("id", F.col("score").alias("prediction")).distinct()
     features = encode.feature_table(read_accidents(spark, tables_dir)).select(
         "id", LABEL, feature_array().alias("features")
-    )
+    ).distinct()
     return scores.join(features, "id").select("prediction", LABEL, "features").distinct()
 
 

@@ -7,6 +7,7 @@ however large a single file is.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from severitas.functions.csv import DECIMAL_PATTERN
@@ -50,9 +51,14 @@ def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     is the quarantine table read back.
     """
     base = output_dir(spark, "csv_quarantine", table_path(tables_dir, ACCIDENT_LINES))
-    classified = delivered_csv.classify_lines(_lines(spark, tables_dir))
-    delivered_csv.quarantined(classified).write.mode("overwrite").parquet(f"{base}/quarantine")
-    delivered_csv.write_records(delivered_csv.clean_records(classified), f"{base}/records")
+    classified = delivered_csv.classify_lines(_lines(spark, tables_dir)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        delivered_csv.quarantined(classified).write.mode("overwrite").parquet(f"{base}/quarantine")
+        delivered_csv.write_records(delivered_csv.clean_records(classified), f"{base}/records")
+    finally:
+        classified.unpersist()
     return spark.read.parquet(f"{base}/quarantine")
 
 

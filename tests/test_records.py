@@ -29,3 +29,25 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, plan, sql):
     tables = request.getfixturevalue(folder)
     assert_matches_sql(plan(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_distinct_estimates(spark, request, folder):
+    from tests.oracle import duckdb_rows
+
+    tables = request.getfixturevalue(folder)
+    got = {r[0]: r[1] for r in records.approx_distinct_levels(spark, tables).collect()}
+    _, exact = duckdb_rows(tables, records.EXACT_DISTINCT_LEVELS_SQL)
+    assert len(got) == 49
+    for name, n in exact:
+        if n <= 3:
+            assert got[name] == n, name
+        else:
+            assert abs(got[name] - n) <= 0.1 * n, (name, got[name], n)
+
+
+def test_plans_stay_in_the_jvm(spark, sf001):
+    for plan in (features.feature_table, records.non_null_profile, records.drop_sparse_columns):
+        text = plan(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in text and "ArrowEval" not in text
+        assert text.count("FileScan parquet") == 1
