@@ -40,12 +40,20 @@ def typed_records(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Record lines with a ``reason``: NULL when well formed, else why not."""
+    """Record lines with a ``reason``: NULL when well formed, else why not.
+
+    The split fields are bound once through a one-element array, so a filter
+    on ``reason`` (which Catalyst pushes below the projection) parses each line
+    once instead of once per double field it inspects.
+    """
     recs = record_lines(lines)
-    reason = (
-        F.when(C.field_count(F.col("text")) != len(DECLARED_NAMES), F.lit(MALFORMED_FIELD_COUNT))
-        .when(C.any_bad_number(F.col("fields")), F.lit(MALFORMED_NUMBER))
-    )
+
+    def why(fields):
+        return F.when(
+            C.field_count(F.col("text")) != len(DECLARED_NAMES), F.lit(MALFORMED_FIELD_COUNT)
+        ).when(C.any_bad_number(fields), F.lit(MALFORMED_NUMBER))
+
+    reason = F.transform(F.array(F.col("fields")), why)[0]
     return recs.withColumn("reason", reason)
 
 
