@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
@@ -87,14 +88,20 @@ def fit_forest(
 ) -> PipelineModel:
     """Assembler, categorical indexer and regression forest, fitted on ``train``.
 
-    ``train`` must hold labelled rows only. The seed is fixed, so two fits on
-    the same rows and partitioning give the same model.
+    Rows without a label are left out. The seed is fixed, so two fits on the
+    same rows and partitioning give the same model. The training rows are
+    persisted (memory, spilling to disk) for the fit, because the indexer and
+    the forest each pass over them.
     """
     pipeline = Pipeline(stages=[
         assembler(), indexer(), forest(num_trees, max_depth, seed, label).setLabelCol(label),
     ])
     labelled = train.filter(F.col(label).isNotNull()).withColumn(label, F.col(label).cast("double"))
-    return pipeline.fit(labelled)
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(labelled)
+    finally:
+        labelled.unpersist()
 
 
 def forest_stage(model: PipelineModel) -> RandomForestRegressionModel:

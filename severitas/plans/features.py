@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from severitas.operators import encode, profile
@@ -54,15 +54,20 @@ PREVIEW_ROWS_SQL = (
 def run_feature_job(records: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame]:
     """Profile, clean, encode and write the feature table to ``out_path``.
 
-    Returns (profile row, written feature table read back). The profile and the
-    table are two actions over the same scan; the written table is what later
-    jobs read, so its lineage ends at the write.
+    Returns (profile row, written feature table read back). The present-value
+    profile of all records is observed while the feature table is written, so
+    the records are scanned once for both.
     """
-    present = profile.non_null_profile(records, CANDIDATE_COLUMNS)
-    present_row = present.collect()
-    encode.feature_table(records).write.mode("overwrite").parquet(out_path)
     spark = records.sparkSession
-    return spark.createDataFrame(present_row, present.schema), spark.read.parquet(out_path)
+    counts = profile.non_null_profile(records, CANDIDATE_COLUMNS)
+    observed = Observation("present_values")
+    watched = records.observe(
+        observed, *[profile.present_count(records, c) for c in CANDIDATE_COLUMNS]
+    )
+    encode.feature_table(watched).write.mode("overwrite").parquet(out_path)
+    values = observed.get
+    present = spark.createDataFrame([tuple(values[c] for c in CANDIDATE_COLUMNS)], counts.schema)
+    return present, spark.read.parquet(out_path)
 
 
 def accident_feature_job(spark: SparkSession, tables_dir: str) -> DataFrame:

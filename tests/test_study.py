@@ -24,3 +24,13 @@ def test_study_runs_end_to_end(spark, sf0001):
 def test_model_job_over_feature_table(spark, sf0001):
     row = model.severity_forest_job(spark, sf0001).first()
     assert row["train_rows"] > row["test_rows"] > 0
+
+
+def test_feature_job_profile_is_observed_during_the_write(spark, odd, scratch):
+    import os
+
+    from severitas.sources.tables import read_accidents
+
+    present, table = features.run_feature_job(read_accidents(spark, odd), os.path.join(scratch, "ft"))
+    assert present.collect() == records.non_null_profile(spark, odd).collect()
+    assert table.count() == records.drop_incomplete_rows(spark, odd).count()
