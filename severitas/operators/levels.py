@@ -62,10 +62,19 @@ def long_levels(records: DataFrame, columns: Sequence[str], keep: Sequence[str]
     return typed.unpivot(list(keep), list(columns), "column_name", "level")
 
 
-def level_counts(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+def column_names(records: DataFrame, columns: Sequence[str | int]) -> list[str]:
+    """Columns given all by name, or all by 0-based position in ``records``."""
+    if columns and all(isinstance(c, int) for c in columns):
+        return [records.columns[c] for c in columns]
+    if any(not isinstance(c, str) for c in columns):
+        raise ValueError("give columns all by name or all by position")
+    return list(columns)
+
+
+def level_counts(records: DataFrame, columns: Sequence[str | int]) -> DataFrame:
     """(column_name, level, n): rows per exact non-NULL value of each column."""
     return (
-        long_levels(records, columns)
+        long_levels(records, column_names(records, columns))
         .filter(F.col("level").isNotNull())
         .groupBy("column_name", "level")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -191,6 +200,9 @@ def dummy_encode(
     )
     if width > max_indicators:
         raise ValueError(f"{width} indicator names exceed the limit of {max_indicators}")
+    clashes = names.groupBy("column_name", "dummy_name").count().filter(F.col("count") > 1)
+    if clashes.take(1):
+        raise ValueError("a catch-all level equals a kept level, so two indicators share a name")
     folded = collapse_rare_levels(records, dictionary, rules, columns, keep)
     paired = folded.join(names, "column_name")
     value = F.when(F.col("level").isNull(), F.lit(None).cast("int")).otherwise(

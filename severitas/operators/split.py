@@ -9,6 +9,7 @@ each partition and still depend on how the input is partitioned.)
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +47,18 @@ def split_counts(split: DataFrame) -> DataFrame:
         F.struct(F.lit("train").alias("split"), F.col("train").alias("n")),
         F.struct(F.lit("test").alias("split"), F.col("test").alias("n")),
     )).alias("c")).select("c.*")
+
+
+def random_split(
+    df: DataFrame, seed: int = SPLIT_SEED, train_ratio: float = TRAIN_RATIO
+) -> tuple[DataFrame, DataFrame]:
+    """(train, test) for rows without a key, by ``randomSplit``.
+
+    ``randomSplit`` samples each partition after sorting it, so the sides
+    depend on how the input is partitioned; the input is persisted so that
+    both sides are drawn from the same partitions. Prefer ``train_test_split``
+    whenever rows carry a key.
+    """
+    stable = df.persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = stable.randomSplit([train_ratio, 1.0 - train_ratio], seed)
+    return train, test

@@ -93,3 +93,21 @@ def test_running_totals_match_a_single_window(spark):
             run += r[2]
             expect[(g, r[1])] = (rank, run, total)
     assert got == expect
+
+
+def test_counts_by_position_equal_counts_by_name(spark):
+    recs = spark.createDataFrame([("1", "a", "x"), ("2", "a", None), ("3", "b", "x")], "id string, c string, d string")
+    by_name = sorted(levels.level_counts(recs, ["c", "d"]).collect())
+    by_position = sorted(levels.level_counts(recs, [1, 2]).collect())
+    assert by_name == by_position
+    with pytest.raises(ValueError):
+        levels.level_counts(recs, ["c", 2])
+
+
+def test_catch_all_equal_to_a_kept_level_is_refused(spark):
+    counts = _counts(spark, [("c", "OTHER", 6), ("c", "a", 3), ("c", "z", 1)])
+    rules = levels.rules_table([levels.FoldRule("c", 0.9, "OTHER")], spark)
+    d = levels.fit_level_dictionary(counts, rules)
+    recs = spark.createDataFrame([("1", "a")], "id string, c string")
+    with pytest.raises(ValueError):
+        levels.dummy_encode(recs, d, rules, ["c"]).collect()

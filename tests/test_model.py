@@ -100,3 +100,12 @@ def test_whole_model_job(spark, sf001):
     assert row["tp"] + row["fn"] + row["tn"] + row["fp"] == row["test_rows"]
     assert abs(row["train_rows"] / total - 0.7) <= 0.02
     assert row["roc_auc"] >= 0.65
+
+
+def test_keyless_split_is_disjoint_and_complete(spark):
+    df = spark.range(2000).withColumn("v", F.col("id") % 7)
+    train, test = split.random_split(df)
+    a = {r[0] for r in train.select("id").collect()}
+    b = {r[0] for r in test.select("id").collect()}
+    assert not a & b and len(a | b) == 2000
+    assert abs(len(a) / 2000 - 0.7) < 0.05
