@@ -29,13 +29,17 @@ def running_totals(
     ``running_rank`` (1-based position) and ``group_total`` within each group,
     ordered by ``order``. ``order`` must make rows unique within a group.
 
-    Blocks default to the session's shuffle partitions. The blocked rows are
-    checkpointed so both uses of a block id see the same assignment even when
-    work is redone after an executor loss.
+    Without ``blocks``, the range exchange uses the session's shuffle
+    partitions and adaptive execution merges adjacent ones up to its advisory
+    partition size, so blocks stay contiguous, bounded in size and few for
+    small inputs. The blocked rows are checkpointed so both uses of a block id
+    see the same assignment even when work is redone after an executor loss.
     """
-    spark = df.sparkSession
-    n_blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.repartitionByRange(n_blocks, *[F.col(g) for g in groups], *order)
+    keys = [F.col(g) for g in groups] + list(order)
+    if blocks:
+        keyed = df.repartitionByRange(blocks, *keys)
+    else:
+        keyed = df.repartitionByRange(*keys)
     keyed = checkpointed(keyed.withColumn("_block", F.spark_partition_id()))
 
     per_block = keyed.groupBy(*groups, "_block").agg(

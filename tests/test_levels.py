@@ -111,3 +111,13 @@ def test_catch_all_equal_to_a_kept_level_is_refused(spark):
     recs = spark.createDataFrame([("1", "a")], "id string, c string")
     with pytest.raises(ValueError):
         levels.dummy_encode(recs, d, rules, ["c"]).collect()
+
+
+def test_running_totals_default_blocks(spark):
+    rows = [("g", f"l{i:05d}", i % 5) for i in range(5000)]
+    df = _counts(spark, rows).repartition(6)
+    out = running_totals(df, ["column_name"], [F.col("n").desc(), F.col("level")], "n")
+    last = out.orderBy(F.col("running_rank").desc()).first()
+    assert last["running_rank"] == 5000 and last["running_sum"] == sum(r[2] for r in rows)
+    ranks = sorted(r[0] for r in out.select("running_rank").collect())
+    assert ranks == list(range(1, 5001))
