@@ -46,13 +46,13 @@ def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set malformed record lines aside with the reason; write clean records to the typed table.
 
-    Both tables are written from the same classification rule; the result is
-    the quarantine table read back.
+    Both tables are written from one classification of the lines; the result
+    is the quarantine table read back.
     """
     base = output_dir(spark, "csv_quarantine", table_path(tables_dir, ACCIDENT_LINES))
-    classified = delivered_csv.classify_lines(_lines(spark, tables_dir))
-    delivered_csv.quarantined(classified).write.mode("overwrite").parquet(f"{base}/quarantine")
-    delivered_csv.write_records(delivered_csv.clean_records(classified), f"{base}/records")
+    delivered_csv.write_quarantine_and_records(
+        _lines(spark, tables_dir), f"{base}/quarantine", f"{base}/records"
+    )
     return spark.read.parquet(f"{base}/quarantine")
 
 

@@ -27,9 +27,7 @@ def run_study(records: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
     (stage, item, value); every figure is a small aggregate.
     """
     spark = records.sparkSession
-    classified = delivered_csv.classify_lines(lines)
-    delivered_csv.quarantined(classified).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    delivered_csv.write_records(delivered_csv.clean_records(classified), f"{out_dir}/ingested")
+    delivered_csv.write_quarantine_and_records(lines, f"{out_dir}/quarantine", f"{out_dir}/ingested")
     ingested = delivered_csv.read_records(spark, f"{out_dir}/ingested")
     quarantined = spark.read.parquet(f"{out_dir}/quarantine")
 

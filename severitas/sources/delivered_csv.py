@@ -8,6 +8,7 @@ file in one place.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +68,21 @@ def clean_records(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNull()).select(*C.typed_record(F.col("fields")))
 
 
+def write_quarantine_and_records(lines: DataFrame, quarantine_path: str, records_path: str) -> None:
+    """Classify delivered lines once and write two tables: malformed lines with
+    their reason, and the typed well-formed records.
+
+    The classified lines are persisted (memory, spilling to disk) between the
+    two writes, so each line is parsed once.
+    """
+    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantined(classified).write.mode("overwrite").parquet(quarantine_path)
+        write_records(clean_records(classified), records_path)
+    finally:
+        classified.unpersist()
+
+
 def header_report(lines: DataFrame) -> DataFrame:
     """(file_name, header_matches, record_lines) per delivered file.
 
