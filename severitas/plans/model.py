@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from severitas.operators import encode, metrics, model, split
 from severitas.plans.sql_parts import FEATURE_TABLE_SQL, LABELLED_FEATURES_SQL
 from severitas.schema import FEATURE_COLUMNS, ID, LABEL
-from severitas.session import output_dir
+from severitas.session import output_dir, path_exists, table_fingerprint
 from severitas.sources.tables import read_accidents, table_path
 
 THRESHOLD = 0.5
@@ -93,18 +94,33 @@ INDEX_CATEGORICAL_FEATURES_SQL = (
 )
 
 
-def fitted_forest(spark: SparkSession, tables_dir: str, save: bool = False):
-    """Fit the severity forest on the training rows; optionally keep it for later jobs."""
+# Bumped when the model's inputs or settings change, so stored models are not reused.
+MODEL_LAYOUT = "forest-v1"
+
+
+def model_path(spark: SparkSession, tables_dir: str) -> str:
+    source = table_path(tables_dir, "accidents")
+    return output_dir(spark, "severity_forest", source, table_fingerprint(spark, source), MODEL_LAYOUT)
+
+
+def fitted_forest(spark: SparkSession, tables_dir: str, refit: bool = False) -> PipelineModel:
+    """The severity forest for this folder's records.
+
+    Fitted on the training rows and stored under a key that includes a
+    fingerprint of the records' files; later calls load the stored model
+    unless ``refit`` is set or the records changed.
+    """
+    path = model_path(spark, tables_dir)
+    if not refit and path_exists(spark, f"{path}/metadata"):
+        return PipelineModel.load(path)
     fitted = model.fit_forest(_train(spark, tables_dir))
-    if save:
-        path = output_dir(spark, "severity_forest", table_path(tables_dir, "accidents"))
-        fitted.write().overwrite().save(path)
+    fitted.write().overwrite().save(path)
     return fitted
 
 
 def forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and store the 10-tree, depth-4 regression forest; one row per tree."""
-    return model.tree_shapes(spark, fitted_forest(spark, tables_dir, save=True))
+    return model.tree_shapes(spark, fitted_forest(spark, tables_dir, refit=True))
 
 
 def forest_score(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,3 +58,29 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def table_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the files under ``path``: names, sizes and modification times.
+
+    Stored results derived from a table (a fitted model) are keyed by it, so a
+    changed table never reuses a stale result.
+    """
+    fs, hpath = _hadoop_fs(spark, path)
+    parts = []
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        parts.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]

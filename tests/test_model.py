@@ -80,13 +80,22 @@ def test_forest_scores_and_leaves(spark, sf001, fitted):
 
 
 def test_same_seed_same_model(spark, sf001, fitted):
-    again = plans.fitted_forest(spark, sf001)
+    again = plans.fitted_forest(spark, sf001, refit=True)
     test = plans._test(spark, sf001)
     a = sorted(r[0] for r in model.score(fitted, test, keep=("id",)).select("prediction").collect())
     b = sorted(r[0] for r in model.score(again, test, keep=("id",)).select("prediction").collect())
     assert a == b
 
 
+def test_stored_model_is_reused(spark, sf001, fitted):
+    plans.fitted_forest(spark, sf001, refit=True)
+    loaded = plans.fitted_forest(spark, sf001)
+    def trees(m):
+        return m.stages[-1].toDebugString.split("\n", 1)[1]
+
+    assert trees(loaded) == trees(fitted)
+
+
 def test_tree_text(spark, fitted):
     lines = model.tree_text(spark, fitted)
     assert lines.select("tree").distinct().count() == 10
