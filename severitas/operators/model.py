@@ -117,6 +117,21 @@ def tree_shapes(spark: SparkSession, model: PipelineModel) -> DataFrame:
     )
 
 
+def feature_importances(
+    spark: SparkSession, model: PipelineModel, columns: Sequence[str] = FEATURE_COLUMNS
+) -> DataFrame:
+    """(feature_index, feature_name, importance): the forest's importance of each feature.
+
+    Importances are the forest's variance reductions per feature, normalised
+    to sum to 1; one value per feature of the model.
+    """
+    values = forest_stage(model).featureImportances.toArray()
+    return spark.createDataFrame(
+        [(i, columns[i], float(v)) for i, v in enumerate(values)],
+        "feature_index int, feature_name string, importance double",
+    )
+
+
 def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("id", LABEL)) -> DataFrame:
     """(keep..., prediction): the mean of the trees' predictions."""
     return model.transform(rows).select(*keep, "prediction")

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from severitas.operators import encode, levels
+from severitas.operators import clean, encode, levels
 from severitas.plans.sql_parts import COMPLETE_SQL, label_sql
-from severitas.schema import DOUBLE_COLUMNS, ID, LABEL, RECORD_COLUMNS
+from severitas.schema import ANALYSIS_COLUMNS, DOUBLE_COLUMNS, ID, LABEL, RECORD_COLUMNS
 from severitas.session import output_dir
 from severitas.sources.dictionary import load_dictionary, store_dictionary
 from severitas.sources.tables import LEVEL_RULES, read_accidents, read_table, table_path
@@ -201,3 +201,43 @@ SEVERITY_BY_STATE_LEVEL_SQL = (
     "LEFT JOIN d ON d.column_name = 'state' AND d.level = x.state "
     "WHERE x.lab IS NOT NULL GROUP BY 1"
 )
+
+
+def severity_by_folded_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every folding rule: folded levels of complete, labelled records against severity.
+
+    Long rows (column_name, folded_level, severe_0, severe_1), empty cells 0.
+    A record whose value is NULL in a folding column is left out of that
+    column's counts.
+    """
+    rules, table = fold_rules(spark, tables_dir)
+    columns = [r.column_name for r in rules]
+    records = read_accidents(spark, tables_dir)
+    dictionary = levels.fit_level_dictionary(levels.level_counts(records, columns), table)
+    labelled = (
+        clean.complete_rows(records, ANALYSIS_COLUMNS)
+        .select(ID, *columns, encode.label_column())
+        .filter(F.col(LABEL).isNotNull())
+    )
+    folded = levels.collapse_rare_levels(labelled, dictionary, table, columns, keep=(ID, LABEL))
+    return (
+        folded.filter(F.col("folded_level").isNotNull())
+        .groupBy("column_name", "folded_level")
+        .agg(
+            F.count_if(F.col(LABEL) == 0).alias("severe_0"),
+            F.count_if(F.col(LABEL) == 1).alias("severe_1"),
+        )
+    )
+
+
+SEVERITY_BY_FOLDED_LEVEL_SQL = (
+    f"WITH d AS ({FIT_LEVEL_DICTIONARY_SQL}), "
+    f"x AS (SELECT *, CAST({label_sql()} AS INTEGER) AS lab FROM accidents WHERE {COMPLETE_SQL}), "
+    "long AS (SELECT unnest([" + ", ".join(f"'{c}'" for c in _TEXT_LIST) + "]) AS column_name, "
+    "unnest([" + ", ".join(_TEXT_LIST) + "]) AS level, lab FROM x WHERE lab IS NOT NULL) "
+    "SELECT l.column_name, CASE WHEN d.kept THEN l.level ELSE r.catch_all END AS folded_level, "
+    "count(*) FILTER (WHERE l.lab = 0) AS severe_0, count(*) FILTER (WHERE l.lab = 1) AS severe_1 "
+    "FROM long l JOIN level_rules r ON l.column_name = r.column_name "
+    "LEFT JOIN d ON d.column_name = l.column_name AND d.level = l.level "
+    "WHERE l.level IS NOT NULL GROUP BY 1, 2"
+)

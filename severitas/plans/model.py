@@ -135,6 +135,11 @@ def forest_leaf_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.leaf_profile(fitted, _test(spark, tables_dir))
 
 
+def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each of the 26 features drives the forest's severity score."""
+    return model.feature_importances(spark, fitted_forest(spark, tables_dir))
+
+
 def forest_tree_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fitted trees as text lines: split feature and threshold per node, prediction per leaf."""
     return model.tree_text(spark, fitted_forest(spark, tables_dir))

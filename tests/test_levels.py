@@ -20,6 +20,7 @@ CASES = [
     (plans.collapse_rare_levels, plans.COLLAPSE_RARE_LEVELS_SQL),
     (plans.dummy_encode, plans.DUMMY_ENCODE_SQL),
     (plans.severity_by_state_level, plans.SEVERITY_BY_STATE_LEVEL_SQL),
+    (plans.severity_by_folded_level, plans.SEVERITY_BY_FOLDED_LEVEL_SQL),
 ]
 
 

@@ -96,6 +96,13 @@ def test_stored_model_is_reused(spark, sf001, fitted):
     assert trees(loaded) == trees(fitted)
 
 
+def test_feature_importances(spark, fitted):
+    rows = model.feature_importances(spark, fitted).collect()
+    assert len(rows) == 26 and rows[0]["feature_name"] == "distance_mi"
+    assert abs(sum(r["importance"] for r in rows) - 1.0) < 1e-9
+    assert all(r["importance"] >= 0 for r in rows)
+
+
 def test_tree_text(spark, fitted):
     lines = model.tree_text(spark, fitted)
     assert lines.select("tree").distinct().count() == 10
