@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from severitas.operators import encode, levels, metrics, profile
 from severitas.schema import CANDIDATE_COLUMNS, LABEL, RECORD_COLUMNS, RECORD_SCHEMA
+from severitas.session import path_exists
 from severitas.sources import delivered_csv
 from severitas.streaming.runner import (
     StreamPaths, append_files, parquet_stream, replace_each_batch, run_available,
@@ -23,10 +24,10 @@ LINES_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
 SCORES_SCHEMA = "score_id bigint, run_id bigint, id string, score double, scored_at timestamp"
 
 def _read_sink(spark: SparkSession, paths: StreamPaths, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(paths.sink)
-    except Exception:  # the sink does not exist before a first batch
+    """The sink's rows; no rows before the first batch has written it."""
+    if not path_exists(spark, paths.sink):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(paths.sink)
 
 
 # Ingestion ---------------------------------------------------------------

@@ -45,6 +45,7 @@ def _lines_df(spark, lines):
 
 
 def test_positional_binding_and_dirt(spark):
+    # Made-up delivered lines, deliberately corrupted for the test.
     header = _line(n.lower() for n in DECLARED_NAMES)  # wrong case: still bound by position
     quoted = _record(ID="A-2", Description='"say ""hi"", ok"', Humidity="bad")
     short = _record(ID="A-3")[:20]
@@ -66,6 +67,7 @@ def test_positional_binding_and_dirt(spark):
 
 
 def test_files_and_lines_agree(spark, scratch):
+    # Made-up delivered file for the test.
     lines = [",".join(DECLARED_NAMES), _line(_record(ID="A-7", Description='"a, b"')), _line(_record(ID="A-8"))]
     path = os.path.join(scratch, "delivered.csv")
     with open(path, "w") as f:
