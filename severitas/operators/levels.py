@@ -7,6 +7,10 @@ or below ``keep_top`` are kept; the rest fold into the catch-all.
 Counting is a grouped aggregate with map-side combining, so a level holding a
 large share of the rows costs one partial count per task. Ranking uses blocked
 running totals, so no column's levels are ever gathered in one task.
+
+A rules table has one row per folded column, so it is bounded by the record's
+width and is broadcast. Tables that grow with the data (kept levels, indicator
+names) are broadcast only after their size has been counted.
 """
 
 from __future__ import annotations

@@ -49,8 +49,8 @@ def running_totals(
         Window.unboundedPreceding, -1
     )
     whole = Window.partitionBy(*groups)
-    # One row per group and block: at most (groups + blocks) rows, so this
-    # window and the broadcast below are bounded by the block count.
+    # One row per group and block: at most (groups + blocks) rows, so each
+    # group of this window holds at most the block count of rows.
     offsets = per_block.select(
         *groups,
         "_block",
@@ -65,7 +65,10 @@ def running_totals(
         F.sum(value).over(local.rowsBetween(Window.unboundedPreceding, 0)).alias("_sum_in"),
         F.row_number().over(local).alias("_rank_in"),
     )
-    joined = within.join(F.broadcast(offsets), [*groups, "_block"])
+    # A plain equi-join: adaptive execution broadcasts the offsets when their
+    # measured size allows; otherwise the join reuses the window's
+    # partitioning on (groups, block), so the blocked rows are not shuffled again.
+    joined = within.join(offsets, [*groups, "_block"])
     return joined.select(
         *[c for c in df.columns],
         (F.col("_sum_before") + F.col("_sum_in")).alias("running_sum"),

@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from severitas.operators import encode, metrics, model, split
 from severitas.plans.sql_parts import FEATURE_TABLE_SQL, LABELLED_FEATURES_SQL
@@ -161,12 +162,15 @@ def forest_report(features: DataFrame) -> DataFrame:
         scored = model.score(fitted, test, keep=(LABEL,)).select(
             F.col("prediction").alias("score"), F.col(LABEL).alias("label")
         )
-        sizes = split.split_counts(rows).groupBy().pivot("split", ["train", "test"]).sum("n")
-        report = metrics.evaluate(scored, threshold=THRESHOLD)
-        result = sizes.select(
-            F.col("train").alias("train_rows"), F.col("test").alias("test_rows")
-        ).crossJoin(report.drop("pairs"))
-        return spark.createDataFrame(result.collect(), result.schema)
+        sizes = rows.agg(
+            F.count_if(F.col("split") == "train").alias("train_rows"),
+            F.count_if(F.col("split") == "test").alias("test_rows"),
+        )
+        report = metrics.evaluate(scored, threshold=THRESHOLD).drop("pairs")
+        # Both are one-row aggregates; the report row joins them on the driver.
+        values = sizes.first().asDict() | report.first().asDict()
+        schema = T.StructType(list(sizes.schema.fields) + list(report.schema.fields))
+        return spark.createDataFrame([tuple(values[f.name] for f in schema.fields)], schema)
     finally:
         rows.unpersist()
 
