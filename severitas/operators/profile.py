@@ -107,3 +107,16 @@ def distinct_estimates(
             )
         ).alias("e")
     ).select("e.*")
+
+
+def drop_sparse(
+    df: DataFrame, columns: Sequence[str], max_share: float = 0.5
+) -> tuple[DataFrame, list[str]]:
+    """Drop the columns among ``columns`` missing in more than ``max_share`` of rows.
+
+    Returns the narrowed DataFrame and the dropped names. The decision is one
+    aggregate pass; only one row per examined column reaches the driver.
+    """
+    decided = missing_shares(df, columns, max_share).filter(F.col("dropped"))
+    sparse = [r["column_name"] for r in decided.select("column_name").collect()]
+    return df.drop(*sparse), sparse

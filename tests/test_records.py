@@ -51,3 +51,26 @@ def test_plans_stay_in_the_jvm(spark, sf001):
         text = plan(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in text and "ArrowEval" not in text
         assert text.count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_exactly_the_two_weather_columns_are_sparse(spark, request, folder):
+    from severitas.operators import profile
+    from severitas.schema import CANDIDATE_COLUMNS, SPARSE_COLUMNS
+    from severitas.sources.tables import read_accidents
+
+    tables = request.getfixturevalue(folder)
+    narrowed, dropped = profile.drop_sparse(read_accidents(spark, tables), CANDIDATE_COLUMNS)
+    assert sorted(dropped) == sorted(SPARSE_COLUMNS)
+    assert not set(SPARSE_COLUMNS) & set(narrowed.columns)
+
+
+def test_sparse_edge(spark):
+    from severitas.operators import profile
+
+    # Four rows; one column with 2 NULLs (kept at exactly half), one with 3.
+    df = spark.createDataFrame(
+        [(1.0, None), (None, None), (None, 2.0), (4.0, None)], "a double, b double"
+    )
+    _, dropped = profile.drop_sparse(df, ["a", "b"])
+    assert dropped == ["b"]
