@@ -24,10 +24,11 @@ _SPLIT_WIDTH = len(DECLARED_NAMES) + 1
 _TEXT_FIELDS = ", ".join(f"f{i} string" for i in range(_SPLIT_WIDTH))
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 
-# A quoted field, doubled quotes included; removing these leaves only the
-# separating commas of a line. Written as an unrolled loop with possessive
-# quantifiers so very long fields match without deep regex recursion.
-_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+# One field after its separating comma: a quoted field (doubled quotes inside)
+# or anything up to the next comma. A quote opens a field only right after a
+# comma. Written as an unrolled loop with possessive quantifiers, so very long
+# fields match without deep regex recursion.
+_FIELD_AFTER_COMMA = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def without_cr(line: Column) -> Column:
@@ -47,8 +48,7 @@ def split_fields(line: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """Number of fields on the line, commas inside quoted fields not counted."""
-    bare = F.regexp_replace(line, _QUOTED_FIELD, "")
-    return F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1
+    return F.size(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1))
 
 
 def is_decimal(text: Column) -> Column:

@@ -76,3 +76,15 @@ def test_files_and_lines_agree(spark, scratch):
     from_lines = delivered_csv.typed_records(_lines_df(spark, lines)).collect()
     assert sorted(from_files) == sorted(from_lines)
     assert delivered_csv.header_report(_lines_df(spark, lines)).first()["header_matches"] is True
+
+
+def test_field_count_edges(spark):
+    from pyspark.sql import functions as F
+
+    from severitas.functions.csv import field_count
+
+    # Made-up lines: empty fields, quoted commas, doubled quotes, a stray quote.
+    lines = ["a", "", ",", "a,,b", '"x, y",z', '"say ""hi"", ok",1', 'a,ab"c,d,"e"']
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [r[0] for r in df.select(field_count(F.col("line"))).collect()]
+    assert got == [1, 1, 2, 3, 2, 2, 4]
