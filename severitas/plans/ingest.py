@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from severitas.functions.csv import DECIMAL_PATTERN
 from severitas.operators import levels
-from severitas.plans.levels import LEVEL_COUNTS_SQL, _dictionary_sql
+from severitas.plans.levels import LEVEL_COUNTS_SQL, dictionary_sql
 from severitas.schema import DECLARED_NAMES, DOUBLE_NAMES
 from severitas.session import output_dir
 from severitas.sources import delivered_csv
@@ -142,7 +142,7 @@ MERGE_LEVEL_COUNTS_SQL = (
     f"UNION ALL SELECT * FROM ({_SAMPLE_COUNTS})) GROUP BY column_name, level"
 )
 
-LEVEL_DICTIONARY_JOB_SQL = _dictionary_sql(
+LEVEL_DICTIONARY_JOB_SQL = dictionary_sql(
     _SAMPLE_COUNTS,
     "SELECT unnest(['state', 'timezone']) AS column_name, 0.93 AS keep_top, 'filter_OTHERS' AS catch_all",
 )

@@ -54,7 +54,7 @@ LEVEL_COUNTS_SQL = (
 )
 
 
-def _ranked_sql(counts_sql: str) -> str:
+def ranked_sql(counts_sql: str) -> str:
     order = "PARTITION BY column_name ORDER BY n DESC, level ASC"
     return (
         "SELECT column_name, level, n, "
@@ -65,12 +65,12 @@ def _ranked_sql(counts_sql: str) -> str:
     )
 
 
-def _dictionary_sql(counts_sql: str, rules_sql: str = "SELECT * FROM level_rules") -> str:
+def dictionary_sql(counts_sql: str, rules_sql: str = "SELECT * FROM level_rules") -> str:
     return (
         "SELECT s.column_name, s.level, s.n, s.level_rank, s.cum_share, "
         "s.cum_share <= r.keep_top AS kept, "
         "s.column_name || '_' || CASE WHEN s.cum_share <= r.keep_top THEN s.level ELSE r.catch_all END AS dummy_name "
-        f"FROM ({_ranked_sql(counts_sql)}) s JOIN ({rules_sql}) r ON s.column_name = r.column_name"
+        f"FROM ({ranked_sql(counts_sql)}) s JOIN ({rules_sql}) r ON s.column_name = r.column_name"
     )
 
 
@@ -80,7 +80,7 @@ def level_cumulative_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return levels.level_cumulative_share(counts)
 
 
-LEVEL_CUMULATIVE_SHARE_SQL = _ranked_sql(LEVEL_COUNTS_SQL)
+LEVEL_CUMULATIVE_SHARE_SQL = ranked_sql(LEVEL_COUNTS_SQL)
 
 
 def select_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def select_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 SELECT_LEVELS_SQL = (
     "SELECT column_name, level, n, level_rank, cum_share, kept "
-    f"FROM ({_dictionary_sql(LEVEL_COUNTS_SQL)})"
+    f"FROM ({dictionary_sql(LEVEL_COUNTS_SQL)})"
 )
 
 
@@ -101,7 +101,7 @@ def fit_level_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dictionary
 
 
-FIT_LEVEL_DICTIONARY_SQL = _dictionary_sql(LEVEL_COUNTS_SQL)
+FIT_LEVEL_DICTIONARY_SQL = dictionary_sql(LEVEL_COUNTS_SQL)
 
 
 def _names_sql(dictionary_sql: str, rules_sql: str = "SELECT * FROM level_rules") -> str:

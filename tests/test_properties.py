@@ -106,3 +106,41 @@ def test_command_line_finds_plans():
     assert find_plan("accident_pivot_report") is accident_pivot_report
     with pytest.raises(SystemExit):
         find_plan("read_accidents")
+
+
+def csv_field(value):
+    if value is None:
+        return ""
+    if any(ch in value for ch in ',"') or value == "":
+        return '"' + value.replace('"', '""') + '"'
+    return value
+
+
+text_value = st.one_of(
+    st.none(),
+    st.text(alphabet='ab ,"é-', min_size=1, max_size=12).filter(lambda v: v.strip() != "" or v == " "),
+)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(text_value, text_value, st.one_of(st.none(), st.floats(-1e6, 1e6, allow_nan=False))), min_size=1, max_size=15))
+def test_csv_round_trip(spark, rows):
+    from severitas.schema import DECLARED_NAMES
+    from severitas.sources import delivered_csv
+
+    # Made-up records: description and street carry commas, quotes and spaces.
+    lines = [",".join(DECLARED_NAMES)]
+    for i, (description, street, humidity) in enumerate(rows):
+        values = {name: "" for name in DECLARED_NAMES}
+        values.update({"ID": f"A-{i}", "Description": csv_field(description), "Street": csv_field(street),
+                       "Humidity": "" if humidity is None else repr(humidity)})
+        lines.append(",".join(values[n] for n in DECLARED_NAMES))
+    df = spark.createDataFrame([("f.csv", n + 1, line) for n, line in enumerate(lines)],
+                               "file_name string, line_no bigint, line string")
+    got = {r["id"]: r for r in delivered_csv.typed_records(df).collect()}
+    for i, (description, street, humidity) in enumerate(rows):
+        r = got[f"A-{i}"]
+        assert r["description"] == description and r["street"] == street
+        assert r["humidity"] == humidity
+    classified = delivered_csv.classify_lines(df).filter("reason is not null").count()
+    assert classified == 0
