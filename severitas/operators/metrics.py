@@ -135,21 +135,20 @@ def evaluate(
     """One row per group (one row overall without groups) with METRIC_COLUMNS.
 
     ``threshold`` may be a column of ``pairs`` (a per-row threshold, constant
-    within a group). A group without pairs has pairs 0, zero cells and NULL
-    ratios, AUC and RMSE; the AUC is also NULL when one label is absent.
+    within a group). Without pairs the overall row has pairs 0, zero cells and
+    NULL ratios, AUC and RMSE; the AUC is also NULL when one label is absent.
     """
     groups = list(groups)
-    keys = groups or ["_all"]
-    if not groups:
-        pairs = pairs.withColumn("_all", F.lit(0))
     cut = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
-    by_score = score_counts(pairs.withColumn("_cut", cut), [*keys, "_cut"])
-    per_group = evaluate_counts(by_score, keys, F.col("_cut"))
+    by_score = score_counts(pairs.withColumn("_cut", cut), [*groups, "_cut"])
+    per_group = evaluate_counts(by_score, groups, F.col("_cut"))
     if groups:
         return per_group
-    # A global result always has one row, even without any pairs.
-    one = pairs.sparkSession.range(1).select(F.lit(0).alias("_all"))
-    return with_every_group(one, per_group, ["_all"]).drop("_all")
+    # A global aggregate has exactly one row; sums over no pairs are NULL.
+    return per_group.select(
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("pairs", "tp", "fn", "tn", "fp")],
+        *METRIC_COLUMNS[5:],
+    )
 
 
 def roc_auc_binned(pairs: DataFrame, bins: int = 1000) -> float | None:

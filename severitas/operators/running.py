@@ -27,7 +27,8 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_sum`` (sum of ``value`` up to and including the row),
     ``running_rank`` (1-based position) and ``group_total`` within each group,
-    ordered by ``order``. ``order`` must make rows unique within a group.
+    ordered by ``order``. ``order`` must make rows unique within a group; with
+    no ``groups`` the whole table is one group.
 
     Without ``blocks``, the range exchange uses the session's shuffle
     partitions and adaptive execution merges adjacent ones up to its advisory
@@ -45,10 +46,13 @@ def running_totals(
     per_block = keyed.groupBy(*groups, "_block").agg(
         F.sum(value).alias("_block_sum"), F.count(F.lit(1)).alias("_block_rows")
     )
-    before = Window.partitionBy(*groups).orderBy("_block").rowsBetween(
+    # Without groups the whole table is one group; its per-block table still
+    # has one row per block.
+    group_keys = [F.col(g) for g in groups] or [F.lit(0)]
+    before = Window.partitionBy(*group_keys).orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    whole = Window.partitionBy(*groups)
+    whole = Window.partitionBy(*group_keys)
     # One row per group and block: at most (groups + blocks) rows, so each
     # group of this window holds at most the block count of rows.
     offsets = per_block.select(
