@@ -28,14 +28,21 @@ def fold_rules(spark: SparkSession, tables_dir: str) -> tuple[list[levels.FoldRu
     return rules, levels.rules_table(rules, spark)
 
 
-def _counts(spark: SparkSession, tables_dir: str):
+def _counts(spark: SparkSession, tables_dir: str, only: list[str] | None = None):
+    """Level counts and the rule table, for every rule or only the named columns."""
     rules, table = fold_rules(spark, tables_dir)
-    counts = levels.level_counts(read_accidents(spark, tables_dir), [r.column_name for r in rules])
+    columns = [r.column_name for r in rules if only is None or r.column_name in only]
+    if only is not None:
+        table = table.filter(F.col("column_name").isin(columns))
+    counts = levels.level_counts(read_accidents(spark, tables_dir), columns)
     return counts, table
 
 
-def fitted_dictionary(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    counts, rules = _counts(spark, tables_dir)
+def fitted_dictionary(
+    spark: SparkSession, tables_dir: str, only: list[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The fitted dictionary and the rule table (optionally for some columns only)."""
+    counts, rules = _counts(spark, tables_dir, only)
     return levels.fit_level_dictionary(counts, rules), rules
 
 
@@ -138,10 +145,8 @@ LEVEL_DICTIONARY_STORE_SQL = FIT_LEVEL_DICTIONARY_SQL
 
 def collapse_rare_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's level of each folding column, with dropped or unseen levels folded."""
-    rules, table = fold_rules(spark, tables_dir)
-    dictionary = levels.fit_level_dictionary(
-        levels.level_counts(read_accidents(spark, tables_dir), [r.column_name for r in rules]), table
-    )
+    rules, _ = fold_rules(spark, tables_dir)
+    dictionary, table = fitted_dictionary(spark, tables_dir)
     return levels.collapse_rare_levels(
         read_accidents(spark, tables_dir), dictionary, table, [r.column_name for r in rules]
     )
@@ -159,13 +164,14 @@ COLLAPSE_RARE_LEVELS_SQL = (
 
 
 def dummy_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """State and time zone one-hot encoded after folding, as (id, dummy_name, value) rows."""
-    rules, table = fold_rules(spark, tables_dir)
-    records = read_accidents(spark, tables_dir)
-    dictionary = levels.fit_level_dictionary(
-        levels.level_counts(records, [r.column_name for r in rules]), table
+    """State and time zone one-hot encoded after folding, as (id, dummy_name, value) rows.
+
+    Only the dictionary of the two encoded columns is fitted.
+    """
+    dictionary, table = fitted_dictionary(spark, tables_dir, only=ENCODED_COLUMNS)
+    return levels.dummy_encode(
+        read_accidents(spark, tables_dir), dictionary, table, ENCODED_COLUMNS
     )
-    return levels.dummy_encode(records, dictionary, table, ENCODED_COLUMNS)
 
 
 DUMMY_ENCODE_SQL = (
@@ -178,10 +184,8 @@ DUMMY_ENCODE_SQL = (
 
 def severity_by_state_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Folded state levels of complete, labelled records against the severity label."""
-    rules, table = fold_rules(spark, tables_dir)
     records = read_accidents(spark, tables_dir)
-    state_rules = table.filter(F.col("column_name") == STATE)
-    dictionary = levels.fit_level_dictionary(levels.level_counts(records, [STATE]), state_rules)
+    dictionary, state_rules = fitted_dictionary(spark, tables_dir, only=[STATE])
     complete = encode.complete_records(records).select(
         ID, STATE, encode.label_column()
     ).filter(F.col(LABEL).isNotNull())
@@ -210,10 +214,10 @@ def severity_by_folded_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     A record whose value is NULL in a folding column is left out of that
     column's counts.
     """
-    rules, table = fold_rules(spark, tables_dir)
+    rules, _ = fold_rules(spark, tables_dir)
     columns = [r.column_name for r in rules]
     records = read_accidents(spark, tables_dir)
-    dictionary = levels.fit_level_dictionary(levels.level_counts(records, columns), table)
+    dictionary, table = fitted_dictionary(spark, tables_dir)
     labelled = (
         clean.complete_rows(records, ANALYSIS_COLUMNS)
         .select(ID, *columns, encode.label_column())
