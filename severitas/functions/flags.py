@@ -78,3 +78,13 @@ def daytime(c: str | Column, tokens: str | Iterable[str] = DAY_TOKEN) -> Column:
 def as_int(flag: Column) -> Column:
     """A boolean as 0/1, NULL kept."""
     return flag.cast("int")
+
+
+# A delivered time: "YYYY-MM-DD HH:MM:SS", sometimes with a fraction.
+_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([0-9]{2}):[0-9]{2}:[0-9]{2}"
+
+
+def hour_of(c: str | Column) -> Column:
+    """The hour (0-23) of a delivered time text; NULL when the text is not such a time."""
+    hour = F.regexp_extract(_col(c), _TIME_TEXT, 1)
+    return F.when(hour != "", hour.cast("int"))

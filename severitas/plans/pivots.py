@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from severitas.functions.flags import hour_of
 from severitas.operators import encode, pivot
-from severitas.plans.sql_parts import LABELLED_FEATURES_SQL
+from severitas.plans.sql_parts import LABELLED_FEATURES_SQL, label_sql
 from severitas.schema import LABEL
 from severitas.sources.tables import read_accidents
 
@@ -116,3 +118,29 @@ ACCIDENT_PIVOT_REPORT_SQL = " UNION ALL ".join(
     f"FROM ({LABELLED_FEATURES_SQL}) GROUP BY {rows}, {cols}"
     for name, rows, cols, how, value in REPORT_PIVOTS
 )
+
+
+def severity_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents with a severity label by hour of their start time: not severe, severe, share severe.
+
+    The hour is read from the delivered start-time text; rows whose start time
+    is not in the delivered time format form the NULL hour.
+    """
+    records = read_accidents(spark, tables_dir)
+    rows = records.select(
+        hour_of("start_time").alias("hour"), encode.label_column()
+    ).filter(F.col(LABEL).isNotNull())
+    return rows.groupBy("hour").agg(
+        F.count_if(F.col(LABEL) == 0).alias("severe_0"),
+        F.count_if(F.col(LABEL) == 1).alias("severe_1"),
+        F.avg(LABEL).alias("severe_share"),
+    )
+
+
+SEVERITY_BY_HOUR_SQL = (
+    "SELECT CAST(NULLIF(regexp_extract(start_time, "
+    "'^[0-9]{4}-[0-9]{2}-[0-9]{2} ([0-9]{2}):[0-9]{2}:[0-9]{2}', 1), '') AS INTEGER) AS hour, "
+    "count(*) FILTER (WHERE lab = 0) AS severe_0, count(*) FILTER (WHERE lab = 1) AS severe_1, "
+    f"avg(lab) AS severe_share FROM (SELECT start_time, CAST({label_sql()} AS INTEGER) AS lab "
+    "FROM accidents) WHERE lab IS NOT NULL GROUP BY 1"
+)

@@ -16,6 +16,7 @@ CASES = [
     (pivots.pivot_sum, pivots.PIVOT_SUM_SQL),
     (pivots.contingency_table, pivots.CONTINGENCY_TABLE_SQL),
     (pivots.accident_pivot_report, pivots.ACCIDENT_PIVOT_REPORT_SQL),
+    (pivots.severity_by_hour, pivots.SEVERITY_BY_HOUR_SQL),
 ]
 
 
@@ -40,3 +41,13 @@ def test_empty_cells(spark):
 def test_report_scans_once(spark, sf001):
     plan = pivots.accident_pivot_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
+
+
+def test_hour_of_delivered_times(spark):
+    from pyspark.sql import functions as F
+
+    from severitas.functions.flags import hour_of
+
+    texts = ["2016-02-10 12:02:05", "2016-02-10 07:42:39.000000000", "2016-02-10", "x", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(hour_of(F.col("t"))).collect()] == [12, 7, None, None, None]
