@@ -34,9 +34,10 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 def parquet_stream(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1
 ) -> DataFrame:
-    """Stream Parquet files: every file landing in folder ``path``, or the one file ``path``."""
+    """Stream Parquet files: every file landing in folder ``path`` (or matching the
+    glob ``path``), or the one file ``path``."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if _is_dir(spark, path):
+    if any(ch in path for ch in "*?[{") or _is_dir(spark, path):
         return reader.parquet(path)
     parent, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(parent)

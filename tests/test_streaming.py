@@ -71,3 +71,32 @@ def _close(a, b):
             else:
                 assert u == v
     return len(ra) == len(rb)
+
+
+def test_ingest_and_level_counts_resume_across_stops(spark, sf0001, scratch):
+    from pyspark.sql import functions as F
+
+    from severitas.operators import levels as level_ops
+    from severitas.sources import delivered_csv
+
+    lines = read_table(spark, sf0001, "accident_lines")
+    landing = os.path.join(scratch, "lines")
+    # Lines of every file are split across two deliveries, with a stop between.
+    lines.filter(F.col("line_no") % 2 == 0).write.parquet(os.path.join(landing, "part1"))
+    ingest_paths = StreamPaths(os.path.join(scratch, "ck_ingest"), os.path.join(scratch, "typed"))
+    source = os.path.join(landing, "*")
+    jobs.run_csv_ingest(spark, source, ingest_paths)
+    lines.filter(F.col("line_no") % 2 == 1).write.parquet(os.path.join(landing, "part2"))
+    typed = jobs.run_csv_ingest(spark, source, ingest_paths)
+    assert sorted(typed.collect()) == sorted(delivered_csv.typed_records(lines).collect())
+
+    records = read_accidents(spark, sf0001)
+    rec_landing = os.path.join(scratch, "records")
+    first, second = records.randomSplit([0.3, 0.7], seed=11)
+    first.write.parquet(os.path.join(rec_landing, "a"))
+    count_paths = StreamPaths(os.path.join(scratch, "ck_counts"), os.path.join(scratch, "counts"))
+    columns = ["state", "timezone"]
+    jobs.run_level_counts(spark, os.path.join(rec_landing, "*"), columns, count_paths)
+    second.write.parquet(os.path.join(rec_landing, "b"))
+    counts = jobs.run_level_counts(spark, os.path.join(rec_landing, "*"), columns, count_paths)
+    assert sorted(counts.collect()) == sorted(level_ops.level_counts(records, columns).collect())
