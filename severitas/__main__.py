@@ -4,7 +4,7 @@
 
 RESULT is the name of a plan function, e.g. ``accident_pivot_report`` or
 ``run_metrics``. With ``--out`` the result is written there as Parquet
-(replacing what is there); otherwise its first rows are shown.
+(which must not exist yet); otherwise its first rows are shown.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     )
     df = plan(spark, args.tables_dir)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
 

@@ -51,7 +51,9 @@ PREVIEW_ROWS_SQL = (
 )
 
 
-def run_feature_job(records: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame]:
+def run_feature_job(
+    records: DataFrame, out_path: str, mode: str = "errorifexists"
+) -> tuple[DataFrame, DataFrame]:
     """Profile, clean, encode and write the feature table to ``out_path``.
 
     Returns (profile row, written feature table read back). The present-value
@@ -64,7 +66,7 @@ def run_feature_job(records: DataFrame, out_path: str) -> tuple[DataFrame, DataF
     watched = records.observe(
         observed, *[profile.present_count(records, c) for c in CANDIDATE_COLUMNS]
     )
-    encode.feature_table(watched).write.mode("overwrite").parquet(out_path)
+    encode.feature_table(watched).write.mode(mode).parquet(out_path)
     values = observed.get
     present = spark.createDataFrame([tuple(values[c] for c in CANDIDATE_COLUMNS)], counts.schema)
     return present, spark.read.parquet(out_path)
@@ -73,7 +75,7 @@ def run_feature_job(records: DataFrame, out_path: str) -> tuple[DataFrame, DataF
 def accident_feature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole preprocessing job; returns the written feature table."""
     out = output_dir(spark, "feature_table", table_path(tables_dir, "accidents"))
-    _, table = run_feature_job(read_accidents(spark, tables_dir), out)
+    _, table = run_feature_job(read_accidents(spark, tables_dir), out, mode="overwrite")
     return table.select(*FEATURE_TABLE_COLUMNS)
 
 

@@ -34,7 +34,9 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def accident_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every record line into the 49 declared columns and write the typed table."""
     out = output_dir(spark, "accident_csv_ingest", table_path(tables_dir, ACCIDENT_LINES))
-    delivered_csv.write_records(delivered_csv.typed_records(_lines(spark, tables_dir)), out)
+    delivered_csv.write_records(
+        delivered_csv.typed_records(_lines(spark, tables_dir)), out, mode="overwrite"
+    )
     return delivered_csv.read_records(spark, out)
 
 
@@ -51,7 +53,7 @@ def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     base = output_dir(spark, "csv_quarantine", table_path(tables_dir, ACCIDENT_LINES))
     delivered_csv.write_quarantine_and_records(
-        _lines(spark, tables_dir), f"{base}/quarantine", f"{base}/records"
+        _lines(spark, tables_dir), f"{base}/quarantine", f"{base}/records", mode="overwrite"
     )
     return spark.read.parquet(f"{base}/quarantine")
 
@@ -77,7 +79,7 @@ def level_dictionary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = levels.rules_table(SAMPLE_FOLD_RULES, spark)
     dictionary = levels.fit_level_dictionary(sample_level_counts(spark, tables_dir), rules)
     path = output_dir(spark, "sample_level_dictionary", table_path(tables_dir, ACCIDENT_LINES))
-    store_dictionary(dictionary, path)
+    store_dictionary(dictionary, path, mode="overwrite")
     return load_dictionary(spark, path)
 
 

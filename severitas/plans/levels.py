@@ -136,7 +136,7 @@ def level_dictionary_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the fitted dictionary as a table (replacing any earlier one) and read it back."""
     dictionary, _ = fitted_dictionary(spark, tables_dir)
     path = output_dir(spark, "level_dictionary", table_path(tables_dir, "accidents"))
-    store_dictionary(dictionary, path)
+    store_dictionary(dictionary, path, mode="overwrite")
     return load_dictionary(spark, path)
 
 

@@ -18,21 +18,25 @@ from severitas.sources.tables import ACCIDENT_LINES, read_accidents, read_table,
 STUDY_SCHEMA = "stage string, item string, value double"
 
 
-def run_study(records: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
+def run_study(
+    records: DataFrame, lines: DataFrame, out_dir: str, mode: str = "errorifexists"
+) -> DataFrame:
     """Ingest delivered lines next to typed records, then profile, clean, encode,
     summarise, fit the level dictionary and the forest, and evaluate.
 
     Writes the quarantine, the ingested records, the feature table and the
-    level dictionary under ``out_dir``. Returns the study's figures as long rows
+    level dictionary under ``out_dir`` (``mode`` as in Spark's writer). Returns the study's figures as long rows
     (stage, item, value); every figure is a small aggregate.
     """
     spark = records.sparkSession
-    delivered_csv.write_quarantine_and_records(lines, f"{out_dir}/quarantine", f"{out_dir}/ingested")
+    delivered_csv.write_quarantine_and_records(
+        lines, f"{out_dir}/quarantine", f"{out_dir}/ingested", mode
+    )
     ingested = delivered_csv.read_records(spark, f"{out_dir}/ingested")
     quarantined = spark.read.parquet(f"{out_dir}/quarantine")
 
     all_records = records.unionByName(ingested)
-    present, features = run_feature_job(all_records, f"{out_dir}/features")
+    present, features = run_feature_job(all_records, f"{out_dir}/features", mode)
     figures = [
         ("ingest", "clean_records", float(ingested.count())),
         ("ingest", "quarantined_lines", float(quarantined.count())),
@@ -47,7 +51,7 @@ def run_study(records: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
 
     rules = levels.rules_table(SAMPLE_FOLD_RULES, spark)
     counts = levels.level_counts(delivered_csv.typed_records(lines), SAMPLE_COLUMNS)
-    store_dictionary(levels.fit_level_dictionary(counts, rules), f"{out_dir}/level_dictionary")
+    store_dictionary(levels.fit_level_dictionary(counts, rules), f"{out_dir}/level_dictionary", mode)
     stored = spark.read.parquet(f"{out_dir}/level_dictionary")
     kept = stored.groupBy("column_name").agg(F.count_if("kept").alias("k")).collect()
     figures += [("levels", f"{r['column_name']}_kept", float(r["k"])) for r in kept]
@@ -61,4 +65,6 @@ def accident_study_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole study once over the folder's records and delivered lines."""
     lines_path = table_path(tables_dir, ACCIDENT_LINES)
     out = output_dir(spark, "accident_study", lines_path, table_path(tables_dir, "accidents"))
-    return run_study(read_accidents(spark, tables_dir), read_table(spark, tables_dir, ACCIDENT_LINES), out)
+    return run_study(
+        read_accidents(spark, tables_dir), read_table(spark, tables_dir, ACCIDENT_LINES), out, "overwrite"
+    )

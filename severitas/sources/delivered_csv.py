@@ -68,7 +68,9 @@ def clean_records(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNull()).select(*C.typed_record(F.col("fields")))
 
 
-def write_quarantine_and_records(lines: DataFrame, quarantine_path: str, records_path: str) -> None:
+def write_quarantine_and_records(
+    lines: DataFrame, quarantine_path: str, records_path: str, mode: str = "errorifexists"
+) -> None:
     """Classify delivered lines once and write two tables: malformed lines with
     their reason, and the typed well-formed records.
 
@@ -77,8 +79,8 @@ def write_quarantine_and_records(lines: DataFrame, quarantine_path: str, records
     """
     classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        quarantined(classified).write.mode("overwrite").parquet(quarantine_path)
-        write_records(clean_records(classified), records_path)
+        quarantined(classified).write.mode(mode).parquet(quarantine_path)
+        write_records(clean_records(classified), records_path, mode)
     finally:
         classified.unpersist()
 
@@ -119,9 +121,9 @@ def read_csv_files(spark: SparkSession, paths: str | list[str], mode: str = "PER
     return typed.select(*C.typed_record(F.col("fields")))
 
 
-def write_records(records: DataFrame, path: str) -> None:
-    """Write typed records as a Parquet table, replacing any earlier one."""
-    records.select(*RECORD_COLUMNS).write.mode("overwrite").parquet(path)
+def write_records(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write typed records as a Parquet table (``mode`` as in Spark's writer)."""
+    records.select(*RECORD_COLUMNS).write.mode(mode).parquet(path)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

@@ -12,9 +12,9 @@ DICTIONARY_SCHEMA = (
 )
 
 
-def store_dictionary(dictionary: DataFrame, path: str) -> None:
-    """Write the dictionary, replacing any dictionary stored at ``path`` before."""
-    dictionary.select(*DICTIONARY_COLUMNS).write.mode("overwrite").parquet(path)
+def store_dictionary(dictionary: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the dictionary; with ``mode="overwrite"`` it replaces the one stored before."""
+    dictionary.select(*DICTIONARY_COLUMNS).write.mode(mode).parquet(path)
 
 
 def load_dictionary(spark: SparkSession, path: str) -> DataFrame:

@@ -56,7 +56,8 @@ def replace_each_batch(
 ) -> DataStreamWriter:
     """Complete-mode aggregate whose whole current result replaces the sink each batch.
 
-    Rewriting the full result is idempotent, so a batch redone after a failure
+    The sink folder belongs to this job: each batch rewrites it with the full
+    current result, which is idempotent, so a batch redone after a failure
     leaves the same table.
     """
 
