@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from severitas.operators import encode, levels, metrics, profile
 from severitas.schema import CANDIDATE_COLUMNS, LABEL, RECORD_COLUMNS, RECORD_SCHEMA
-from severitas.session import path_exists
+from severitas.session import checkpointed, path_exists
 from severitas.sources import delivered_csv
 from severitas.streaming.runner import (
     StreamPaths, append_files, parquet_stream, replace_each_batch, run_available,
@@ -129,7 +129,9 @@ def run_run_metrics(
     spark: SparkSession, source: str, records: DataFrame, runs: DataFrame, paths: StreamPaths
 ) -> DataFrame:
     scores = parquet_stream(spark, source, SCORES_SCHEMA)
-    labels = metrics.record_labels(records)
+    # The static side of the join would be recomputed for every micro-batch;
+    # the per-id labels are materialised once instead.
+    labels = checkpointed(metrics.record_labels(records))
     counts_path = f"{paths.sink}/score_counts"
     metrics_path = f"{paths.sink}/metrics"
 
