@@ -84,19 +84,22 @@ def forest(
 
 def fit_forest(
     train: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
-    seed: int = FOREST_SEED, label: str = LABEL,
+    seed: int = FOREST_SEED, label: str = LABEL, cache_input: bool = True,
 ) -> PipelineModel:
     """Assembler, categorical indexer and regression forest, fitted on ``train``.
 
     Rows without a label are left out. The seed is fixed, so two fits on the
     same rows and partitioning give the same model. The training rows are
     persisted (memory, spilling to disk) for the fit, because the indexer and
-    the forest each pass over them.
+    the forest each pass over them; ``cache_input=False`` skips that when the
+    caller has persisted them already.
     """
     pipeline = Pipeline(stages=[
         assembler(), indexer(), forest(num_trees, max_depth, seed, label).setLabelCol(label),
     ])
     labelled = train.filter(F.col(label).isNotNull()).withColumn(label, F.col(label).cast("double"))
+    if not cache_input:
+        return pipeline.fit(labelled)
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return pipeline.fit(labelled)

@@ -158,7 +158,7 @@ def forest_report(features: DataFrame) -> DataFrame:
     try:
         train = rows.filter(F.col("split") == "train")
         test = rows.filter(F.col("split") == "test")
-        fitted = model.fit_forest(train)
+        fitted = model.fit_forest(train, cache_input=False)
         scored = model.score(fitted, test, keep=(LABEL,)).select(
             F.col("prediction").alias("score"), F.col(LABEL).alias("label")
         )
