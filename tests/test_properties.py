@@ -144,3 +144,28 @@ def test_csv_round_trip(spark, rows):
         assert r["humidity"] == humidity
     classified = delivered_csv.classify_lines(df).filter("reason is not null").count()
     assert classified == 0
+
+
+@SETTINGS
+@given(
+    st.dictionaries(st.text(alphabet="abcXY ", min_size=1, max_size=3), st.integers(1, 50), min_size=1, max_size=25),
+    st.sampled_from([0.1, 0.5, 0.8, 0.93, 0.99, 1.0]),
+)
+def test_level_cut_laws(spark, counts, keep_top):
+    rows = [("c", level, n) for level, n in counts.items()]
+    df = spark.createDataFrame(rows, "column_name string, level string, n bigint")
+    rules = levels.rules_table([levels.FoldRule("c", keep_top, "OTHER")], spark)
+    d = {r["level"]: r for r in levels.fit_level_dictionary(df, rules).collect()}
+    order = sorted(counts, key=lambda lv: (-counts[lv], lv.encode("utf-8")))
+    total = sum(counts.values())
+    running = 0
+    for rank, level in enumerate(order, 1):
+        running += counts[level]
+        assert d[level]["level_rank"] == rank
+        assert d[level]["kept"] == (running / total <= keep_top)
+    kept_ranks = sorted(r["level_rank"] for r in d.values() if r["kept"])
+    assert kept_ranks == list(range(1, len(kept_ranks) + 1))
+    names = [r["dummy_name"] for r in levels.dummy_names(spark.createDataFrame(list(d.values())), rules)
+             .orderBy("position").collect()]
+    dropped = len(kept_ranks) < len(order)
+    assert names == (["c_OTHER"] if dropped else []) + [f"c_{lv}" for lv in order[: len(kept_ranks)]]
