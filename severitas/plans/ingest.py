@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from severitas.functions.csv import DECIMAL_PATTERN
 from severitas.operators import levels
-from severitas.plans.levels import LEVEL_COUNTS_SQL, dictionary_sql
+from severitas.plans.levels import dictionary_sql, level_counts_sql
 from severitas.schema import DECLARED_NAMES, DOUBLE_NAMES
 from severitas.session import output_dir
 from severitas.sources import delivered_csv
@@ -138,9 +138,10 @@ _SAMPLE_COUNTS = (
 )
 LEVEL_COUNTS_FROM_LINES_SQL = _SAMPLE_COUNTS
 
+_SAMPLE_COLUMNS_SQL = "SELECT unnest(['state', 'timezone']) AS column_name"
 MERGE_LEVEL_COUNTS_SQL = (
     "SELECT column_name, level, CAST(sum(n) AS BIGINT) AS n FROM ("
-    f"SELECT * FROM ({LEVEL_COUNTS_SQL.replace('JOIN level_rules r ON', 'JOIN (SELECT unnest([' + chr(39) + 'state' + chr(39) + ', ' + chr(39) + 'timezone' + chr(39) + ']) AS column_name) r ON')}) "
+    f"SELECT * FROM ({level_counts_sql(_SAMPLE_COLUMNS_SQL)}) "
     f"UNION ALL SELECT * FROM ({_SAMPLE_COUNTS})) GROUP BY column_name, level"
 )
 

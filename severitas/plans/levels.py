@@ -54,11 +54,18 @@ def level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _TEXT_LIST = [c for c in RECORD_COLUMNS if c not in DOUBLE_COLUMNS and c != ID]
 _TEXT_COLUMNS = ", ".join([ID] + _TEXT_LIST)
-LEVEL_COUNTS_SQL = (
-    "SELECT l.column_name, l.level, count(*) AS n FROM "
-    f"(UNPIVOT (SELECT {_TEXT_COLUMNS} FROM accidents) ON COLUMNS(*) INTO NAME column_name VALUE level) l "
-    "JOIN level_rules r ON l.column_name = r.column_name GROUP BY l.column_name, l.level"
-)
+
+
+def level_counts_sql(columns_sql: str = "SELECT column_name FROM level_rules") -> str:
+    """Counts of every non-NULL level of the text columns named by ``columns_sql``."""
+    return (
+        "SELECT l.column_name, l.level, count(*) AS n FROM "
+        f"(UNPIVOT (SELECT {_TEXT_COLUMNS} FROM accidents) ON COLUMNS(*) INTO NAME column_name VALUE level) l "
+        f"JOIN ({columns_sql}) r ON l.column_name = r.column_name GROUP BY l.column_name, l.level"
+    )
+
+
+LEVEL_COUNTS_SQL = level_counts_sql()
 
 
 def ranked_sql(counts_sql: str) -> str:
