@@ -70,7 +70,8 @@ ACCURACY_SQL = (
 
 
 def recall(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recall tp / (tp + fn), next to tp / (tp + tn), the ratio once printed as recall."""
+    """Recall tp / (tp + fn), next to tp_share_of_correct = tp / (tp + tn), the share of
+    true positives among correct classifications, which is easily mistaken for recall."""
     pairs = run_pairs(spark, tables_dir)
     return pairs.agg(*metrics.confusion_cells(pairs, THRESHOLD)).select(
         *metrics.ratio_columns()[1:]

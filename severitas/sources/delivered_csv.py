@@ -89,14 +89,14 @@ def header_report(lines: DataFrame) -> DataFrame:
     """(file_name, header_matches, record_lines) per delivered file.
 
     One aggregate grouped by file: each line contributes either its header
-    verdict (line 1) or a 0/1 record-line count, combined map-side.
+    header check (line 1) or a 0/1 record-line count, combined map-side.
     """
     text = C.without_cr(F.col("line"))
     is_header = F.col("line_no") == 1
     fields = C.split_fields(text)
-    verdict = F.when(is_header, C.header_matches(fields, C.field_count(text)))
+    header_ok = F.when(is_header, C.header_matches(fields, C.field_count(text)))
     return lines.groupBy("file_name").agg(
-        F.coalesce(F.bool_and(verdict), F.lit(False)).alias("header_matches"),
+        F.coalesce(F.bool_and(header_ok), F.lit(False)).alias("header_matches"),
         F.count_if(~is_header & ~C.is_blank(text)).alias("record_lines"),
     )
 
