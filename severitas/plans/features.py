@@ -73,9 +73,16 @@ def run_feature_job(
 
 
 def accident_feature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole preprocessing job; returns the written feature table."""
-    out = output_dir(spark, "feature_table", table_path(tables_dir, "accidents"))
-    _, table = run_feature_job(read_accidents(spark, tables_dir), out, mode="overwrite")
+    """Whole preprocessing job; returns the written feature table.
+
+    The present-value profile of all records, observed while the table is
+    written, is stored next to it as a one-row table (``profile``).
+    """
+    base = output_dir(spark, "feature_job", table_path(tables_dir, "accidents"))
+    present, table = run_feature_job(
+        read_accidents(spark, tables_dir), f"{base}/features", mode="overwrite"
+    )
+    present.write.mode("overwrite").parquet(f"{base}/profile")
     return table.select(*FEATURE_TABLE_COLUMNS)
 
 

@@ -34,3 +34,13 @@ def test_feature_job_profile_is_observed_during_the_write(spark, odd, scratch):
     present, table = features.run_feature_job(read_accidents(spark, odd), os.path.join(scratch, "ft"))
     assert present.collect() == records.non_null_profile(spark, odd).collect()
     assert table.count() == records.drop_incomplete_rows(spark, odd).count()
+
+
+def test_feature_job_stores_its_profile(spark, odd):
+    from severitas.session import output_dir
+    from severitas.sources.tables import table_path
+
+    features.accident_feature_job(spark, odd)
+    base = output_dir(spark, "feature_job", table_path(odd, "accidents"))
+    stored = spark.read.parquet(f"{base}/profile").collect()
+    assert stored == records.non_null_profile(spark, odd).collect()
