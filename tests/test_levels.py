@@ -122,3 +122,17 @@ def test_running_totals_default_blocks(spark):
     assert last["running_rank"] == 5000 and last["running_sum"] == sum(r[2] for r in rows)
     ranks = sorted(r[0] for r in out.select("running_rank").collect())
     assert ranks == list(range(1, 5001))
+
+
+def test_lookup_broadcast_only_when_small(spark):
+    from severitas.operators.joins import sized_lookup
+
+    df = spark.createDataFrame([("c", "x" * 100), ("c", "y")], "column_name string, level string")
+    small, rows = sized_lookup(df)
+    assert rows == 2
+    assert "broadcast" in small._jdf.queryExecution().logical().toString().lower()
+    big, rows = sized_lookup(df, max_bytes=50)
+    assert rows == 2
+    assert "broadcast" not in big._jdf.queryExecution().logical().toString().lower()
+    joined = spark.createDataFrame([("c", "y", 1)], "column_name string, level string, v int")
+    assert joined.join(big, ["column_name", "level"]).count() == 1
