@@ -31,6 +31,7 @@ def run_pairs(spark: SparkSession, tables_dir: str, run_id: int | None = REPORT_
 
 
 def _report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every evaluation figure of the reported run at the report threshold, one row."""
     return metrics.evaluate(run_pairs(spark, tables_dir), threshold=THRESHOLD)
 
 

@@ -24,6 +24,7 @@ STATE = "state"
 
 
 def fold_rules(spark: SparkSession, tables_dir: str) -> tuple[list[levels.FoldRule], DataFrame]:
+    """The folding rules, checked against the record columns, as a list and as a small table."""
     rules = levels.collect_rules(read_table(spark, tables_dir, LEVEL_RULES), RECORD_COLUMNS)
     return rules, levels.rules_table(rules, spark)
 

@@ -66,10 +66,12 @@ ASSEMBLE_FEATURES_SQL = f"SELECT id, {LABEL}, {_ARRAY_SQL} AS features FROM ({FE
 
 
 def _train(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled feature rows on the training side of the split."""
     return labelled_split(spark, tables_dir).filter(F.col("split") == "train")
 
 
 def _test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled feature rows on the held-out side of the split."""
     return labelled_split(spark, tables_dir).filter(F.col("split") == "test")
 
 
@@ -100,6 +102,7 @@ MODEL_LAYOUT = "forest-v1"
 
 
 def model_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the forest fitted on this folder's records is stored, keyed by their files."""
     source = table_path(tables_dir, "accidents")
     return output_dir(spark, "severity_forest", source, table_fingerprint(spark, source), MODEL_LAYOUT)
 

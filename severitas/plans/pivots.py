@@ -22,6 +22,7 @@ REPORT_PIVOTS = [
 
 
 def labelled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows of complete records whose severity label is known."""
     return encode.labelled(encode.feature_table(read_accidents(spark, tables_dir)))
 
 
