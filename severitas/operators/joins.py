@@ -13,17 +13,20 @@ from severitas.session import checkpointed
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# Bytes counted for a value of a fixed-width type.
+# Bytes counted for a value of a fixed-width type; nested values count as printed.
 _FIXED_WIDTH = 8
 
 
 def _value_bytes(df: DataFrame):
     parts = []
     for field in df.schema.fields:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
-        else:
+        value = F.col(field.name)
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            value = value.cast("string")
+        elif not isinstance(field.dataType, (T.StringType, T.BinaryType)):
             parts.append(F.lit(_FIXED_WIDTH))
+            continue
+        parts.append(F.coalesce(F.octet_length(value), F.lit(0)))
     total = parts[0]
     for p in parts[1:]:
         total = total + p
