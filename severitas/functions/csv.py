@@ -16,7 +16,7 @@ from severitas.schema import DECLARED_NAMES, DOUBLE_NAMES
 
 # A decimal number as written in the delivered files: optional sign, digits
 # with an optional fraction (or a bare fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 NAN_TEXT = "NaN"
 
 # One field more than declared, so that a record with extra fields is visible.
@@ -33,7 +33,7 @@ _FIELD_AFTER_COMMA = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 def without_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def is_blank(line: Column) -> Column:

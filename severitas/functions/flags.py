@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 TRUE_TOKEN = "TRUE"
 DAY_TOKEN = "Day"
 
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -15,10 +15,6 @@ def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns)
 
 
-def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.drop(*columns)
-
-
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows with no NULL in ``columns`` and no NaN among their floating columns.
 

@@ -85,7 +85,8 @@ def distinct_estimates(
         col = F.col(c)
         if _is_double(df, c):
             col = F.when(col == 0, F.lit(0.0)).otherwise(col)
-        return col.cast("string")
+        # The sketch leaves out empty text, which is a value like any other.
+        return F.concat(F.lit("="), col.cast("string"))
 
     bucket = (F.spark_partition_id() % merge_buckets).alias("_bucket")
     partial = df.groupBy(bucket).agg(

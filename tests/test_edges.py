@@ -54,3 +54,22 @@ def test_unlabelled_rows_leave_the_vectors(spark):
     )
     assert model.labeled_vectors(df).count() == 1
     assert model.assemble_features(df).filter(F.col("severe_condition_int").isNull()).count() == 1
+
+
+def test_text_rules_at_line_ends_and_empty_text(spark):
+    from severitas.functions.flags import ordinal_label
+    from severitas.operators.profile import distinct_estimates
+
+    df = spark.createDataFrame([("3\n",), (" 3 ",), ("2",)], "severity string")
+    assert [r[0] for r in df.select(ordinal_label()).collect()] == [None, True, False]
+    df = spark.createDataFrame([("", ""), ("a", ""), ("b", None)], "x string, y string")
+    assert {r[0]: r[1] for r in distinct_estimates(df, ["x", "y"]).collect()} == {"x": 3.0, "y": 1.0}
+
+
+def test_half_written_model_is_not_complete(spark, scratch):
+    from severitas import session
+
+    spark.range(1).write.parquet(f"{scratch}/model/metadata")
+    assert not session.is_complete(spark, f"{scratch}/model")
+    session.mark_complete(spark, f"{scratch}/model")
+    assert session.is_complete(spark, f"{scratch}/model")
