@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,7 +112,7 @@ def evaluate_counts(
     )
     return per_group.select(
         *groups, "pairs", "tp", "fn", "tn", "fp", *ratio_columns(),
-        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_won") / (F.col("_p") * F.col("_n")))
+        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_won") / F.col("_p").cast("double") / F.col("_n"))
         .alias("roc_auc"),
         F.sqrt(F.try_divide(F.col("_sq"), F.col("pairs"))).alias("rmse"),
     )
@@ -151,21 +150,33 @@ def evaluate(
     )
 
 
-def roc_auc_binned(pairs: DataFrame, bins: int = 1000) -> float | None:
+def evaluate_runs(pairs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The evaluation row of every row of ``runs`` (run_id, threshold), without pairs too."""
+    runs = runs.select(F.col("run_id").cast("bigint"), "threshold")
+    per_run = evaluate(pairs.join(runs, "run_id"), ["run_id"], threshold=F.col("threshold"))
+    return with_every_group(runs.select("run_id"), per_run, ["run_id"])
+
+
+def roc_auc_binned(by_score: DataFrame, bins: int = 1000) -> float | None:
     """Area under the ROC curve with scores grouped into about ``bins`` bins.
 
-    Spark ML's evaluator sorts (score, label) across the cluster, groups
-    consecutive scores into bins and integrates the curve; only the bins reach
-    the driver. NULL (None) when one label is absent.
+    ``by_score`` has the counts of ``score_counts``. Scores that share a bin hold
+    at most 2 / ``bins`` of the positives and of the negatives, but for the last
+    one, so the area is within about 2 / ``bins`` of the exact one however the
+    scores are spread. Only the bins reach the driver. NULL (None) when one
+    label is absent.
     """
-    counts = pairs.agg(
-        F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") == 0).alias("n")
-    ).first()
-    if not counts["p"] or not counts["n"]:
+    totals = by_score.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
+    if not totals["p"] or not totals["n"]:
         return None
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="score", labelCol="label", metricName="areaUnderROC", numBins=bins
-    )
-    return float(
-        evaluator.evaluate(pairs.select("score", F.col("label").cast("double").alias("label")))
+    weight = F.col("pos") / totals["p"] + F.col("neg") / totals["n"]
+    ranked = running_totals(by_score.withColumn("weight", weight), [], [F.col("score").asc()], "weight")
+    start = F.col("running_sum") - F.col("weight")
+    binned = ranked.groupBy(F.floor(start * bins / 2 + 1e-9).alias("bin")).agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
     )
+    won, below = 0.0, 0
+    for row in sorted(binned.collect()):
+        won += row["pos"] * (below + row["neg"] / 2)
+        below += row["neg"]
+    return won / totals["p"] / totals["n"]

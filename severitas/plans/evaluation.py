@@ -14,6 +14,7 @@ from severitas.operators import encode, metrics
 from severitas.operators.model import feature_array
 from severitas.plans.sql_parts import FEATURE_TABLE_SQL, run_pairs_sql
 from severitas.schema import FEATURE_COLUMNS, LABEL
+from severitas.session import checkpointed
 from severitas.sources.tables import MODEL_RUNS, MODEL_SCORES, read_accidents, read_table
 
 # The run the single-run reports describe, and their classification threshold.
@@ -26,7 +27,9 @@ def run_pairs(spark: SparkSession, tables_dir: str, run_id: int | None = REPORT_
     scores = read_table(spark, tables_dir, MODEL_SCORES)
     if run_id is not None:
         scores = scores.filter(F.col("run_id") == run_id)
-    labels = metrics.record_labels(read_accidents(spark, tables_dir))
+    # Stored, so that the join reads both sides straight from a shuffle: only then
+    # can Spark split an id that holds a large share of the scores.
+    labels = checkpointed(metrics.record_labels(read_accidents(spark, tables_dir)))
     return metrics.score_pairs(scores, labels)
 
 
@@ -109,12 +112,9 @@ ROC_AUC_SQL = (
 
 
 def roc_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Area under the ROC curve from about 1,000 score bins (Spark ML's evaluator)."""
-    pairs = run_pairs(spark, tables_dir).persist()
-    try:
-        value = metrics.roc_auc_binned(pairs)
-    finally:
-        pairs.unpersist()
+    """Area under the ROC curve from about 1,000 score bins."""
+    by_score = checkpointed(metrics.score_counts(run_pairs(spark, tables_dir), []))
+    value = metrics.roc_auc_binned(by_score)
     return spark.createDataFrame([(value,)], "roc_auc double")
 
 
@@ -145,11 +145,8 @@ EVALUATION_REPORT_SQL = (
 
 def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The evaluation row of every run in model_runs, each at its own threshold."""
-    runs = read_table(spark, tables_dir, MODEL_RUNS).select("run_id", "threshold")
-    pairs = run_pairs(spark, tables_dir, run_id=None).join(runs, "run_id")
-    per_run = metrics.evaluate(pairs, ["run_id"], threshold=F.col("threshold"))
-    every = metrics.with_every_group(runs.select("run_id"), per_run, ["run_id"])
-    return every.withColumn("run_id", F.col("run_id").cast("bigint"))
+    runs = read_table(spark, tables_dir, MODEL_RUNS)
+    return metrics.evaluate_runs(run_pairs(spark, tables_dir, run_id=None), runs)
 
 
 _ALL_PAIRS = (
@@ -176,13 +173,14 @@ RUN_METRICS_SQL = (
 def distinct_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (score, label, feature vector) combinations of run 1's scored accidents.
 
-    Both sides are made distinct per id before the join, so repeated scores and
-    repeated records never multiply into repeated pairs.
+    Only records that were scored are encoded. Both sides are made distinct per
+    id before the join, so repeated scores and records never multiply.
     """
     scores = metrics.usable_scores(
         read_table(spark, tables_dir, MODEL_SCORES).filter(F.col("run_id") == REPORT_RUN)
     ).select("id", F.col("score").alias("prediction")).distinct()
-    features = encode.feature_table(read_accidents(spark, tables_dir)).select(
+    records = read_accidents(spark, tables_dir).join(scores.select("id").distinct(), "id", "left_semi")
+    features = encode.feature_table(records).select(
         "id", LABEL, feature_array().alias("features")
     ).distinct()
     return scores.join(features, "id").select("prediction", LABEL, "features").distinct()
