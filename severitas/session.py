@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -71,16 +74,44 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A new folder for one run of ``job`` over ``inputs``.
+
+    Results are read lazily, so a later run never writes where an earlier one did.
+    """
+    return f"{output_dir(spark, job, *inputs)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def newest_run(spark: SparkSession, job: str, *inputs: str, marker: str = "_SUCCESS") -> str | None:
+    """The folder of the latest run of ``job`` over ``inputs`` that holds ``marker``."""
+    fs, parent = _hadoop_fs(spark, output_dir(spark, job, *inputs))
+    runs = fs.listStatus(parent) if fs.exists(parent) else []
+    done = [p for run in runs if path_exists(spark, f"{(p := run.getPath().toString())}/{marker}")]
+    return max(done, default=None)
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Leave an empty file ``_complete``, written last, in a folder that took several writes."""
+    fs, hpath = _hadoop_fs(spark, f"{path}/_complete")
+    fs.create(hpath).close()
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/_complete")
+
+
+def file_listing(spark: SparkSession, path: str) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of every file under ``path``; contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select("path", "length", "modificationTime")
+
+
 def table_fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the files under ``path``: names, sizes and modification times.
 
     Stored results derived from a table (a fitted model) are keyed by it, so a
-    changed table never reuses a stale result.
+    changed table never reuses a stale result. Spark lists and hashes the files.
     """
-    fs, hpath = _hadoop_fs(spark, path)
-    parts = []
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        status = files.next()
-        parts.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    row = file_listing(spark, path).agg(F.count("*"), F.sum(file)).first()
+    return hashlib.sha1(repr(tuple(row)).encode("utf-8")).hexdigest()[:16]

@@ -107,40 +107,22 @@ def run_severe_counts(spark: SparkSession, source: str, paths: StreamPaths) -> D
 
 # Run metrics -------------------------------------------------------------
 
-def score_counts_stream(scores: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per (run, distinct score) positive and negative counts of a stream of scores.
-
-    Each score is matched to the label of its accident (a stream-static join);
-    the counts are the state the metrics are computed from.
-    """
-    pairs = metrics.score_pairs(scores, labels)
-    return metrics.score_counts(pairs, ["run_id"])
-
-
-def metrics_from_counts(by_score: DataFrame, runs: DataFrame) -> DataFrame:
-    """The evaluation row of every run, each at its own threshold."""
-    runs = runs.select(F.col("run_id").cast("bigint"), "threshold")
-    with_cut = by_score.join(runs, "run_id")
-    per_run = metrics.evaluate_counts(with_cut, ["run_id"], F.col("threshold"))
-    return metrics.with_every_group(runs.select("run_id"), per_run, ["run_id"])
+def usable_scores_stream(scores: DataFrame) -> DataFrame:
+    """The scores that can count, from a stream of scores."""
+    return metrics.usable_scores(scores).select("run_id", "id", "score")
 
 
 def run_run_metrics(
     spark: SparkSession, source: str, records: DataFrame, runs: DataFrame, paths: StreamPaths
 ) -> DataFrame:
-    scores = parquet_stream(spark, source, SCORES_SCHEMA)
-    # The static side of the join would be recomputed for every micro-batch;
-    # the per-id labels are materialised once instead.
+    """Every run's evaluation row over all scores that have arrived.
+
+    Batches only append scores. They meet the accident records when the figures
+    are computed, so a score counts as soon as its accident is there, whichever
+    came first.
+    """
+    stream = usable_scores_stream(parquet_stream(spark, source, SCORES_SCHEMA))
+    run_available(append_files(stream, paths))
     labels = checkpointed(metrics.record_labels(records))
-    counts_path = f"{paths.sink}/score_counts"
-    metrics_path = f"{paths.sink}/metrics"
-
-    def write(out: DataFrame, _sink: str) -> None:
-        out.write.mode("overwrite").parquet(counts_path)
-        stored = out.sparkSession.read.parquet(counts_path)
-        metrics_from_counts(stored, runs).write.mode("overwrite").parquet(metrics_path)
-
-    run_available(replace_each_batch(score_counts_stream(scores, labels), paths, write))
-    schema = "run_id bigint, score double, pos bigint, neg bigint"
-    stored = _read_sink(spark, StreamPaths(paths.checkpoint, counts_path), schema)
-    return metrics_from_counts(stored, runs)
+    pairs = metrics.score_pairs(_read_sink(spark, paths, stream.schema), labels)
+    return metrics.evaluate_runs(pairs, runs)

@@ -22,7 +22,7 @@ from severitas.streaming import jobs
 from severitas.streaming.runner import stream_paths
 
 # Bumped when a job's output layout changes, so old checkpoints are not reused.
-LAYOUT = "v1"
+LAYOUT = "v2"
 
 
 def _paths(spark: SparkSession, job: str, source: str):
@@ -82,7 +82,7 @@ def streaming_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = table_path(tables_dir, MODEL_SCORES)
     records = read_accidents(spark, tables_dir)
     runs = read_table(spark, tables_dir, MODEL_RUNS)
-    paths = _paths(spark, "run_metrics", source + "|" + table_path(tables_dir, ACCIDENTS))
+    paths = _paths(spark, "run_metrics", source)
     return jobs.run_run_metrics(spark, source, records, runs, paths)
 
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from severitas.session import output_dir
+from severitas.session import file_listing, output_dir, path_exists
 
 
 @dataclass(frozen=True)
@@ -19,9 +18,20 @@ class StreamPaths:
 
 
 def stream_paths(spark: SparkSession, job: str, source: str) -> StreamPaths:
-    """Checkpoint and sink folders for ``job`` reading ``source``."""
-    base = output_dir(spark, f"stream/{job}", source)
-    return StreamPaths(checkpoint=f"{base}/checkpoint", sink=f"{base}/sink")
+    """Checkpoint and sink folders for ``job`` reading ``source``.
+
+    Progress is kept by file name. So the files present at each start are
+    remembered with their sizes and times, and once one of them was replaced or
+    removed, the job starts anew in the next folder. New files change nothing.
+    """
+    base, number = output_dir(spark, f"stream/{job}", source), 0
+    present = file_listing(spark, source)
+    while path_exists(spark, f"{base}/{number}/files"):
+        if not spark.read.parquet(f"{base}/{number}/files").subtract(present).take(1):
+            break
+        number += 1
+    present.write.mode("append").parquet(f"{base}/{number}/files")
+    return StreamPaths(checkpoint=f"{base}/{number}/checkpoint", sink=f"{base}/{number}/sink")
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -32,11 +42,11 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def parquet_stream(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1
+    spark: SparkSession, path: str, schema: StructType | str, bytes_per_batch: int = 100 << 30
 ) -> DataFrame:
     """Stream Parquet files: every file landing in folder ``path`` (or matching the
-    glob ``path``), or the one file ``path``."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    glob ``path``), or the one file ``path``. A batch takes files up to ``bytes_per_batch``."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     if any(ch in path for ch in "*?[{") or _is_dir(spark, path):
         return reader.parquet(path)
     parent, _, name = path.rstrip("/").rpartition("/")
@@ -51,9 +61,7 @@ def append_files(df: DataFrame, paths: StreamPaths) -> DataStreamWriter:
     )
 
 
-def replace_each_batch(
-    df: DataFrame, paths: StreamPaths, write: Callable[[DataFrame, str], None] | None = None
-) -> DataStreamWriter:
+def replace_each_batch(df: DataFrame, paths: StreamPaths) -> DataStreamWriter:
     """Complete-mode aggregate whose whole current result replaces the sink each batch.
 
     The sink folder belongs to this job: each batch rewrites it with the full
@@ -62,10 +70,7 @@ def replace_each_batch(
     """
 
     def batch(out: DataFrame, _epoch: int) -> None:
-        if write is None:
-            out.write.mode("overwrite").parquet(paths.sink)
-        else:
-            write(out, paths.sink)
+        out.write.mode("overwrite").parquet(paths.sink)
 
     return (
         df.writeStream.outputMode("complete")

@@ -100,3 +100,30 @@ def test_ingest_and_level_counts_resume_across_stops(spark, sf0001, scratch):
     second.write.parquet(os.path.join(rec_landing, "b"))
     counts = jobs.run_level_counts(spark, os.path.join(rec_landing, "*"), columns, count_paths)
     assert sorted(counts.collect()) == sorted(level_ops.level_counts(records, columns).collect())
+
+
+def test_replaced_file_is_read_again_and_new_files_resume(spark, sf0001, scratch):
+    from severitas.streaming.runner import stream_paths
+
+    landing = os.path.join(scratch, "landing")
+    read_accidents(spark, sf0001).limit(50).coalesce(1).write.parquet(landing)
+    first = stream_paths(spark, "replaced", landing)
+    read_accidents(spark, sf0001).limit(9).coalesce(1).write.mode("append").parquet(landing)
+    assert stream_paths(spark, "replaced", landing) == first
+    read_accidents(spark, sf0001).limit(70).coalesce(1).write.mode("overwrite").parquet(landing)
+    again = stream_paths(spark, "replaced", landing)
+    assert again != first
+    assert jobs.run_non_null_profile(spark, landing, again).first()["state"] <= 70
+
+
+def test_score_counts_once_its_accident_is_there(spark, sf0001, scratch):
+    accidents, runs = read_accidents(spark, sf0001), read_table(spark, sf0001, "model_runs")
+    source = os.path.join(scratch, "scores")
+    read_table(spark, sf0001, "model_scores").repartition(12).write.parquet(source)
+    paths = StreamPaths(os.path.join(scratch, "ckpt"), os.path.join(scratch, "sink"))
+    early = jobs.run_run_metrics(spark, source, accidents.limit(0), runs, paths)
+    assert {r["pairs"] for r in early.collect()} == {0}
+    late = jobs.run_run_metrics(spark, source, accidents, runs, paths)
+    assert _close(late, evaluation.run_metrics(spark, sf0001))
+    # Twelve small files were one batch.
+    assert len([f for f in os.listdir(os.path.join(scratch, "ckpt", "commits")) if f.isdigit()]) == 1
