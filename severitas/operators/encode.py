@@ -6,6 +6,8 @@ scan, the filter and every derived column run in one codegen stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,9 +86,12 @@ def flags_to_int(records: DataFrame) -> DataFrame:
     return complete_records(records).select(ID, *indicator_columns())
 
 
-def feature_table(records: DataFrame) -> DataFrame:
-    """id, five measures, 21 indicators and the label of every complete record."""
-    return complete_records(records).select(ID, *FEATURE_MEASURES, *indicator_columns())
+def feature_table(records: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """id, five measures, 21 indicators and the label of every complete record.
+
+    ``also`` names further analysis columns to keep as they are.
+    """
+    return complete_records(records).select(ID, *FEATURE_MEASURES, *indicator_columns(), *also)
 
 
 def labelled(features: DataFrame) -> DataFrame:

@@ -18,18 +18,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from severitas.operators.joins import sized_lookup
 from severitas.operators.running import running_totals
+from severitas.session import checkpointed
 
 DICTIONARY_COLUMNS = [
     "column_name", "level", "n", "level_rank", "cum_share", "kept", "dummy_name",
 ]
 
-# Widest one-hot encoding (indicator names per table) built by dummy_encode.
-MAX_INDICATORS = 10_000
+# Groups of records that a very wide one-hot encoding is spread over.
+SPREAD = 200
 
 
 @dataclass(frozen=True)
@@ -186,30 +187,62 @@ def collapse_rare_levels(
 
 def dummy_encode(
     records: DataFrame, dictionary: DataFrame, rules: DataFrame,
-    columns: Sequence[str], keep: Sequence[str] = ("id",),
-    max_indicators: int = MAX_INDICATORS,
+    columns: Sequence[str], keep: Sequence[str] = ("id",), max_broadcast: int = 10_000,
 ) -> DataFrame:
     """Long one-hot rows (keep..., dummy_name, value) after folding rare levels.
 
     Every record gets one row per indicator name of each column: 1 for the name
     of its folded level, 0 for the others, NULL for all when its value is NULL.
-    The names are broadcast; an encoding wider than ``max_indicators`` names is
-    refused rather than joined on the column name alone, which would send every
-    record of a column to one task.
+    A catch-all that equals a kept level is one name with it. Up to
+    ``max_broadcast`` names are broadcast; more are repeated for SPREAD groups
+    of records, so that a column's records do not meet in one task.
     """
     names, width = sized_lookup(
         dummy_names(dictionary.filter(F.col("column_name").isin(list(columns))), rules)
-        .select("column_name", "dummy_name"),
-        max_indicators,
+        .select("column_name", "dummy_name").distinct(),
+        max_broadcast,
     )
-    if width > max_indicators:
-        raise ValueError(f"{width} indicator names exceed the limit of {max_indicators}")
-    clashes = names.groupBy("column_name", "dummy_name").count().filter(F.col("count") > 1)
-    if clashes.take(1):
-        raise ValueError("a catch-all level equals a kept level, so two indicators share a name")
     folded = collapse_rare_levels(records, dictionary, rules, columns, keep)
-    paired = folded.join(names, "column_name")
+    on = ["column_name"]
+    if width > max_broadcast:
+        on.append("_group")
+        names = names.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+        folded = folded.withColumn("_group", F.pmod(F.xxhash64(*keep), F.lit(SPREAD)).cast("int"))
+    paired = folded.join(names, on)
     value = F.when(F.col("level").isNull(), F.lit(None).cast("int")).otherwise(
         (F.concat_ws("_", "column_name", "folded_level") == F.col("dummy_name")).cast("int")
     )
     return paired.select(*keep, "dummy_name", value.alias("value"))
+
+
+def level_lists(
+    records: DataFrame, dictionary: DataFrame, rules: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """Add ``<column>_levels`` per column: 0/1 for each of its indicator names, in position order.
+
+    The entry of the record's folded level is 1; a column without a dictionary
+    has an empty list. The kept levels are joined by value, and a column's
+    names are counted, so no list of names is broadcast.
+    """
+    names = dummy_names(dictionary, rules)
+    # A catch-all that equals a kept level shares the first of their places.
+    places = names.groupBy("column_name", "dummy_name").agg(F.min("position").alias("position"))
+    order = Window.partitionBy("column_name").orderBy("position")
+    places = checkpointed(places.withColumn("place", F.row_number().over(order)))
+    widths = {r["column_name"]: r["n"] for r in places.groupBy("column_name").agg(F.count("*").alias("n")).collect()}
+    catch_alls = {
+        r["column_name"]: r["place"]
+        for r in places.join(rules, "column_name")
+        .filter(F.col("dummy_name") == F.concat_ws("_", "column_name", "catch_all")).collect()
+    }
+    kept = dictionary.filter("kept").select(
+        "column_name", "level", F.concat_ws("_", "column_name", "level").alias("dummy_name")
+    ).join(places, ["column_name", "dummy_name"])
+    out = records
+    for c in columns:
+        own, _ = sized_lookup(kept.filter(F.col("column_name") == c).select(F.col("level").alias(c), "place"))
+        place = F.coalesce("place", F.when(F.col(c).isNotNull(), F.lit(catch_alls.get(c))))
+        everywhere = F.sequence(F.lit(1), F.lit(widths[c])) if c in widths else F.array().cast("array<int>")
+        flags = F.transform(everywhere, lambda at: F.coalesce((at == F.col("_at")).cast("int"), F.lit(0)))
+        out = out.join(own, c, "left").withColumn("_at", place).withColumn(f"{c}_levels", flags).drop("place", "_at")
+    return out

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from severitas.operators import encode, profile
 from severitas.plans.sql_parts import FEATURE_TABLE_SQL
 from severitas.schema import CANDIDATE_COLUMNS, FEATURE_MEASURES, FEATURE_TABLE_COLUMNS, ID
-from severitas.session import output_dir
+from severitas.session import run_dir
 from severitas.sources.tables import read_accidents, table_path
 
 PREVIEW_ROWS = 20
@@ -78,11 +78,11 @@ def accident_feature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     The present-value profile of all records, observed while the table is
     written, is stored next to it as a one-row table (``profile``).
     """
-    base = output_dir(spark, "feature_job", table_path(tables_dir, "accidents"))
+    base = run_dir(spark, "feature_job", table_path(tables_dir, "accidents"))
     present, table = run_feature_job(
-        read_accidents(spark, tables_dir), f"{base}/features", mode="overwrite"
+        read_accidents(spark, tables_dir), f"{base}/features"
     )
-    present.write.mode("overwrite").parquet(f"{base}/profile")
+    present.write.parquet(f"{base}/profile")
     return table.select(*FEATURE_TABLE_COLUMNS)
 
 

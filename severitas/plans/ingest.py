@@ -13,7 +13,7 @@ from severitas.functions.csv import DECIMAL_PATTERN
 from severitas.operators import levels
 from severitas.plans.levels import dictionary_sql, level_counts_sql
 from severitas.schema import DECLARED_NAMES, DOUBLE_NAMES
-from severitas.session import output_dir
+from severitas.session import run_dir
 from severitas.sources import delivered_csv
 from severitas.sources.dictionary import load_dictionary, store_dictionary
 from severitas.sources.tables import ACCIDENT_LINES, read_accidents, read_table, table_path
@@ -33,9 +33,9 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def accident_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every record line into the 49 declared columns and write the typed table."""
-    out = output_dir(spark, "accident_csv_ingest", table_path(tables_dir, ACCIDENT_LINES))
+    out = run_dir(spark, "accident_csv_ingest", table_path(tables_dir, ACCIDENT_LINES))
     delivered_csv.write_records(
-        delivered_csv.typed_records(_lines(spark, tables_dir)), out, mode="overwrite"
+        delivered_csv.typed_records(_lines(spark, tables_dir)), out
     )
     return delivered_csv.read_records(spark, out)
 
@@ -46,16 +46,14 @@ def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Set malformed record lines aside with the reason; write clean records to the typed table.
+    """Set malformed record lines aside with the reason; store clean records typed.
 
-    Both tables are written from one classification of the lines; the result
-    is the quarantine table read back.
+    Each line is parsed once and written to one table, whose partitions are the
+    clean records and the quarantine; the result is the latter.
     """
-    base = output_dir(spark, "csv_quarantine", table_path(tables_dir, ACCIDENT_LINES))
-    delivered_csv.write_quarantine_and_records(
-        _lines(spark, tables_dir), f"{base}/quarantine", f"{base}/records", mode="overwrite"
-    )
-    return spark.read.parquet(f"{base}/quarantine")
+    path = run_dir(spark, "csv_quarantine", table_path(tables_dir, ACCIDENT_LINES))
+    delivered_csv.write_classified(_lines(spark, tables_dir), path)
+    return delivered_csv.quarantined(delivered_csv.read_classified(spark, path).filter("not well_formed"))
 
 
 def sample_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,14 +76,14 @@ def level_dictionary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the state and time-zone dictionary on the delivered sample, store it, read it back."""
     rules = levels.rules_table(SAMPLE_FOLD_RULES, spark)
     dictionary = levels.fit_level_dictionary(sample_level_counts(spark, tables_dir), rules)
-    path = output_dir(spark, "sample_level_dictionary", table_path(tables_dir, ACCIDENT_LINES))
-    store_dictionary(dictionary, path, mode="overwrite")
+    path = run_dir(spark, "sample_level_dictionary", table_path(tables_dir, ACCIDENT_LINES))
+    store_dictionary(dictionary, path)
     return load_dictionary(spark, path)
 
 
 # Reference SQL: fields split by a pattern over ',' || line, unquoted, typed.
 _FIELD = r',("(?:[^"]|"")*"|[^,]*)'
-_DECIMAL = DECIMAL_PATTERN.strip("^$")
+_DECIMAL = DECIMAL_PATTERN.removeprefix("^").removesuffix(r"\z")
 _UNQUOTE = (
     "NULLIF(CASE WHEN length(x) >= 2 AND x LIKE '\"%\"' "
     "THEN replace(substr(x, 2, length(x) - 2), '\"\"', '\"') ELSE x END, '')"

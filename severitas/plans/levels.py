@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from severitas.operators import clean, encode, levels
 from severitas.plans.sql_parts import COMPLETE_SQL, label_sql
-from severitas.schema import ANALYSIS_COLUMNS, DOUBLE_COLUMNS, ID, LABEL, RECORD_COLUMNS
-from severitas.session import output_dir
+from severitas.schema import ANALYSIS_COLUMNS, DOUBLE_COLUMNS, FEATURE_TABLE_COLUMNS, ID, LABEL, RECORD_COLUMNS
+from severitas.session import run_dir
 from severitas.sources.dictionary import load_dictionary, store_dictionary
 from severitas.sources.tables import LEVEL_RULES, read_accidents, read_table, table_path
 
@@ -141,16 +141,30 @@ DUMMY_NAMES_SQL = _names_sql(FIT_LEVEL_DICTIONARY_SQL)
 
 
 def level_dictionary_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the fitted dictionary as a table (replacing any earlier one) and read it back."""
+    """Store the fitted dictionary as a table in a folder of its own and read it back."""
     dictionary, _ = fitted_dictionary(spark, tables_dir)
-    path = output_dir(spark, "level_dictionary", table_path(tables_dir, "accidents"))
-    store_dictionary(dictionary, path, mode="overwrite")
+    path = run_dir(spark, "level_dictionary", table_path(tables_dir, "accidents"))
+    store_dictionary(dictionary, path)
     return load_dictionary(spark, path)
 
 
 LEVEL_DICTIONARY_STORE_SQL = FIT_LEVEL_DICTIONARY_SQL
 
 
+def level_dictionary_apply_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table with 0/1 lists of state and time-zone levels for the two fixed level flags.
+
+    The levels are those of the stored dictionary, fitted on all records.
+    """
+    stored = level_dictionary_store(spark, tables_dir)
+    _, rules = fold_rules(spark, tables_dir)
+    records = read_accidents(spark, tables_dir)
+    features = encode.feature_table(records, also=ENCODED_COLUMNS)
+    encoded = levels.level_lists(features, stored, rules, ENCODED_COLUMNS)
+    fixed = [c for c in FEATURE_TABLE_COLUMNS if c not in ("is_ca_int", "is_us_pacific_int", LABEL)]
+    return encoded.select(*fixed, *[f"{c}_levels" for c in ENCODED_COLUMNS], LABEL)
+
+
 def collapse_rare_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's level of each folding column, with dropped or unseen levels folded."""
     rules, _ = fold_rules(spark, tables_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from severitas.operators import encode, metrics, model, split
 from severitas.plans.sql_parts import FEATURE_TABLE_SQL, LABELLED_FEATURES_SQL
 from severitas.schema import FEATURE_COLUMNS, ID, LABEL
-from severitas.session import output_dir, path_exists, table_fingerprint
+from severitas.session import is_complete, mark_complete, output_dir, table_fingerprint
 from severitas.sources.tables import read_accidents, table_path
 
 THRESHOLD = 0.5
@@ -98,7 +98,7 @@ INDEX_CATEGORICAL_FEATURES_SQL = (
 
 
 # Bumped when the model's inputs or settings change, so stored models are not reused.
-MODEL_LAYOUT = "forest-v1"
+MODEL_LAYOUT = "forest-v2"
 
 
 def model_path(spark: SparkSession, tables_dir: str) -> str:
@@ -115,10 +115,11 @@ def fitted_forest(spark: SparkSession, tables_dir: str, refit: bool = False) ->
     unless ``refit`` is set or the records changed.
     """
     path = model_path(spark, tables_dir)
-    if not refit and path_exists(spark, f"{path}/metadata"):
+    if not refit and is_complete(spark, path):
         return PipelineModel.load(path)
     fitted = model.fit_forest(_train(spark, tables_dir))
     fitted.write().overwrite().save(path)
+    mark_complete(spark, path)  # a half-written model is fitted again
     return fitted
 
 

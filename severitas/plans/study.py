@@ -10,7 +10,8 @@ from severitas.plans.features import run_feature_job
 from severitas.plans.ingest import SAMPLE_COLUMNS, SAMPLE_FOLD_RULES
 from severitas.plans.model import forest_report
 from severitas.plans.pivots import REPORT_PIVOTS
-from severitas.session import output_dir
+from severitas.schema import RECORD_COLUMNS
+from severitas.session import run_dir
 from severitas.sources import delivered_csv
 from severitas.sources.dictionary import store_dictionary
 from severitas.sources.tables import ACCIDENT_LINES, read_accidents, read_table, table_path
@@ -24,18 +25,16 @@ def run_study(
     """Ingest delivered lines next to typed records, then profile, clean, encode,
     summarise, fit the level dictionary and the forest, and evaluate.
 
-    Writes the quarantine, the ingested records, the feature table and the
-    level dictionary under ``out_dir`` (``mode`` as in Spark's writer). Returns the study's figures as long rows
+    Writes the delivered lines (typed, malformed ones apart), the feature table
+    and the level dictionary under ``out_dir`` (``mode`` as in Spark's writer). Returns the study's figures as long rows
     (stage, item, value); every figure is a small aggregate.
     """
     spark = records.sparkSession
-    delivered_csv.write_quarantine_and_records(
-        lines, f"{out_dir}/quarantine", f"{out_dir}/ingested", mode
-    )
-    ingested = delivered_csv.read_records(spark, f"{out_dir}/ingested")
-    quarantined = spark.read.parquet(f"{out_dir}/quarantine")
+    delivered_csv.write_classified(lines, f"{out_dir}/delivered", mode)
+    delivered = delivered_csv.read_classified(spark, f"{out_dir}/delivered")
+    ingested, quarantined = delivered.filter("well_formed"), delivered.filter("not well_formed")
 
-    all_records = records.unionByName(ingested)
+    all_records = records.unionByName(ingested.select(*RECORD_COLUMNS))
     present, features = run_feature_job(all_records, f"{out_dir}/features", mode)
     figures = [
         ("ingest", "clean_records", float(ingested.count())),
@@ -50,7 +49,7 @@ def run_study(
     ]
 
     rules = levels.rules_table(SAMPLE_FOLD_RULES, spark)
-    counts = levels.level_counts(delivered_csv.typed_records(lines), SAMPLE_COLUMNS)
+    counts = levels.level_counts(delivered.select(*RECORD_COLUMNS), SAMPLE_COLUMNS)
     store_dictionary(levels.fit_level_dictionary(counts, rules), f"{out_dir}/level_dictionary", mode)
     stored = spark.read.parquet(f"{out_dir}/level_dictionary")
     kept = stored.groupBy("column_name").agg(F.count_if("kept").alias("k")).collect()
@@ -64,7 +63,7 @@ def run_study(
 def accident_study_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole study once over the folder's records and delivered lines."""
     lines_path = table_path(tables_dir, ACCIDENT_LINES)
-    out = output_dir(spark, "accident_study", lines_path, table_path(tables_dir, "accidents"))
+    out = run_dir(spark, "accident_study", lines_path, table_path(tables_dir, "accidents"))
     return run_study(
-        read_accidents(spark, tables_dir), read_table(spark, tables_dir, ACCIDENT_LINES), out, "overwrite"
+        read_accidents(spark, tables_dir), read_table(spark, tables_dir, ACCIDENT_LINES), out
     )

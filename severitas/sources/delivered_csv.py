@@ -8,7 +8,6 @@ file in one place.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ def record_lines(lines: DataFrame) -> DataFrame:
     text = C.without_cr(F.col("line"))
     return (
         lines.withColumn("text", text)
-        .filter((F.col("line_no") != 1) & ~C.is_blank(F.col("text")))
+        .filter(~F.col("line_no").eqNullSafe(F.lit(1)) & ~C.is_blank(F.col("text")))
         .withColumn("fields", C.split_fields(F.col("text")))
     )
 
@@ -44,8 +43,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Record lines with a ``reason``: NULL when well formed, else why not.
 
     The split fields are bound once through a one-element array, so a filter
-    on ``reason`` (which Catalyst pushes below the projection) parses each line
-    once instead of once per double field it inspects.
+    on the reason does not split the line again for every inspected field.
     """
     recs = record_lines(lines)
 
@@ -58,31 +56,29 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return recs.withColumn("reason", reason)
 
 
-def quarantined(classified: DataFrame) -> DataFrame:
-    return classified.filter(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "reason", "line"
-    )
+def write_classified(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Parse delivered lines once and write them as one table of typed records.
 
+    It is partitioned by ``well_formed``, so the clean records and the malformed
+    lines are each read without the other. Malformed lines keep their text.
+    """
+    classified = classify_lines(lines)
+    well_formed = F.col("reason").isNull()
+    classified.select(
+        "file_name", "line_no", "reason", F.when(~well_formed, F.col("line")).alias("line"),
+        *C.typed_record(F.col("fields")), well_formed.alias("well_formed"),
+    ).write.mode(mode).partitionBy("well_formed").parquet(path)
 
-def clean_records(classified: DataFrame) -> DataFrame:
-    return classified.filter(F.col("reason").isNull()).select(*C.typed_record(F.col("fields")))
 
+def read_classified(spark: SparkSession, path: str) -> DataFrame:
+    """All record lines of ``write_classified``, malformed ones included."""
+    fields = "file_name string, line_no bigint, reason string, line string, "
+    return spark.read.schema(fields + RECORD_SCHEMA.toDDL() + ", well_formed boolean").parquet(path)
 
-def write_quarantine_and_records(
-    lines: DataFrame, quarantine_path: str, records_path: str, mode: str = "errorifexists"
-) -> None:
-    """Classify delivered lines once and write two tables: malformed lines with
-    their reason, and the typed well-formed records.
 
-    The classified lines are persisted (memory, spilling to disk) between the
-    two writes, so each line is parsed once.
-    """
-    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        quarantined(classified).write.mode(mode).parquet(quarantine_path)
-        write_records(clean_records(classified), records_path, mode)
-    finally:
-        classified.unpersist()
+def quarantined(classified: DataFrame) -> DataFrame:
+    """The malformed lines among classified ones."""
+    return classified.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
 
 
 def header_report(lines: DataFrame) -> DataFrame:
@@ -101,24 +97,23 @@ def header_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_csv_files(spark: SparkSession, paths: str | list[str], mode: str = "PERMISSIVE") -> DataFrame:
+def read_csv_files(spark: SparkSession, paths: str | list[str], header: bool = True) -> DataFrame:
     """Typed records from delivered CSV files, against the declared schema.
 
-    The header is skipped whatever it says and fields bind by position. All
-    fields are read as text and typed with the same strict rules as
-    ``typed_records``, so files and lines give identical rows.
+    Records end at line feeds alone. With ``header``, the first line of each file
+    that is not blank is skipped whatever it says; without, it is a record.
+    Spark hands over whole lines, which are parsed like those of a table of
+    lines, so both give identical records.
     """
-    text_schema = ", ".join(f"f{i} string" for i in range(len(DECLARED_NAMES)))
-    raw = (
-        spark.read.schema(text_schema)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("escape", '"')
-        .option("mode", mode)
+    lines = (
+        spark.read.schema("line string")
+        .option("header", header)
+        .option("lineSep", "\n")
+        .option("quote", "")
+        .option("sep", "\x01")  # a control character, so that a line stays whole
         .csv(paths)
     )
-    typed = raw.select(F.struct(*[F.col(f"f{i}") for i in range(len(DECLARED_NAMES))]).alias("fields"))
-    return typed.select(*C.typed_record(F.col("fields")))
+    return typed_records(lines.withColumn("line_no", F.lit(None).cast("bigint")))
 
 
 def write_records(records: DataFrame, path: str, mode: str = "errorifexists") -> None:

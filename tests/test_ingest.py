@@ -88,3 +88,15 @@ def test_field_count_edges(spark):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = [r[0] for r in df.select(field_count(F.col("line"))).collect()]
     assert got == [1, 1, 2, 3, 2, 2, 4]
+
+
+def test_files_keep_inner_carriage_returns_and_may_lack_a_header(spark, scratch):
+    # Made-up delivered file with a carriage return inside a field and one before each line end.
+    lines = [_line(_record(ID="A-1", Street="a\rb")), _line(_record(ID="A-2", Astronomical_Twilight='"Day"'))]
+    path = os.path.join(scratch, "plain.csv")
+    with open(path, "w", newline="") as f:
+        f.write("".join(f"{line}\r\n" for line in lines))
+    rows = {r["id"]: r for r in delivered_csv.read_csv_files(spark, path, header=False).collect()}
+    assert set(rows) == {"A-1", "A-2"}
+    assert rows["A-1"]["street"] == "a\rb" and rows["A-2"]["astronomical_twilight"] == "Day"
+    assert [r["id"] for r in delivered_csv.read_csv_files(spark, path).collect()] == ["A-2"]

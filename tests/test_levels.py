@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from severitas.operators import levels
 from severitas.operators.running import running_totals
+from severitas.plans import features as feature_plans
 from severitas.plans import levels as plans
 from tests.oracle import assert_matches_sql
 
@@ -105,13 +106,40 @@ def test_counts_by_position_equal_counts_by_name(spark):
         levels.level_counts(recs, ["c", 2])
 
 
-def test_catch_all_equal_to_a_kept_level_is_refused(spark):
+def test_catch_all_equal_to_a_kept_level_is_one_name(spark):
     counts = _counts(spark, [("c", "OTHER", 6), ("c", "a", 3), ("c", "z", 1)])
     rules = levels.rules_table([levels.FoldRule("c", 0.9, "OTHER")], spark)
     d = levels.fit_level_dictionary(counts, rules)
-    recs = spark.createDataFrame([("1", "a")], "id string, c string")
-    with pytest.raises(ValueError):
-        levels.dummy_encode(recs, d, rules, ["c"]).collect()
+    recs = spark.createDataFrame([("1", "a"), ("2", "z"), ("3", "OTHER"), ("4", None)], "id string, c string")
+    got = sorted(tuple(r) for r in levels.dummy_encode(recs, d, rules, ["c"]).collect() if r["id"] != "4")
+    other, a = "c_OTHER", "c_a"
+    assert got == [("1", other, 0), ("1", a, 1), ("2", other, 1), ("2", a, 0), ("3", other, 1), ("3", a, 0)]
+    lists = levels.level_lists(recs, d, rules, ["c"]).collect()
+    assert {r["id"]: r["c_levels"] for r in lists} == {"1": [0, 1], "2": [1, 0], "3": [1, 0], "4": [0, 0]}
+
+
+def test_very_many_indicators(spark):
+    names = [("c", f"l{i:05d}", 2) for i in range(10_050)]
+    rules = levels.rules_table([levels.FoldRule("c", 1.0, "OTHER")], spark)
+    d = levels.fit_level_dictionary(_counts(spark, names), rules)
+    recs = spark.createDataFrame([("1", "l00007"), ("2", "l10049")], "id string, c string")
+    rows = levels.dummy_encode(recs, d, rules, ["c"])
+    per_id = rows.groupBy("id").agg(F.sum("value"), F.count("dummy_name")).collect()
+    assert sorted(map(tuple, per_id)) == [("1", 1, 10_050), ("2", 1, 10_050)]
+    assert {tuple(r) for r in rows.filter("value = 1").collect()} == {("1", "c_l00007", 1), ("2", "c_l10049", 1)}
+
+
+def test_feature_table_with_level_lists(spark, odd):
+    features = plans.level_dictionary_apply_features(spark, odd)
+    names = {c: 0 for c in ("state", "timezone")}
+    for r in plans.dummy_names(spark, odd).select("column_name", "dummy_name").distinct().collect():
+        if r["column_name"] in names:
+            names[r["column_name"]] += 1
+    rows = features.collect()
+    assert len(rows) == feature_plans.feature_table(spark, odd).count() > 0
+    for r in rows:
+        for c, n in names.items():
+            assert len(r[f"{c}_levels"]) == n and sum(r[f"{c}_levels"]) == (1 if n else 0)
 
 
 def test_running_totals_default_blocks(spark):

@@ -37,10 +37,20 @@ def test_feature_job_profile_is_observed_during_the_write(spark, odd, scratch):
 
 
 def test_feature_job_stores_its_profile(spark, odd):
-    from severitas.session import output_dir
+    from severitas.session import newest_run
     from severitas.sources.tables import table_path
 
     features.accident_feature_job(spark, odd)
-    base = output_dir(spark, "feature_job", table_path(odd, "accidents"))
+    base = newest_run(spark, "feature_job", table_path(odd, "accidents"), marker="profile/_SUCCESS")
     stored = spark.read.parquet(f"{base}/profile").collect()
     assert stored == records.non_null_profile(spark, odd).collect()
+
+
+def test_results_outlive_later_runs(spark, sf0001):
+    from severitas.plans import ingest, levels
+
+    for job in (ingest.accident_csv_ingest, ingest.csv_quarantine, ingest.level_dictionary_job,
+                levels.level_dictionary_store, features.accident_feature_job):
+        first = job(spark, sf0001)
+        rows = job(spark, sf0001).count()
+        assert len(first.collect()) == rows
