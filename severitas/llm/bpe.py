@@ -34,7 +34,7 @@ PLAIN = r"[\x00-\x1B\x20-\x7F\xA0-\xB1\xB4-\xB8\xBA\xBB\xBF-\u0241\u2010-\u2027\
 # after it, they are simply what begins at each space.
 STRETCHES = r" ?[\S\x1C-\x1F]+|[^\S\x1C-\x1F]+(?![\S\x1C-\x1F])|[^\S\x1C-\x1F]+"
 WIDE_SPACE = r" (?:\s|$)|\0"
-# Once a task remembers this many stretches (about 100 MB), it starts anew.
+# Once a task remembers this many stretches (about 100 MB), it forgets those out of use.
 REMEMBERED = 400_000
 # Characters of text whose new words are learned together.
 GROUP = 8_000_000
@@ -189,8 +189,8 @@ class Encoder:
         needed = set()
         for text in texts:
             needed.update(self.split(text))
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        if len(self.known) > REMEMBERED:  # what is in use again is likely to come again
+            self.known = {s: self.known[s] for s in needed.intersection(self.known)}
         self.learn(needed.difference(self.known))
         known = self.known
         for text in texts:
@@ -198,10 +198,12 @@ class Encoder:
 
     def learn(self, stretches: set[str]) -> None:
         split = {s: self.split_words(s) for s in stretches}
-        special, packed = self.vocabulary.special, self.vocabulary.packed
         words = {w for parts in split.values() for w in parts}
-        ids = {w: packed[special[w]] for w in words if w in special}
-        ids |= {w.decode(): i for w, i in self.vocabulary.encode_words(w.encode() for w in words if w not in special)}
+        special, packed = self.vocabulary.special, self.vocabulary.packed
+        ids = {w: self.known[w] for w in words.intersection(self.known)}
+        ids |= {w: packed[special[w]] for w in words.intersection(special)}
+        new = [w.encode() for w in words.difference(ids)]
+        ids |= {w.decode(): i for w, i in self.vocabulary.encode_words(new)}
         self.known |= {s: b"".join([ids[w] for w in parts]) for s, parts in split.items()}
 
 
@@ -210,6 +212,13 @@ def read_vocabulary(tokenizer_file: str) -> Vocabulary:
         return Vocabulary(file.read())
 
 
+def small_parts(batches: Iterator[pa.Array], rows: int = 1000) -> Iterator[pa.Array]:
+    """The same rows in smaller arrays, so that results do not pile up in memory."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
     """``row`` and ``ids`` (array of int) of its whole text; null counts as empty.
 
@@ -218,11 +227,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -
     name = f"encoder {vocabulary.digest}"
 
     @F.arrow_udf("array<int>")
-    def ids_of(texts: pa.Array) -> pa.Array:
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = kept_in_worker(name, lambda: Encoder(vocabulary))
-        ids = list(encoder.encode(t.as_py() for t in texts))
-        offsets = np.cumsum([0, *map(len, ids)]) // 4
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
+        for part in small_parts(batches):
+            ids = list(encoder.encode(t.as_py() for t in part))
+            offsets = np.cumsum([0, *map(len, ids)]) // 4
+            yield pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
 
     # Marked as not repeatable, so that Spark encodes a text once, not once for each use.
     return carried(docs, text_column).select("row", ids_of.asNondeterministic()("text").alias("ids"))
@@ -233,14 +243,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids")
     tokens = vocabulary.bytes
 
     @F.arrow_udf("string")
-    def text_of(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten().to_numpy(zero_copy_only=False)
-        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        texts, start = [], 0
-        for end in ends.tolist():
-            texts.append(b"".join([tokens[i] for i in flat[start:end].tolist()]).decode(errors="replace"))
-            start = end
-        return pa.array(texts, pa.string())
+    def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in small_parts(batches):
+            # Through numpy, as Arrow turns numbers into Python's ten times slower.
+            lists = (ids.values.to_numpy().tolist() if ids.is_valid else () for ids in part)
+            texts = (b"".join([tokens[i] for i in ids]) for ids in lists)
+            yield pa.array([t.decode(errors="replace") for t in texts], pa.string())
 
     return encoded.select("*", text_of(ids_column).alias("decoded"))
 
