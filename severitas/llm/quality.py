@@ -213,4 +213,6 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that pass the hard limits and the weighted votes."""
-    return judge(measure(docs)).filter(~base_failed() & F.col("good")).select("row.*")
+    # Stored once, for the estimate and the decision.
+    measured = checkpointed(measure(docs))
+    return judge(measured).filter(~base_failed() & F.col("good")).select("row.*")
