@@ -37,17 +37,40 @@ def tokenizer_path(name: str) -> str:
 
 
 class WordIds(dict):
-    """The ids of a word as little-endian 32-bit numbers, encoded when first asked for."""
+    """The ids of each word that was met, as little-endian 32-bit numbers."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+        # Special tokens stand for themselves, so one can separate the words of a long text.
+        special = tokenizer.get_added_tokens_decoder()
+        self.separators = [(str(token.content), number) for number, token in sorted(special.items())]
+
+    def learn(self, words: set[str]) -> None:
+        """Encode new words, all in one call."""
+        if len(self) > REMEMBERED_WORDS:
+            known = {w: self[w] for w in words.intersection(self)}
             self.clear()
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = packed = np.array(ids, "<u4").tobytes()
-        return packed
+            self.update(known)
+        words = words.difference(self)
+        # A full stop or comma after letters is a word of its own to the tokenizer.
+        ending = {w for w in words if w[-1:] in (".", ",") and w[:-1].isalpha()}
+        new = words.difference(ending).union(w[:-1] for w in ending).union(w[-1] for w in ending).difference(self)
+        alone = {w for w in new if any(text in w for text, _ in self.separators)} if self.separators else new
+        for word in alone:
+            self[word] = self._ids(word).tobytes()
+        together = list(new.difference(alone))
+        if together:
+            text, number = self.separators[0]
+            ids = self._ids(text.join(together))
+            ends = (4 * np.flatnonzero(ids == number)).tolist()
+            packed = ids.tobytes()
+            for word, start, end in zip(together, [0, *(e + 4 for e in ends)], [*ends, len(packed)]):
+                self[word] = packed[start:end]
+        for word in ending:
+            self[word] = self[word[:-1]] + self[word[-1]]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
 
 def token_pieces(
@@ -72,16 +95,16 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = kept_in_worker(name, lambda: WordIds(Tokenizer.from_str(definition)))
         for batch in batches:
-            rows = []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = b"".join([known[w] for w in (text.as_py() or "").split(" ")]) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    rows.append((key, piece, at // 4, len(part) // 4, part))
-                    if len(rows) == 1000:
-                        yield _batch(rows)
-                        rows = []
-            if rows:
+            for first in range(0, len(batch), 1000):
+                part = batch.slice(first, 1000)
+                texts = [(text.as_py() or "") for text in part.column(1)]
+                known.learn({word for text in texts for word in text.split(" ")})
+                rows = []
+                for key, text in zip(part.column(0).to_pylist(), texts):
+                    ids = b"".join([known[w] for w in text.split(" ")]) + end
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        cut_out = ids[at : at + 4 * capacity]
+                        rows.append((key, piece, at // 4, len(cut_out) // 4, cut_out))
                 yield _batch(rows)
 
     # Other white space is only a separator to the tokenizer too.
