@@ -115,20 +115,22 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 12, batch: int =
 def fit(labelled: DataFrame, text_column: str, label_column: str, id_column: str, sample: int = SAMPLE) -> Network | None:
     """Train on about ``sample`` windows of each label, or on all where there are fewer.
 
-    Rows are drawn by a hash of their id, and from each a window at a place that
-    the hash picks. None without labelled text.
+    Rows are drawn by a hash of id and text, and from each a window at a place
+    that the hash picks. Repeated rows count once. None without labelled text.
     """
     text, label = F.col(f"`{text_column}`"), F.col(f"`{label_column}`")
     rows = labelled.filter(label.isNotNull() & (F.length(text) > 0))
     counts = {r["label"]: r["count"] for r in rows.groupBy(label.alias("label")).count().collect()}
     if not counts:
         return None
-    draw = F.pmod(F.xxhash64(f"`{id_column}`"), F.lit(1_000_003)).cast("int")
+    key = F.xxhash64(f"`{id_column}`", text)
+    draw = F.shiftrightunsigned(key, 11) / F.lit(2.0**53)  # from 0 to 1
     share = F.create_map(*[x for k, n in counts.items() for x in (F.lit(k), F.lit(sample / n))])
-    start = 1 + draw % F.greatest(F.length(text) - WINDOW + 1, F.lit(1))
+    start = 1 + F.pmod(key, F.greatest(F.length(text) - WINDOW + 1, F.lit(1))).cast("int")
     drawn = (
-        rows.filter(draw < share[label] * 1_000_003)
+        rows.filter(draw < share[label])
         .select(draw.alias("draw"), F.substring(text, start, F.lit(WINDOW)).alias("text"), label.alias("label"))
+        .distinct()
         .collect()
     )
     drawn.sort()  # the same network whatever order the rows come in

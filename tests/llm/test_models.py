@@ -84,6 +84,14 @@ def test_language_of_held_out_texts(spark):
     assert {r["language"] for r in language.identify(frame(spark, ["a"]), None).collect()} == {"und"}
 
 
+def test_training_sample_stays_bounded_without_ids(spark, monkeypatch):
+    monkeypatch.setattr(language, "train", lambda texts, labels: labels)
+    rows = [(None, "the same text", "aa")] * 3000 + [(None, f"text {i}", "bb") for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    labels = language.fit(table, "text", "lang", "doc_id", sample=300)
+    assert labels.count("aa") <= 1 and 200 < labels.count("bb") < 400
+
+
 def brute_components(pairs):
     name = {n: n for pair in pairs for n in pair}
     for _ in name:
