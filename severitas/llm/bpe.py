@@ -37,7 +37,9 @@ WIDE_SPACE = r" (?:\s|$)|\0"
 # Once a task remembers this many stretches (about 100 MB), it forgets those out of use.
 REMEMBERED = 400_000
 # Characters of text whose new words are learned together.
-GROUP = 8_000_000
+GROUP = 2_000_000
+# Pairs of tokens that a task remembers as apart or not (about 50 MB).
+REMEMBERED_PAIRS = 500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -109,13 +111,15 @@ class Vocabulary:
             else:
                 j += 1
 
-    def encode_words(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Each word and its packed ids, in the order of a depth-first walk of their trie."""
+        if len(self.apart) > REMEMBERED_PAIRS:
+            self.apart.clear()
         ids, apart, packed, longest = self.ids, self.apart, self.packed, self.longest
         # For each prefix of the word at hand: its last token and its encoding.
         last, encoded, before = [-1], [b""], b""
-        for word in sorted(words):
-            shared = 0
+        for text in sorted(words):  # the order of their bytes too
+            word, shared = text.encode(), 0
             for a, b in zip(before, word):
                 if a != b:
                     break
@@ -135,7 +139,7 @@ class Vocabulary:
                         break
                 else:
                     raise ValueError(f"the vocabulary has no token for byte {word[end - 1]}")
-            yield word, encoded[-1]
+            yield text, encoded[-1]
             before = word
 
 
@@ -186,25 +190,25 @@ class Encoder:
         yield from self._encode_group(group)
 
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
-        needed = set()
-        for text in texts:
-            needed.update(self.split(text))
+        split = [self.split(text) for text in texts]
+        needed = set().union(*split)
         if len(self.known) > REMEMBERED:  # what is in use again is likely to come again
             self.known = {s: self.known[s] for s in needed.intersection(self.known)}
         self.learn(needed.difference(self.known))
         known = self.known
-        for text in texts:
-            yield b"".join([known[s] for s in self.split(text)])
+        for stretches in split:
+            yield b"".join([known[s] for s in stretches])
 
     def learn(self, stretches: set[str]) -> None:
-        split = {s: self.split_words(s) for s in stretches}
-        words = {w for parts in split.values() for w in parts}
-        special, packed = self.vocabulary.special, self.vocabulary.packed
-        ids = {w: self.known[w] for w in words.intersection(self.known)}
-        ids |= {w: packed[special[w]] for w in words.intersection(special)}
-        new = [w.encode() for w in words.difference(ids)]
-        ids |= {w.decode(): i for w, i in self.vocabulary.encode_words(new)}
-        self.known |= {s: b"".join([ids[w] for w in parts]) for s, parts in split.items()}
+        known, special, packed = self.known, self.vocabulary.special, self.vocabulary.packed
+        # Letters after at most one space are a word by themselves.
+        single = {s for s in stretches if s.isascii() and s.lstrip(" ").isalpha()}
+        split = {s: self.split_words(s) for s in stretches.difference(single)}
+        words = single.union(*split.values())
+        ids = {w: packed[special[w]] if w in special else known[w] for w in words if w in special or w in known}
+        ids.update(self.vocabulary.encode_words(words.difference(ids)))
+        known.update((s, ids[s]) for s in single)
+        known.update((s, b"".join([ids[w] for w in parts])) for s, parts in split.items())
 
 
 def read_vocabulary(tokenizer_file: str) -> Vocabulary:
