@@ -15,6 +15,7 @@ import os
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,10 @@ from severitas.session import checkpointed
 
 CAPACITY = 4096
 END_ID = 1
-# Words whose ids a task remembers; about 100 MB.
-REMEMBERED_WORDS = 400_000
+# Words whose ids a task remembers; about 50 MB.
+REMEMBERED_WORDS = 200_000
+# Words encoded in one call: the tokenizer's own result takes far more memory than the ids.
+WORDS_A_CALL = 10_000
 
 
 def tokenizer_path(name: str) -> str:
@@ -46,7 +49,7 @@ class WordIds(dict):
         self.separators = [(str(token.content), number) for number, token in sorted(special.items())]
 
     def learn(self, words: set[str]) -> None:
-        """Encode new words, all in one call."""
+        """Encode new words, many in one call."""
         if len(self) > REMEMBERED_WORDS:
             known = {w: self[w] for w in words.intersection(self)}
             self.clear()
@@ -58,8 +61,7 @@ class WordIds(dict):
         alone = {w for w in new if any(text in w for text, _ in self.separators)} if self.separators else new
         for word in alone:
             self[word] = self._ids(word).tobytes()
-        together = list(new.difference(alone))
-        if together:
+        for together in batched(new.difference(alone), WORDS_A_CALL):
             text, number = self.separators[0]
             ids = self._ids(text.join(together))
             ends = (4 * np.flatnonzero(ids == number)).tolist()
