@@ -50,6 +50,26 @@ def test_secrets_counts_code_points_and_shares_copies(spark):
     assert {r["findings"] for r in masked} == {"f"}
 
 
+def test_private_keys_are_masked_whole(spark):
+    # Key bodies here are made up for the test.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = ["MIIE" + "aB3/" * 15, "x+Yz" * 16, "Qw9=="]
+    body, headers = "\n".join(lines), f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{'0F' * 16}\n\n"
+    whole = [
+        f"{begin}\n{body}\n{end}", f"{begin}\r\n{headers}{body}\r\n{end}", f"{begin} {' '.join(lines)} {end}",
+        f"{begin}\\n{'\\n'.join(lines)}\\n{end}", f'{begin}\\n" +\n  "{lines[0]}\\n" +\n  "{lines[2]}\\n" +\n  "{end}',
+        f"{begin}\n{'\n'.join(lines[:2] * 20000)}\n{end}",
+        f"{begin}\n{body}", f"{begin}\n{headers}{body}", f"{begin}\n> {lines[0]}\n> {lines[2]}", begin,
+    ]
+    texts = [f"é before {key}\nand after it" for key in whole]
+    prose = f"{begin} opens a key, " + "and many words follow here " * 20 + end
+    masked = secrets.mask_secrets(spark, frame(spark, [*texts, prose, f"{whole[0]}\n{whole[0]}"]), "").collect()
+    found = {r["doc_id"]: r["text"] for r in masked}
+    assert [found[i] for i in range(len(texts))] == ["é before [secret]\nand after it"] * len(texts)
+    assert found[len(texts)] == prose.replace(begin, "[secret]")
+    assert found[len(texts) + 1] == "[secret]\n[secret]"
+
+
 def test_secret_ledger_reads_only_new_contents_and_rules(spark):
     old, new = frame(spark, [KEY, "clean"]), frame(spark, [KEY, "clean", TOKEN])
     access, hexadecimal = secrets.BASE_RULES[1:]
