@@ -12,6 +12,7 @@ and compare them pair by pair.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from severitas.llm.components import components
 from severitas.llm.rows import carried, table
+from severitas.operators.joins import sized_lookup
 from severitas.session import checkpointed
 
 BITS = 64
@@ -69,8 +71,14 @@ def _ball() -> Column:
     return F.array(*[F.lit(f - (f >> 63 << 64)) for f in [0, *flips]])
 
 
-def link(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3) -> DataFrame:
-    """``id``, ``fingerprint`` (bigint) and ``component`` of every row.
+def link(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shingle_words: int = 3,
+    also: Sequence[str] = (),
+) -> DataFrame:
+    """``id``, ``fingerprint`` (bigint) and ``component`` of every row, and its columns named in ``also``.
 
     Rows link when their fingerprints differ in two bits or fewer; a component
     is named by its smallest id. Equal fingerprints are one node, however many
@@ -83,6 +91,7 @@ def link(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         texts.select(
             F.col("row")[id_column].cast("bigint").alias("id"),
             fingerprints(F.col("text"), shingle_words).alias("fingerprint"),
+            *[F.col("row")[c].alias(c) for c in also],
         )
     )
     # Ids that stand for rows without one lie above all others. Fingerprints that
@@ -101,7 +110,7 @@ def link(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     )
     # Both sides come from storage, so Spark can split a fingerprint that most rows share.
     return marked.join(found, "fingerprint").select(
-        "id", "fingerprint", F.when(F.col("component") < nameless, F.col("component")).alias("component")
+        "id", "fingerprint", F.when(F.col("component") < nameless, F.col("component")).alias("component"), *also
     )
 
 
@@ -116,9 +125,13 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; rows without an id stay.
-
-    Rows that repeat a document's id are that document and stay or go with it.
-    """
-    copies = checkpointed(link(docs).filter("id != component").select(F.col("id").alias("doc_id")).distinct())
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group: one with the group's smallest id, or any if no row in it has an id."""
+    # Ids may repeat or be missing, so each row gets a key, stored with it to stay the same.
+    keyed = checkpointed(
+        docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    )
+    linked = link(keyed.select("key", "row.doc_id", "row.text"), "key", also=["doc_id"])
+    # The smallest of each task goes on, so a group of any size costs little.
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", F.col("id").alias("key")))
+    kept, _ = sized_lookup(linked.groupBy("component").agg(first.alias("first")).select("first.key"))
+    return keyed.join(kept, "key", "left_semi").select("row.*")

@@ -125,7 +125,17 @@ def test_near_copies_link_within_two_bits(spark):
     expected = brute_components(pairs)
     assert all(r["component"] == expected[2 if r["id"] is None else r["id"]] for r in rows) and len(rows) == len(texts) + 2
     kept = near_duplicates.keep_one_of_each_group(spark, table, "")
-    assert {r["doc_id"] for r in kept.collect()} == {None, *expected.values()}
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected.values()))
+
+
+def test_one_row_of_each_group_stays_without_unique_ids(spark):
+    texts = {i: " ".join(f"w{i}x{j}" for j in range(50)) for i in range(4)}
+    # Group 0 was loaded twice, group 1 has some ids, groups 2 and 3 have none.
+    rows = [(7, 0), (7, 0), (9, 0), (None, 1), (5, 1), (None, 1), (None, 2), (None, 2), (None, 3)]
+    table = spark.createDataFrame([(i, texts[t], "k") for i, t in rows], "doc_id bigint, text string, key string")
+    kept = near_duplicates.keep_one_of_each_group(spark, table.repartition(3), "")
+    assert kept.columns == table.columns
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == list(zip(texts.values(), [7, 5, None, None]))
 
 
 def test_neighbors_recall_ties_and_odd_vectors(spark):
