@@ -22,8 +22,11 @@ from severitas.llm.rows import carried, split_words, table
 from severitas.session import checkpointed
 
 WINDOW = 8  # words in a window that counts as repeated when found twice
-# Rules are set so wide that at least this share of the good texts passes each.
+# Rules are set so wide that at least this share of the good texts passes each. It holds
+# for a rule that no other rule backs: votes alone cannot tell its finds from its mistakes.
 GOOD_PASS = 0.995
+# Any other rule need only be right on good texts more often than not.
+BACKED_PASS = 0.5
 # And a rule is only worth having if at least this share of the bad texts fails it.
 BAD_FAIL = 0.15
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
@@ -142,15 +145,28 @@ class RuleModel:
         return 1 / (1 + math.exp(-odds))
 
 
+def backed(patterns: Sequence[tuple[Sequence[int], int]], rule: int) -> bool:
+    """Whether the rule votes bad more often where another rule does than where none does."""
+    voted, bad = [0, 0], [0, 0]
+    for pattern, count in patterns:
+        if pattern[rule]:
+            others = any(vote < 0 for i, vote in enumerate(pattern) if i != rule)
+            voted[others] += count
+            bad[others] += count * (pattern[rule] < 0)
+    return bad[1] * voted[0] > bad[0] * voted[1]
+
+
 def estimate(patterns: Sequence[tuple[Sequence[int], int]], n_rules: int, rounds: int = 100) -> RuleModel:
     """Fit the model to counted vote patterns by expectation-maximisation.
 
-    GOOD_PASS bounds the good texts that a rule may fail, which fixes which of
-    the two classes is the good one. Each rule looks for one fault, which
+    How many good texts a rule fails is estimated freely above BACKED_PASS, which
+    tells the good class from the bad one, if other rules back it, else above
+    GOOD_PASS. Each rule looks for one fault, which
     a good text hardly ever has and a bad text often lacks: estimation starts
     there. Ten made-up texts a class with these values steady rules that rarely
     vote; without texts, the starting values are returned.
     """
+    floors = [BACKED_PASS if backed(patterns, rule) else GOOD_PASS for rule in range(n_rules)]
     model = RuleModel(0.8, (0.99,) * n_rules, (0.3,) * n_rules)
     for _ in range(rounds if patterns else 0):
         good_texts, texts = 8.0, 10.0
@@ -166,7 +182,7 @@ def estimate(patterns: Sequence[tuple[Sequence[int], int]], n_rules: int, rounds
                     bad_voted[rule] += count - good
                     good_right[rule] += good * (vote > 0)
                     bad_right[rule] += (count - good) * (vote < 0)
-        on_good = tuple(min(0.999, max(GOOD_PASS, r / v)) for r, v in zip(good_right, good_voted))
+        on_good = tuple(min(0.999, max(floor, r / v)) for r, v, floor in zip(good_right, good_voted, floors))
         on_bad = tuple(min(0.999, max(BAD_FAIL, r / v)) for r, v in zip(bad_right, bad_voted))
         model = RuleModel(min(0.999, max(0.001, good_texts / texts)), on_good, on_bad)
     return model

@@ -1,6 +1,8 @@
 """Licences, secrets, quality rules and urls on small texts, odd ones included."""
 
 import hashlib
+import itertools
+import math
 
 import pytest
 
@@ -108,6 +110,24 @@ def test_rule_accuracies_are_found_without_labels():
     assert quality.estimate([], 3).good == 0.8
 
 
+def test_a_rule_that_fails_good_texts_does_not_decide_alone():
+    # Nine good texts in ten; the shares of good and of bad texts that each rule fails.
+    fails = [(0.05, 0.5)] + [(0.002, 0.3)] * 5
+    patterns = []
+    for pattern in itertools.product((1, -1), repeat=6):
+        good, bad = (math.prod(f[k] if v < 0 else 1 - f[k] for v, f in zip(pattern, fails)) for k in (0, 1))
+        patterns.append((pattern, round(100_000 * (0.9 * good + 0.1 * bad))))
+    model = quality.estimate(patterns, 6)
+    assert abs(model.on_good[0] - 0.95) < 0.005 and abs(model.on_bad[0] - 0.5) < 0.05
+    assert model.probability((-1, 1, 1, 1, 1, 1)) > 0.8 > 0.1 > model.probability((-1, -1, 1, 1, 1, 1))
+
+
+def test_a_fault_that_no_other_rule_sees_still_counts():
+    patterns = [((1, 1, 1), 850), ((-1, 1, 1), 80), ((1, -1, -1), 70)]
+    model = quality.estimate(patterns, 3)
+    assert model.probability((1, 1, 1)) > 0.5 > model.probability((-1, 1, 1))
+
+
 def test_quality_keeps_good_documents(spark):
     good = [" ".join(f"word{i * 100 + j}" for j in range(80)) for i in range(40)]
     bad = [" ".join(f"w{i}{j}###" for j in range(80)) for i in range(5)]
