@@ -24,6 +24,7 @@ from severitas.session import checkpointed
 LEAF = 256  # vectors compared at once at the end of a branch
 SHARD = 20_000  # vectors in a shard, on average
 BLOCK = 5_000  # queries that visit a shard together, on average
+DIGITS = 12  # decimals in which cosines must differ; beyond them is rounding
 
 
 @dataclass
@@ -53,7 +54,7 @@ def build(points: np.ndarray, members: np.ndarray, draw: np.random.Generator) ->
 
 
 class Search:
-    """The ``k`` nearest points of each query, found in one walk for all queries."""
+    """The ``k`` nearest points of each query, found in one walk for all queries; ties go to earlier points."""
 
     def __init__(self, points: np.ndarray, queries: np.ndarray, k: int, factor: float):
         self.points, self.queries, self.factor = points, queries, factor
@@ -79,11 +80,10 @@ class Search:
     def compare(self, members: np.ndarray, who: np.ndarray) -> None:
         k = self.distance.shape[1]
         for some in np.array_split(who, -(-len(who) // 1024)):
-            cosine = self.queries[some] @ self.points[members].T
+            cosine = np.round(self.queries[some] @ self.points[members].T, DIGITS)
             distance = np.concatenate([self.distance[some], np.sqrt(np.maximum(0, 2 - 2 * cosine))], axis=1)
             found = np.concatenate([self.found[some], np.broadcast_to(members, cosine.shape)], axis=1)
-            best = np.argpartition(distance, k - 1, axis=1)[:, :k]
-            best = np.take_along_axis(best, np.take_along_axis(distance, best, 1).argsort(axis=1), 1)
+            best = np.lexsort((found, distance), axis=1)[:, :k]
             self.distance[some] = np.take_along_axis(distance, best, 1)
             self.found[some] = np.take_along_axis(found, best, 1)
 
@@ -134,6 +134,8 @@ def nearest(
         columns = ["query_id", "id", "score"]
         if candidates.empty or asked.empty:
             return pd.DataFrame(columns=columns)
+        # Points in the order of their smallest ids, which decide ties.
+        candidates = candidates.iloc[np.argsort(candidates["ids"].map(min).to_numpy())].reset_index(drop=True)
         raw, query = np.stack(candidates["vector"]), np.stack(asked["vector"])
         length, query_length = np.linalg.norm(raw, axis=1), np.linalg.norm(query, axis=1)
         found = Search(raw / length[:, None], query / query_length[:, None], k + 1, factor).found
@@ -149,7 +151,7 @@ def nearest(
         .cogroup(block_rows.groupBy("shard", "block"))
         .applyInPandas(search, "query_id bigint, id bigint, score double")
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", DIGITS)), "id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "id", "score"
     )

@@ -158,6 +158,16 @@ def test_neighbors_recall_ties_and_odd_vectors(spark):
     assert len(few) == 2 and neighbors.nearest(table.limit(0), "id = 0").count() == 0
 
 
+def test_neighbors_at_equal_angles_go_by_id(spark):
+    # Scaled copies of one direction, then directions at one angle to the query, in mixed order.
+    copies = [(i, [0.1 * (i * 7 % 41 + 1), 0.3 * (i * 7 % 41 + 1), 0.0, 0.0]) for i in range(1, 41)]
+    around = [(i, [1.0, 0.0, float(np.cos(i * 7)), float(np.sin(i * 7))]) for i in range(1, 41)]
+    for rows, query in ((copies, [0.2, 0.5, 0.0, 0.0]), (around, [1.0, 0.0, 0.0, 0.0])):
+        table = spark.createDataFrame([*rows[::-1], (0, query)], "vec_id bigint, embedding array<double>")
+        found = neighbors.nearest(table, "id = 0").orderBy("rank").collect()
+        assert [r["id"] for r in found] == [1, 2, 3, 4, 5]
+
+
 def test_loser_tree_merges_sorted_runs():
     draw = random.Random(5)
     runs = [sorted(draw.choices(range(30), k=draw.randint(0, 9))) for _ in range(11)]
