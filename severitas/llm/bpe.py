@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from severitas.llm.packing import tokenizer_path
 from severitas.llm.rows import carried, kept_in_worker, table
+from severitas.llm.tokens import byte_letters, tokenizer_path
 
 # How the tokenizer splits a text into words: English endings, then letters, digits
 # or other characters with at most one space before them, then white space. This
@@ -42,17 +42,6 @@ GROUP = 2_000_000
 REMEMBERED_PAIRS = 500_000
 
 
-def byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte in the vocabulary.
-
-    Visible Latin-1 characters stand for themselves; the other bytes, in order,
-    are the characters from U+0100 on.
-    """
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
-
-
 class Vocabulary:
     """Tokens and merges of a byte-level BPE definition in JSON."""
 

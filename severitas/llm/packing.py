@@ -11,68 +11,23 @@ Documents then look up their place by length and number.
 from __future__ import annotations
 
 import hashlib
-import os
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from severitas.llm.rows import kept_in_worker, table
+from severitas.llm.tokens import read_definition, text_encoder, tokenizer_path
 from severitas.session import checkpointed
 
 CAPACITY = 4096
 END_ID = 1
-# Words whose ids a task remembers; about 50 MB.
-REMEMBERED_WORDS = 200_000
-# Words encoded in one call: the tokenizer's own result takes far more memory than the ids.
-WORDS_A_CALL = 10_000
-
-
-def tokenizer_path(name: str) -> str:
-    """``name`` in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
-class WordIds(dict):
-    """The ids of each word that was met, as little-endian 32-bit numbers."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        # Special tokens stand for themselves, so one can separate the words of a long text.
-        special = tokenizer.get_added_tokens_decoder()
-        self.separators = [(str(token.content), number) for number, token in sorted(special.items())]
-
-    def learn(self, words: set[str]) -> None:
-        """Encode new words, many in one call."""
-        if len(self) > REMEMBERED_WORDS:
-            known = {w: self[w] for w in words.intersection(self)}
-            self.clear()
-            self.update(known)
-        words = words.difference(self)
-        # A full stop or comma after letters is a word of its own to the tokenizer.
-        ending = {w for w in words if w[-1:] in (".", ",") and w[:-1].isalpha()}
-        new = words.difference(ending).union(w[:-1] for w in ending).union(w[-1] for w in ending).difference(self)
-        alone = {w for w in new if any(text in w for text, _ in self.separators)} if self.separators else new
-        for word in alone:
-            self[word] = self._ids(word).tobytes()
-        for together in batched(new.difference(alone), WORDS_A_CALL):
-            text, number = self.separators[0]
-            ids = self._ids(text.join(together))
-            ends = (4 * np.flatnonzero(ids == number)).tolist()
-            packed = ids.tobytes()
-            for word, start, end in zip(together, [0, *(e + 4 for e in ends)], [*ends, len(packed)]):
-                self[word] = packed[start:end]
-        for word in ending:
-            self[word] = self[word[:-1]] + self[word[-1]]
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+# Bytes of ids that a task holds before it hands them on.
+BATCH_BYTES = 8 << 20
 
 
 def token_pieces(
@@ -86,32 +41,29 @@ def token_pieces(
     """``id``, ``piece``, ``start``, ``length`` and ``ids`` (binary, little-endian 32-bit).
 
     Every document ends with ``end_id``; one of more than ``capacity`` ids is
-    cut into pieces of that size. A null or empty text is its end alone. The
-    tokenizer must drop white space, as its words are encoded one by one.
+    cut into pieces of that size. A null or empty text is its end alone.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = file.read()
-    name = f"word ids {hashlib.sha256(definition.encode()).hexdigest()}"
+    definition = read_definition(tokenizer_file)
+    name = f"text encoder {hashlib.sha256(definition.encode()).hexdigest()}"
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = kept_in_worker(name, lambda: WordIds(Tokenizer.from_str(definition)))
+        ids_of = kept_in_worker(name, lambda: text_encoder(definition))
         for batch in batches:
-            for first in range(0, len(batch), 1000):
-                part = batch.slice(first, 1000)
-                texts = [(text.as_py() or "") for text in part.column(1)]
-                known.learn({word for text in texts for word in text.split(" ")})
-                rows = []
-                for key, text in zip(part.column(0).to_pylist(), texts):
-                    ids = b"".join([known[w] for w in text.split(" ")]) + end
-                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        cut_out = ids[at : at + 4 * capacity]
-                        rows.append((key, piece, at // 4, len(cut_out) // 4, cut_out))
+            rows, size = [], 0
+            for key, text in zip(batch.column(0), batch.column(1)):
+                key, ids = key.as_py(), ids_of(text.as_py() or "").astype("<u4", copy=False).tobytes() + end
+                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                    cut_out = ids[at : at + 4 * capacity]
+                    rows.append((key, piece, at // 4, len(cut_out) // 4, cut_out))
+                size += len(ids)
+                if size >= BATCH_BYTES:
+                    yield _batch(rows)
+                    rows, size = [], 0
+            if rows:
                 yield _batch(rows)
 
-    # Other white space is only a separator to the tokenizer too.
-    spaced = F.translate(F.col(f"`{text_column}`"), "\t\n\x0b\x0c\r", " " * 5)
-    source = docs.select(F.col(f"`{id_column}`").cast("bigint").alias("id"), spaced.alias("text"))
+    source = docs.select(F.col(f"`{id_column}`").cast("bigint"), F.col(f"`{text_column}`").cast("string"))
     return source.mapInArrow(cut, "id bigint, piece int, start bigint, length bigint, ids binary")
 
 

@@ -7,14 +7,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from severitas.llm import bpe, language, near_duplicates, neighbors, packing, warc
+from severitas.llm import bpe, language, near_duplicates, neighbors, packing, tokens, warc
 from severitas.llm.components import components
 
 TEXTS = [None, "", "a", " \n ", "Hello  world's é", "<|endoftext|> x", "word " * 20000, "x" * 5000]
 SCHEMA = "doc_id bigint, text string, row string, ids string, length string"
-VOCABULARY = bpe.read_vocabulary(packing.tokenizer_path("byte_bpe_50k.json"))
-REFERENCE = Tokenizer.from_file(packing.tokenizer_path("byte_bpe_50k.json"))
-PIECES = Tokenizer.from_file(packing.tokenizer_path("word_bpe_49k.json"))
+VOCABULARY = bpe.read_vocabulary(tokens.tokenizer_path("byte_bpe_50k.json"))
+REFERENCE = Tokenizer.from_file(tokens.tokenizer_path("byte_bpe_50k.json"))
+PIECES = Tokenizer.from_file(tokens.tokenizer_path("word_bpe_49k.json"))
 
 
 def frame(spark, texts):
@@ -37,7 +37,7 @@ def test_whole_texts_round_trip(spark):
 
 
 def test_pieces_hold_all_tokens(spark):
-    rows = packing.token_pieces(frame(spark, TEXTS), packing.tokenizer_path("word_bpe_49k.json")).collect()
+    rows = packing.token_pieces(frame(spark, TEXTS), tokens.tokenizer_path("word_bpe_49k.json")).collect()
     for i, text in enumerate(TEXTS):
         own = sorted((r for r in rows if r["id"] == i), key=lambda r: r["piece"])
         ids = [n for r in own for n in np.frombuffer(r["ids"], "<u4").tolist()]
