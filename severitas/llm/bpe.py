@@ -34,8 +34,9 @@ PLAIN = r"[\x00-\x1B\x20-\x7F\xA0-\xB1\xB4-\xB8\xBA\xBB\xBF-\u0241\u2010-\u2027\
 # after it, they are simply what begins at each space.
 STRETCHES = r" ?[\S\x1C-\x1F]+|[^\S\x1C-\x1F]+(?![\S\x1C-\x1F])|[^\S\x1C-\x1F]+"
 WIDE_SPACE = r" (?:\s|$)|\0"
-# Once a task remembers this many stretches (about 100 MB), it forgets those out of use.
-REMEMBERED = 400_000
+# Bytes of stretches and their ids that a task remembers, each with about as much for the entry.
+REMEMBERED = 60 << 20
+ENTRY = 150
 # Characters of text whose new words are learned together.
 GROUP = 2_000_000
 # Pairs of tokens that a task remembers as apart or not (about 50 MB).
@@ -102,18 +103,18 @@ class Vocabulary:
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Each word and its packed ids, in the order of a depth-first walk of their trie."""
-        if len(self.apart) > REMEMBERED_PAIRS:
-            self.apart.clear()
         ids, apart, packed, longest = self.ids, self.apart, self.packed, self.longest
-        # For each prefix of the word at hand: its last token and its encoding.
-        last, encoded, before = [-1], [b""], b""
+        # For each prefix of the word at hand: its last token and where that begins.
+        last, begins, before = [-1], [0], b""
         for text in sorted(words):  # the order of their bytes too
+            if len(apart) > REMEMBERED_PAIRS:
+                apart.clear()
             word, shared = text.encode(), 0
             for a, b in zip(before, word):
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1 :], encoded[shared + 1 :]
+            del last[shared + 1 :], begins[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 # Exactly one token can end here; it is found soonest among the short ones.
                 for start in range(end - 1, max(0, end - longest) - 1, -1):
@@ -124,11 +125,15 @@ class Vocabulary:
                     fits = left < 0 or apart.get(left << 20 | token)
                     if fits or fits is None and self.stay_apart(left, token):
                         last.append(token)
-                        encoded.append(encoded[start] + packed[token])
+                        begins.append(start)
                         break
                 else:
                     raise ValueError(f"the vocabulary has no token for byte {word[end - 1]}")
-            yield text, encoded[-1]
+            found, at = [], len(word)
+            while at:
+                found.append(packed[last[at]])
+                at = begins[at]
+            yield text, b"".join(reversed(found))
             before = word
 
 
@@ -138,6 +143,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.known: dict[str, bytes] = {}
+        self.held = 0
         self.plain, self.words = re.compile(PLAIN), re.compile(WORDS)
         self.stretches, self.wide = re.compile(STRETCHES), re.compile(WIDE_SPACE)
         special = map(re.escape, sorted(vocabulary.special, key=len, reverse=True))
@@ -180,13 +186,12 @@ class Encoder:
 
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
         split = [self.split(text) for text in texts]
-        needed = set().union(*split)
-        if len(self.known) > REMEMBERED:  # what is in use again is likely to come again
-            self.known = {s: self.known[s] for s in needed.intersection(self.known)}
-        self.learn(needed.difference(self.known))
+        self.learn(set().union(*split).difference(self.known))
         known = self.known
         for stretches in split:
             yield b"".join([known[s] for s in stretches])
+        if self.held > REMEMBERED:
+            self.known, self.held = {}, 0
 
     def learn(self, stretches: set[str]) -> None:
         known, special, packed = self.known, self.vocabulary.special, self.vocabulary.packed
@@ -198,6 +203,7 @@ class Encoder:
         ids.update(self.vocabulary.encode_words(words.difference(ids)))
         known.update((s, ids[s]) for s in single)
         known.update((s, b"".join([ids[w] for w in parts])) for s, parts in split.items())
+        self.held += sum(len(s) + len(known[s]) + ENTRY for s in stretches)
 
 
 def read_vocabulary(tokenizer_file: str) -> Vocabulary:
@@ -212,23 +218,40 @@ def small_parts(batches: Iterator[pa.Array], rows: int = 1000) -> Iterator[pa.Ar
             yield batch.slice(start, rows)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+def _ids_array(ids: list[bytes]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
+
+
+def _texts(tokens: dict[int, bytes], ids: pa.Array) -> pa.Array:
+    # Through numpy, as Arrow turns numbers into Python's ten times slower.
+    lists = (i.values.to_numpy().tolist() if i.is_valid else () for i in ids)
+    texts = (b"".join([tokens[i] for i in one]) for one in lists)
+    return pa.array([t.decode(errors="replace") for t in texts], pa.string())
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", decoded: bool = False) -> DataFrame:
     """``row`` and ``ids`` (array of int) of its whole text; null counts as empty.
 
-    The strings of special tokens become these tokens wherever they stand.
+    The strings of special tokens become these tokens wherever they stand. With
+    ``decoded`` the ids are turned back as well, in the same task.
     """
     name = f"encoder {vocabulary.digest}"
+    kind = "struct<ids:array<int>,decoded:string>" if decoded else "struct<ids:array<int>>"
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf(kind)
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = kept_in_worker(name, lambda: Encoder(vocabulary))
         for part in small_parts(batches):
-            ids = list(encoder.encode(t.as_py() for t in part))
-            offsets = np.cumsum([0, *map(len, ids)]) // 4
-            yield pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
+            ids = _ids_array(list(encoder.encode(t.as_py() for t in part)))
+            if decoded:
+                yield pa.StructArray.from_arrays([ids, _texts(encoder.vocabulary.bytes, ids)], ["ids", "decoded"])
+            else:
+                yield pa.StructArray.from_arrays([ids], ["ids"])
 
     # Marked as not repeatable, so that Spark encodes a text once, not once for each use.
-    return carried(docs, text_column).select("row", ids_of.asNondeterministic()("text").alias("ids"))
+    encoded = carried(docs, text_column).select("row", ids_of.asNondeterministic()("text").alias("encoded"))
+    return encoded.select("row", "encoded.*")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids") -> DataFrame:
@@ -238,10 +261,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids")
     @F.arrow_udf("string")
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in small_parts(batches):
-            # Through numpy, as Arrow turns numbers into Python's ten times slower.
-            lists = (ids.values.to_numpy().tolist() if ids.is_valid else () for ids in part)
-            texts = (b"".join([tokens[i] for i in ids]) for ids in lists)
-            yield pa.array([t.decode(errors="replace") for t in texts], pa.string())
+            yield _texts(tokens, part)
 
     return encoded.select("*", text_of(ids_column).alias("decoded"))
 
@@ -249,9 +269,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids")
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
     vocabulary = read_vocabulary(tokenizer_path("byte_bpe_50k.json"))
-    encoded = encode(table(spark, tables_dir, "documents", "doc_id", "text"), vocabulary)
-    return decode(encoded.select("row.doc_id", "ids"), vocabulary).select(
-        "doc_id",
+    docs = table(spark, tables_dir, "documents", "doc_id", "text")
+    return encode(docs, vocabulary, decoded=True).select(
+        "row.doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

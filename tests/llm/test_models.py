@@ -1,6 +1,8 @@
 """Tokens, packing, languages, near copies, neighbours and archives against brute force."""
 
+import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 from hypothesis import given, settings
@@ -36,6 +38,27 @@ def test_whole_texts_round_trip(spark):
     assert len(rows) == len(TEXTS) and bpe.encode(frame(spark, []), VOCABULARY).count() == 0
 
 
+def test_memory_grows_with_a_word_not_its_square():
+    word = "".join(random.Random(6).choices("abcdefgh", k=300_000))
+    tracemalloc.start()
+    ids = np.frombuffer(next(bpe.Encoder(VOCABULARY).encode([word])), "<u4").tolist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids == tokens.text_encoder(tokens.read_definition(tokens.tokenizer_path("byte_bpe_50k.json")))(word).tolist()
+    assert peak < 200 * len(word)
+
+
+def test_digests_of_documents(spark, odd):
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    rows = bpe.document_tokens(spark, odd).collect()
+    assert {r["doc_id"] for r in rows} == set(texts)
+    for r in rows:
+        ids = REFERENCE.encode(texts[r["doc_id"]], add_special_tokens=False).ids
+        decoded = REFERENCE.decode(ids, skip_special_tokens=False)
+        assert tuple(r)[1:] == (len(ids), digest(",".join(map(str, ids))), digest(decoded))
+
+
 def test_pieces_hold_all_tokens(spark):
     rows = packing.token_pieces(frame(spark, TEXTS), tokens.tokenizer_path("word_bpe_49k.json")).collect()
     for i, text in enumerate(TEXTS):
