@@ -19,7 +19,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from severitas.llm.rows import table
@@ -36,8 +36,8 @@ TOP_TERMS = 10
 UNIT = 1_000_000_000
 # Bytes of text whose words are held as a list at once.
 CHUNK = 1 << 20
-# Different words that a task counts before it hands the counts on (about 100 MB).
-HELD_WORDS = 400_000
+# Different words that a task counts before it hands the counts on (about 200 MB).
+HELD_WORDS = 800_000
 ROWS_A_BATCH = 50_000
 # Cells of the arrays that compare sources.
 CELLS = 1 << 20
@@ -86,44 +86,66 @@ def _count_rows(groups: dict[tuple[str, str], tuple[Counter, Counter]]) -> Itera
         )
 
 
-def _whole(numerator: Column, denominator: Column) -> Column:
-    """Exact quotient of whole numbers, rounded down."""
-    return F.call_function("div", numerator, denominator)
+def _frequencies(counts: np.ndarray, totals: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """1 + UNIT * (count + 2) / (total + 2 * terms), rounded down.
 
-
-def _frequency(count: Column, total: Column, terms: Column) -> Column:
-    # As a decimal, since counts of a large corpus times UNIT exceed a long.
-    return 1 + _whole((count + 2).cast("decimal(20,0)") * F.lit(UNIT), (total + 2 * terms).cast("decimal(20,0)"))
+    Divided three digits at a time, since counts of a large corpus times UNIT exceed 64 bits.
+    """
+    whole = totals + 2 * terms
+    found, rest = np.divmod(counts + 2, whole)
+    for _ in range(3):
+        digits, rest = np.divmod(rest * 1000, whole)
+        found = found * 1000 + digits
+    return 1 + found
 
 
-def _distance(p: Column, q: Column) -> Column:
-    return _whole((p - q) * (p - q), p + q)
+def _distances(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    return (p - q) ** 2 // (p + q)
 
 
-def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distances of all pairs of a language's sources, summed over the terms of this task.
+def _compare(batches: Iterator[pa.RecordBatch], top: int) -> Iterator[pa.RecordBatch]:
+    """For each source: its distances to all sources of the language, summed over the
+    terms of this task, and the terms that set it apart most in each batch.
 
-    Holds one number for each pair, as the result does.
+    Holds one number for each pair of sources, as the result does.
     """
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
-        langs = batch.column(0).dictionary_encode()
+        langs = batch.column("lang").dictionary_encode()
         for code, lang in enumerate(langs.dictionary.to_pylist()):
-            shares = batch.column(1).filter(pc.equal(langs.indices, code))
-            sources = len(shares[0])
-            found = sums.setdefault(lang, np.zeros((sources, sources), np.int64))
-            rows = shares.flatten().to_numpy().reshape(-1, sources)
-            step = max(1, CELLS // sources)
-            for part in (rows[i : i + step] for i in range(0, len(rows), step)):
-                for i in range(sources):
-                    gap = part - part[:, i : i + 1]
-                    found[i] += (gap * gap // (part + part[:, i : i + 1])).sum(axis=0)
+            rows = batch.filter(pc.equal(langs.indices, code))
+            size = len(rows.column("counts")[0])
+            step = max(1, CELLS // size)
+            for part in (rows.slice(i, step) for i in range(0, len(rows), step)):
+                column = lambda name: part.column(name).to_numpy().reshape(-1, 1)
+                table = lambda name: part.column(name).flatten().to_numpy().reshape(-1, size)
+                own = _frequencies(table("counts"), table("totals"), column("terms"))
+                usual = _frequencies(column("n"), column("total"), column("terms"))
+                found = sums.setdefault(lang, np.zeros((size, size), np.int64))
+                for i in range(size):
+                    found[i] += _distances(own, own[:, i : i + 1]).sum(axis=0)
+                yield from _typical(lang, part.column("term"), table("counts"), own, usual, top)
     for lang, found in sums.items():
-        for i, values in enumerate(found):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang]), pa.array([i], pa.int32()), pa.array([values.tolist()], pa.list_(pa.int64()))],
-                ["lang", "a", "values"],
-            )
+        yield _compared(lang, [(i, None, values.tolist()) for i, values in enumerate(found)])
+
+
+def _typical(lang: str, terms: pa.Array, counts: np.ndarray, own: np.ndarray, usual: np.ndarray, top: int):
+    value = np.where((counts > 0) & (own > usual), _distances(own, usual), -1)
+    words = np.array([t.encode() for t in terms.to_pylist()], object)
+    place = np.empty(len(words), np.int64)
+    place[np.argsort(words)] = np.arange(len(words))
+    rows = []
+    for i in range(value.shape[1]):
+        best = np.lexsort((place, -value[:, i]))[:top]
+        rows += [(i, words[at].decode(), [int(value[at, i])]) for at in best if value[at, i] >= 0]
+    if rows:
+        yield _compared(lang, rows)
+
+
+def _compared(lang: str, rows: list[tuple[int, str | None, list[int]]]) -> pa.RecordBatch:
+    kinds = (pa.int32(), pa.string(), pa.list_(pa.int64()))
+    columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(rows)), *columns], ["lang", "a", "item", "values"])
 
 
 def audit(
@@ -151,7 +173,12 @@ def audit(
     counted = docs.select(*columns, text(text_column).cast("binary").alias("text")).mapInArrow(
         _add_up, "lang string, source string, term binary, n bigint, docs bigint"
     )
-    by_source = counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # Tasks have added up their documents, so one shuffle by term serves both sums.
+    by_source = (
+        counted.repartition("lang", "term")
+        .groupBy("lang", "source", "term")
+        .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    )
     # One entry for each source that uses the term, however many documents do.
     terms = checkpointed(
         by_source.groupBy("lang", "term")
@@ -168,36 +195,28 @@ def audit(
     )
     sizes = terms.groupBy("lang").agg(F.count_if(F.col("term") != "").alias("terms"))
     langs, _ = sized_lookup(totals.join(sizes, "lang"))
-    kept = terms.filter("term != ''").join(langs, "lang")
 
     own = F.map_from_entries("uses")
-    shares = F.transform(
-        "sources",
-        lambda s: _frequency(F.coalesce(F.try_element_at(own, s["source"]), F.lit(0)), s["total"], F.col("terms")),
+    counts = F.transform("sources.source", lambda s: F.coalesce(F.try_element_at(own, s), F.lit(0)))
+    compared = checkpointed(
+        terms.filter("term != ''")
+        .join(langs, "lang")
+        .select("lang", "term", "n", "total", "terms", counts.alias("counts"), F.col("sources.total").alias("totals"))
+        .mapInArrow(lambda batches: _compare(batches, top_terms), "lang string, a int, item string, values array<bigint>")
     )
+    names = langs.select("lang", "sources.source", F.posexplode("sources.source").alias("a", "name"))
     sums = (
-        kept.select("lang", shares.alias("shares"))
-        .mapInArrow(_pair_sums, "lang string, a int, values array<bigint>")
+        compared.filter("item is null")
         .select("lang", "a", F.posexplode("values").alias("b", "value"))
         .groupBy("lang", "a", "b")
         .agg(F.sum("value").alias("value"))
     )
-    names = langs.select("lang", "sources.source", F.posexplode("sources.source").alias("a", "name"))
     pairs = names.select("lang", "a", "name", F.posexplode("source").alias("b", "item")).filter("a != b")
     distances = pairs.join(sums, ["lang", "a", "b"], "left").select(
         "lang", F.col("name").alias("source"), F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value")
     )
-
-    total = F.try_element_at(F.map_from_entries("sources"), F.col("use.source"))
-    used = kept.select("lang", "term", "n", "terms", "total", "sources", F.explode("uses").alias("use")).select(
-        "lang",
-        "use.source",
-        F.col("term").alias("item"),
-        _frequency(F.col("use.n"), total, F.col("terms")).alias("p"),
-        _frequency(F.col("n"), F.col("total"), F.col("terms")).alias("q"),
-    )
-    typical = used.filter("p > q").select(
-        "lang", "source", F.lit("term").alias("part"), "item", _distance(F.col("p"), F.col("q")).alias("value")
+    typical = compared.filter("item is not null").join(names.select("lang", "a", "name"), ["lang", "a"]).select(
+        "lang", F.col("name").alias("source"), F.lit("term").alias("part"), "item", F.col("values")[0].alias("value")
     )
     # Each task passes on its first terms only, so no source's terms meet in one.
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -59,6 +61,15 @@ def test_words_across_chunks(monkeypatch):
     assert divergence.word_counts(b"one Two three " * 50 + b"x" * 40) == {b"one": 50, b"two": 50, b"three": 50, b"x" * 40: 1}
 
 
+def test_frequencies_of_huge_counts():
+    draw = random.Random(3)
+    for _ in range(300):
+        terms, total = draw.randint(1, 10**6), draw.randint(0, 10 ** draw.randint(1, 15))
+        count = draw.randint(0, total)
+        found = divergence._frequencies(*(np.array([x], np.int64) for x in (count, total, terms)))
+        assert found.tolist() == [1 + 10**9 * (count + 2) // (total + 2 * terms)]
+
+
 def test_audit_equals_a_plain_computation(spark):
     draw = random.Random(8)
     vocabulary = ["the", "The", "of", "éa", "Éa", "x1y", "rare", "日本", "end.", "zz"]
@@ -82,8 +93,6 @@ def test_documents_of_a_folder(spark, scale, request):
 
 
 def test_counts_are_handed_on_in_parts(monkeypatch):
-    import pyarrow as pa
-
     monkeypatch.setattr(divergence, "HELD_WORDS", 3)
     texts = [b"a b c", b"d e", b"a", b"f"]
     batch = pa.RecordBatch.from_arrays([pa.array(["en"] * 4), pa.array(["s"] * 4), pa.array(texts)], ["lang", "source", "text"])
