@@ -94,24 +94,19 @@ def link(
             *[F.col("row")[c].alias(c) for c in also],
         )
     )
-    # Ids that stand for rows without one lie above all others. Fingerprints that
-    # get the same one differ in two bits at most, so they are linked anyway.
-    nameless = 1 << 62
-    stand_in = F.shiftrightunsigned("fingerprint", 2) + F.lit(nameless)
-    nodes = checkpointed(marked.groupBy("fingerprint").agg(F.coalesce(F.min("id"), F.min(stand_in)).alias("node")))
-    balls = nodes.select("node", "fingerprint", F.explode(_ball()).alias("flip"))
-    keys = balls.select("node", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("key"))
-    first = F.min("node").over(Window.partitionBy("key"))
-    links = keys.select(first.alias("a"), F.col("node").alias("b")).filter("a < b")
-    found = checkpointed(
-        nodes.join(components(links), "node", "left").select(
-            "fingerprint", F.coalesce("component", "node").alias("component")
-        )
+    nodes = checkpointed(marked.groupBy("fingerprint").agg(F.min("id").alias("smallest")))
+    balls = nodes.select("fingerprint", F.explode(_ball()).alias("flip"))
+    keys = balls.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("key"))
+    first = F.min("fingerprint").over(Window.partitionBy("key"))
+    links = keys.select(first.alias("a"), F.col("fingerprint").alias("b")).filter("a < b")
+    linked = components(links).withColumnsRenamed({"node": "fingerprint", "component": "root"})
+    roots = checkpointed(
+        nodes.join(linked, "fingerprint", "left").select("fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root"))
     )
+    names = roots.groupBy("root").agg(F.min("smallest").alias("component"))
+    found = checkpointed(roots.join(names, "root").select("fingerprint", "component"))
     # Both sides come from storage, so Spark can split a fingerprint that most rows share.
-    return marked.join(found, "fingerprint").select(
-        "id", "fingerprint", F.when(F.col("component") < nameless, F.col("component")).alias("component"), *also
-    )
+    return marked.join(found, "fingerprint").select("id", "fingerprint", "component", *also)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

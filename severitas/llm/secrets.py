@@ -57,21 +57,22 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", least=18, hint="AKIA"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
-# A private key from its BEGIN line to its END line. Lines of base64 may stand apart by
-# indents, quotes, comment signs or headers, but prose between two markers is no key.
+# A private key from its BEGIN line to its END line, whatever stands between its lines of
+# base64. Prose between two markers is no key: base64 has to stand near both of them.
 # Without an END line, the key ends with its last line of base64, which may be shorter.
 BASE64_LINE = r"[A-Za-z0-9+/=]{16,}+"
 LINE_START = r"""(?:\\[nr]|[\s"'>#*])*+"""
 PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
-    rf"(?:(?:(?!-----)[\s\S]){{0,100}}?{BASE64_LINE})++(?:(?!-----)[\s\S]){{0,100}}+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"(?:(?!-----)[\s\S]){{0,100}}?{BASE64_LINE}(?:(?!-----)[\s\S])*+"
+    rf"(?<=[A-Za-z0-9+/=]{{16}}[\s\S]{{0,100}})-----END [A-Z ]*PRIVATE KEY-----"
     rf"|(?:{LINE_START}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{LINE_START}{BASE64_LINE})++"
     rf"""(?:{LINE_START}[A-Za-z0-9+/=]++(?:(?<==)|(?=[\r\n\\"']|\z)))?+"""
     r")?+"
 )
 # Published formats of other credentials.
 MORE_RULES = (
-    Rule("private_key", PRIVATE_KEY, hint="PRIVATE KEY-----", version=2),
+    Rule("private_key", PRIVATE_KEY, hint="PRIVATE KEY-----", version=3),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", hint=".eyJ"),
 )
 RULES = BASE_RULES + MORE_RULES

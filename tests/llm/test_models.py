@@ -2,9 +2,11 @@
 
 import hashlib
 import random
+import re
 import tracemalloc
 
 import numpy as np
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -161,6 +163,25 @@ def test_one_row_of_each_group_stays_without_unique_ids(spark):
     assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == list(zip(texts.values(), [7, 5, None, None]))
 
 
+def test_groups_of_the_largest_ids(spark):
+    ids = [2**62 - 1, 2**62, 2**63 - 1, 2**63 - 2, -(2**63)]
+    texts = ["one two three four", "one two three four", "other words", "other words", "alone"]
+    table = spark.createDataFrame(list(zip(ids, texts)), "doc_id bigint, text string")
+    found = {r["id"]: r["component"] for r in near_duplicates.link(table).collect()}
+    assert found == dict(zip(ids, [2**62 - 1, 2**62 - 1, 2**63 - 2, 2**63 - 2, -(2**63)]))
+
+
+def test_fingerprints_are_majorities_of_hashes(spark, odd):
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
+    for r in near_duplicates.document_groups(spark, odd).collect():
+        lowered = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in texts[r["doc_id"]])
+        words = re.findall("[^\x20\x09-\x0D]+", lowered)
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert r["fingerprint"] == f"{bits:016x}"
+
+
 def test_neighbors_recall_ties_and_odd_vectors(spark):
     draw = np.random.default_rng(1)
     points = np.round(draw.normal(size=(1500, 8)), 3)

@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import math
+import re
 
 import pytest
 
@@ -61,6 +62,7 @@ def test_private_keys_are_masked_whole(spark):
         f"{begin}\n{body}\n{end}", f"{begin}\r\n{headers}{body}\r\n{end}", f"{begin} {' '.join(lines)} {end}",
         f"{begin}\\n{'\\n'.join(lines)}\\n{end}", f'{begin}\\n" +\n  "{lines[0]}\\n" +\n  "{lines[2]}\\n" +\n  "{end}',
         f"{begin}\n{'\n'.join(lines[:2] * 20000)}\n{end}",
+        f"{begin}\n{lines[0]}\n# {'a long comment stands here ' * 9}\n{lines[1]}\n{lines[2]}\n{end}",
         f"{begin}\n{body}", f"{begin}\n{headers}{body}", f"{begin}\n> {lines[0]}\n> {lines[2]}", begin,
     ]
     texts = [f"é before {key}\nand after it" for key in whole]
@@ -72,6 +74,27 @@ def test_private_keys_are_masked_whole(spark):
     assert found[len(texts) + 1] == "[secret]\n[secret]"
 
 
+def test_secrets_of_documents_against_plain_patterns(spark, odd):
+    patterns = {
+        "assign": ("(password|passwd|secret|token|api_?key)[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.I | re.A, 2, 12),
+        "access": ("AKIA[A-Z0-9]+", 0, 0, 18),
+        "hex": ("[0-9a-f]+", 0, 0, 16),
+    }
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
+    total = 0
+    for r in secrets.document_secrets(spark, odd).collect():
+        spans = {
+            kind: [m.span() for m in re.finditer(p, texts[r["doc_id"]], flags) if len(m[group]) >= least]
+            for kind, (p, flags, group, least) in patterns.items()
+        }
+        listed = sorted((start, order, end, kind) for order, kind in enumerate(spans) for start, end in spans[kind])
+        joined = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in listed)
+        assert [r[f"n_{kind}"] for kind in spans] == [len(found) for found in spans.values()]
+        assert r["base_sha256"] == hashlib.sha256(joined.encode()).hexdigest()
+        total += len(listed)
+    assert total > 0
+
+
 def test_secret_ledger_reads_only_new_contents_and_rules(spark):
     old, new = frame(spark, [KEY, "clean"]), frame(spark, [KEY, "clean", TOKEN])
     access, hexadecimal = secrets.BASE_RULES[1:]
