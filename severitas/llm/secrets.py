@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from severitas.llm.rows import carried, table
 from severitas.operators.joins import sized_lookup
-from severitas.session import checkpointed
+from severitas.session import checkpointed, output_dir, path_exists
 
 SPAN = "struct<start:bigint,end:bigint>"
+LEDGER = "blob string, rules array<string>, findings array<struct<start:bigint,order:int,end:bigint,rule:string>>"
 MASK = "[secret]"
 
 
@@ -150,7 +151,7 @@ def scan(
     current = F.filter("findings", lambda f: F.array_contains(keys, f["rule"]))
     secrets = known.withColumn("findings", current).filter(F.size("findings") > 0)
     if ledger is not None:  # a content may have been scanned for some rules then and for others now
-        secrets = secrets.groupBy("blob").agg(F.flatten(F.collect_list("findings")).alias("findings"))
+        secrets = secrets.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("findings"))).alias("findings"))
     ordered = F.sort_array(
         F.transform(
             "findings",
@@ -170,6 +171,23 @@ def scan(
     )
 
 
+def scan_with_ledger(
+    texts: DataFrame, ledger_path: str, text_column: str = "text", rules: Iterable[Rule] = RULES
+) -> tuple[DataFrame, int]:
+    """Findings of every row as in ``scan``, and how many contents had to be read.
+
+    The ledger at ``ledger_path`` is extended by what this scan found. A broken
+    write leaves whole rows or none, so the next scan reads only what is missing.
+    """
+    spark = texts.sparkSession
+    ledger = spark.read.schema(LEDGER).parquet(ledger_path) if path_exists(spark, ledger_path) else None
+    found, fresh = scan(texts, text_column, ledger, rules)
+    scanned = fresh.count()
+    if scanned:
+        fresh.write.mode("append").parquet(ledger_path)
+    return found, scanned
+
+
 def masked(text: Column, findings: Column, mask: str = MASK) -> Column:
     """``text`` with each stretch of findings that touch or overlap replaced by ``mask``."""
     begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
@@ -189,9 +207,13 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and spans of the secrets in every document; clean documents have none.
 
     ``spans`` lists all findings as kind:start:end; ``base_sha256`` is the digest
-    of such a list of the BASE_RULES' findings only.
+    of such a list of the BASE_RULES' findings only. The folder's ledger is kept
+    in the shared folder, so a later run reads only texts that are new or have
+    changed, and all of them for a new rule.
     """
-    found, _ = scan(table(spark, tables_dir, "documents", "doc_id", "text"))
+    found, _ = scan_with_ledger(
+        table(spark, tables_dir, "documents", "doc_id", "text"), output_dir(spark, "secret_ledger", tables_dir)
+    )
 
     def listed(findings: Column) -> Column:
         return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")

@@ -95,6 +95,21 @@ def test_secrets_of_documents_against_plain_patterns(spark, odd):
     assert total > 0
 
 
+def test_stored_ledger_spares_known_contents(spark, scratch):
+    # Made-up secrets.
+    table, path = frame(spark, [KEY, KEY, "clean", None]), f"{scratch}/ledger"
+    access, hexadecimal = secrets.BASE_RULES[1:]
+    rows = lambda found: sorted((r["row"]["doc_id"], r["findings"]) for r in found.collect())
+    first, scanned = secrets.scan_with_ledger(table, path, rules=[access])
+    assert scanned == 3
+    again, scanned = secrets.scan_with_ledger(table, path, rules=[access])
+    assert scanned == 0 and rows(again) == rows(first)
+    _, scanned = secrets.scan_with_ledger(frame(spark, [KEY, TOKEN]), path, rules=[access])
+    assert scanned == 1
+    both, scanned = secrets.scan_with_ledger(table, path, rules=[access, hexadecimal])
+    assert scanned == 3 and rows(both) == rows(secrets.scan(table, rules=[access, hexadecimal])[0])
+
+
 def test_secret_ledger_reads_only_new_contents_and_rules(spark):
     old, new = frame(spark, [KEY, "clean"]), frame(spark, [KEY, "clean", TOKEN])
     access, hexadecimal = secrets.BASE_RULES[1:]
