@@ -13,10 +13,11 @@ from severitas.functions.csv import DECIMAL_PATTERN
 from severitas.operators import levels
 from severitas.plans.levels import dictionary_sql, level_counts_sql
 from severitas.schema import DECLARED_NAMES, DOUBLE_NAMES
-from severitas.session import run_dir
+from severitas.session import output_dir, run_dir, table_fingerprint
 from severitas.sources import delivered_csv
-from severitas.sources.dictionary import load_dictionary, store_dictionary
-from severitas.sources.tables import ACCIDENT_LINES, read_accidents, read_table, table_path
+from severitas.sources.dictionary import replace_dictionary
+from severitas.sources.record_table import add_records
+from severitas.sources.tables import ACCIDENT_LINES, ACCIDENTS, read_accidents, read_table, table_path
 
 # The level dictionary built from the delivered sample: state and time zone,
 # cut at a 0.93 running share, dropped levels named "<column>_filter_OTHERS".
@@ -76,9 +77,25 @@ def level_dictionary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the state and time-zone dictionary on the delivered sample, store it, read it back."""
     rules = levels.rules_table(SAMPLE_FOLD_RULES, spark)
     dictionary = levels.fit_level_dictionary(sample_level_counts(spark, tables_dir), rules)
-    path = run_dir(spark, "sample_level_dictionary", table_path(tables_dir, ACCIDENT_LINES))
-    store_dictionary(dictionary, path)
-    return load_dictionary(spark, path)
+    return replace_dictionary(dictionary, "sample_level_dictionary", table_path(tables_dir, ACCIDENT_LINES))
+
+
+def well_formed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file_name``, ``line_no`` and the typed record of every delivered line that is well formed."""
+    return delivered_csv.well_formed_records(_lines(spark, tables_dir))
+
+
+def accident_table_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the delivered records into the accidents table, where every record stands once.
+
+    The stored table starts from the folder's records. Loading the same files
+    again finds all their records there and writes nothing.
+    """
+    sources = [table_path(tables_dir, name) for name in (ACCIDENTS, ACCIDENT_LINES)]
+    path = output_dir(spark, "accident_table", *sources, *[table_fingerprint(spark, s) for s in sources])
+    add_records(read_accidents(spark, tables_dir), path)
+    add_records(well_formed_lines(spark, tables_dir), path)
+    return delivered_csv.read_records(spark, path)
 
 
 # Reference SQL: fields split by a pattern over ',' || line, unquoted, typed.
@@ -119,6 +136,11 @@ CSV_QUARANTINE_SQL = (
     f"FROM ({LINE_FIELDS_SQL}) WHERE nf <> 49 OR {_BAD_NUMBER}"
 )
 
+ACCIDENT_TABLE_UPDATE_SQL = (
+    f"SELECT DISTINCT * FROM (SELECT * FROM accidents UNION ALL SELECT {_TYPED} FROM ({LINE_FIELDS_SQL}) "
+    f"WHERE nf = 49 AND NOT COALESCE({_BAD_NUMBER}, false))"
+)
+
 _HEADER = ",".join(DECLARED_NAMES)
 CSV_HEADER_CHECK_SQL = (
     "SELECT file_name, COALESCE(bool_and(CASE WHEN line_no = 1 THEN "

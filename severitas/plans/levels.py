@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from severitas.operators import clean, encode, levels
 from severitas.plans.sql_parts import COMPLETE_SQL, label_sql
 from severitas.schema import ANALYSIS_COLUMNS, DOUBLE_COLUMNS, FEATURE_TABLE_COLUMNS, ID, LABEL, RECORD_COLUMNS
-from severitas.session import run_dir
-from severitas.sources.dictionary import load_dictionary, store_dictionary
-from severitas.sources.tables import LEVEL_RULES, read_accidents, read_table, table_path
+from severitas.session import table_fingerprint
+from severitas.sources.dictionary import current_dictionary, replace_dictionary
+from severitas.sources.tables import ACCIDENTS, LEVEL_RULES, read_accidents, read_table, table_path
 
 # Columns one-hot encoded by dummy_encode, and the state column whose folded
 # levels are cross-tabulated against severity.
@@ -140,12 +140,16 @@ def dummy_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 DUMMY_NAMES_SQL = _names_sql(FIT_LEVEL_DICTIONARY_SQL)
 
 
+def _dictionary_key(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Name and inputs of a folder's dictionary: it holds for these records and rules only."""
+    paths = [table_path(tables_dir, name) for name in (ACCIDENTS, LEVEL_RULES)]
+    return ["level_dictionary", *paths, *[table_fingerprint(spark, p) for p in paths]]
+
+
 def level_dictionary_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the fitted dictionary as a table in a folder of its own and read it back."""
+    """Fit the dictionary, make it the current one for later jobs and read it back."""
     dictionary, _ = fitted_dictionary(spark, tables_dir)
-    path = run_dir(spark, "level_dictionary", table_path(tables_dir, "accidents"))
-    store_dictionary(dictionary, path)
-    return load_dictionary(spark, path)
+    return replace_dictionary(dictionary, *_dictionary_key(spark, tables_dir))
 
 
 LEVEL_DICTIONARY_STORE_SQL = FIT_LEVEL_DICTIONARY_SQL
@@ -154,9 +158,12 @@ LEVEL_DICTIONARY_STORE_SQL = FIT_LEVEL_DICTIONARY_SQL
 def level_dictionary_apply_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature table with 0/1 lists of state and time-zone levels for the two fixed level flags.
 
-    The levels are those of the stored dictionary, fitted on all records.
+    The levels are those of the stored dictionary, fitted on all records. It is
+    fitted here only if none is stored for the folder's present records and rules.
     """
-    stored = level_dictionary_store(spark, tables_dir)
+    stored = current_dictionary(spark, *_dictionary_key(spark, tables_dir))
+    if stored is None:
+        stored = level_dictionary_store(spark, tables_dir)
     _, rules = fold_rules(spark, tables_dir)
     records = read_accidents(spark, tables_dir)
     features = encode.feature_table(records, also=ENCODED_COLUMNS)

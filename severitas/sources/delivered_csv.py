@@ -56,6 +56,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return recs.withColumn("reason", reason)
 
 
+def well_formed_records(lines: DataFrame) -> DataFrame:
+    """``file_name``, ``line_no`` and the typed record of every well-formed record line."""
+    clean = classify_lines(lines).filter(F.col("reason").isNull())
+    return clean.select("file_name", "line_no", *C.typed_record(F.col("fields")))
+
+
 def write_classified(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Parse delivered lines once and write them as one table of typed records.
 
