@@ -76,9 +76,10 @@ def label_column() -> Column:
     return as_int(ordinal_label("severity", SEVERITY_CUTOFF)).alias(LABEL)
 
 
-def complete_records(records: DataFrame) -> DataFrame:
-    """Records complete in the 27 analysis columns, projected to id and those columns."""
-    return complete_rows(records.select(ID, *ANALYSIS_COLUMNS), ANALYSIS_COLUMNS)
+def complete_records(records: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Records complete in the 27 analysis columns, projected to id, those columns and ``also``."""
+    others = [c for c in also if c not in ANALYSIS_COLUMNS]
+    return complete_rows(records.select(ID, *ANALYSIS_COLUMNS, *others), ANALYSIS_COLUMNS)
 
 
 def flags_to_int(records: DataFrame) -> DataFrame:
@@ -89,9 +90,9 @@ def flags_to_int(records: DataFrame) -> DataFrame:
 def feature_table(records: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """id, five measures, 21 indicators and the label of every complete record.
 
-    ``also`` names further analysis columns to keep as they are.
+    ``also`` names further columns to keep as they are.
     """
-    return complete_records(records).select(ID, *FEATURE_MEASURES, *indicator_columns(), *also)
+    return complete_records(records, also).select(ID, *FEATURE_MEASURES, *indicator_columns(), *also)
 
 
 def labelled(features: DataFrame) -> DataFrame:
