@@ -118,6 +118,27 @@ def evaluate_counts(
     )
 
 
+def roc_curve(by_score: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Confusion cells and rates of each group with each of its scores as the threshold.
+
+    ``by_score`` has the counts of ``score_counts``.
+    """
+    order = [F.col("score").desc()]
+    severe = running_totals(by_score, list(groups), order, "pos").withColumnsRenamed({"running_sum": "tp", "group_total": "_p"})
+    both = running_totals(severe.drop("running_rank"), list(groups), order, "neg")
+    tp, fp = F.col("tp"), F.col("running_sum")
+    return both.select(
+        *groups,
+        F.col("score").alias("threshold"),
+        "tp",
+        (F.col("_p") - tp).alias("fn"),
+        (F.col("group_total") - fp).alias("tn"),
+        fp.alias("fp"),
+        F.try_divide(tp, F.col("_p")).alias("true_positive_rate"),
+        F.try_divide(fp, F.col("group_total")).alias("false_positive_rate"),
+    )
+
+
 def with_every_group(keys: DataFrame, per_group: DataFrame, groups: Sequence[str]) -> DataFrame:
     """One row per row of ``keys``: groups without pairs get zero cells and NULL ratios."""
     joined = keys.join(per_group, list(groups), "left")
@@ -157,6 +178,14 @@ def evaluate_runs(pairs: DataFrame, runs: DataFrame) -> DataFrame:
     return with_every_group(runs.select("run_id"), per_run, ["run_id"])
 
 
+def evaluate_run_counts(by_score: DataFrame, runs: DataFrame) -> DataFrame:
+    """Like ``evaluate_runs``, from counts per run and score that several rows may hold parts of."""
+    runs = runs.select(F.col("run_id").cast("bigint"), "threshold")
+    summed = by_score.groupBy("run_id", "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    per_run = evaluate_counts(summed.join(runs, "run_id"), ["run_id"], F.col("threshold"))
+    return with_every_group(runs.select("run_id"), per_run, ["run_id"])
+
+
 def roc_auc_binned(by_score: DataFrame, bins: int = 1000) -> float | None:
     """Area under the ROC curve with scores grouped into about ``bins`` bins.
 

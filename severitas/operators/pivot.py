@@ -89,3 +89,30 @@ def pivot_report(df: DataFrame, pivots: Sequence[tuple[str, str, str, str, str]]
         .filter(F.col("p").isNotNull())
         .select("p.*")
     )
+
+
+def associations(rows: DataFrame, flags: Sequence[str], label: str) -> DataFrame:
+    """How strongly each 0/1 flag goes with a 0/1 label: the four counts, chi-square and phi.
+
+    One row per flag from a single aggregate. ``phi`` is positive when the flag goes
+    with label 1; both figures are NULL when a flag or the label has one value only.
+    """
+    totals = rows.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(label) == 1).alias("severe"),
+        *[F.count_if(F.col(f) == 1).alias(f"{f}_on") for f in flags],
+        *[F.count_if((F.col(f) == 1) & (F.col(label) == 1)).alias(f"{f}_both") for f in flags],
+    )
+    per_flag = F.explode(
+        F.array(*[F.struct(F.lit(f).alias("indicator"), F.col(f"{f}_on").alias("on"), F.col(f"{f}_both").alias("both")) for f in flags])
+    ).alias("f")
+    cells = totals.select("rows", "severe", per_flag).select(
+        "f.indicator",
+        F.col("f.both").alias("on_severe"),
+        (F.col("f.on") - F.col("f.both")).alias("on_not_severe"),
+        (F.col("severe") - F.col("f.both")).alias("off_severe"),
+        (F.col("rows") - F.col("f.on") - F.col("severe") + F.col("f.both")).alias("off_not_severe"),
+    )
+    a, b, c, d = (F.col(x).cast("double") for x in ("on_severe", "on_not_severe", "off_severe", "off_not_severe"))
+    phi = F.try_divide(a * d - b * c, F.sqrt(a + b) * F.sqrt(c + d) * F.sqrt(a + c) * F.sqrt(b + d))
+    return cells.select("*", ((a + b + c + d) * phi * phi).alias("chi_square"), phi.alias("phi"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from severitas.operators import encode, metrics
+from severitas.operators import calibration, encode, metrics
 from severitas.operators.model import feature_array
 from severitas.plans.sql_parts import FEATURE_TABLE_SQL, run_pairs_sql
 from severitas.schema import FEATURE_COLUMNS, LABEL
@@ -170,6 +170,27 @@ RUN_METRICS_SQL = (
 )
 
 
+def score_calibration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run's scores as chances that agree with how often the scored accidents were severe."""
+    return calibration.calibrate(metrics.score_counts(run_pairs(spark, tables_dir, run_id=None), ["run_id"]))
+
+
+def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The confusion cells and rates of every run at each possible threshold."""
+    return metrics.roc_curve(metrics.score_counts(run_pairs(spark, tables_dir, run_id=None), ["run_id"]), ["run_id"])
+
+
+_CURVE = "PARTITION BY run_id ORDER BY score DESC"
+ROC_CURVE_SQL = (
+    "SELECT run_id, score AS threshold, tp, p - tp AS fn, n - fp AS tn, fp, "
+    "CAST(tp AS DOUBLE) / NULLIF(p, 0) AS true_positive_rate, CAST(fp AS DOUBLE) / NULLIF(n, 0) AS false_positive_rate "
+    f"FROM (SELECT *, CAST(sum(pos) OVER ({_CURVE}) AS BIGINT) AS tp, CAST(sum(neg) OVER ({_CURVE}) AS BIGINT) AS fp, "
+    "CAST(sum(pos) OVER (PARTITION BY run_id) AS BIGINT) AS p, CAST(sum(neg) OVER (PARTITION BY run_id) AS BIGINT) AS n "
+    "FROM (SELECT run_id, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg "
+    f"FROM ({run_pairs_sql('TRUE')}) GROUP BY run_id, score))"
+)
+
+
 def distinct_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (score, label, feature vector) combinations of run 1's scored accidents.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from severitas.functions.flags import hour_of
 from severitas.operators import encode, pivot
 from severitas.plans.sql_parts import LABELLED_FEATURES_SQL, label_sql
-from severitas.schema import LABEL
+from severitas.schema import INDICATOR_COLUMNS, LABEL
 from severitas.sources.tables import read_accidents
 
 # The five summaries of the analysis: (name, rows, columns, statistic, value).
@@ -145,3 +145,26 @@ SEVERITY_BY_HOUR_SQL = (
     f"avg(lab) AS severe_share FROM (SELECT start_time, CAST({label_sql()} AS INTEGER) AS lab "
     "FROM accidents) WHERE lab IS NOT NULL GROUP BY 1"
 )
+
+
+def severity_association(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each of the 21 indicators against severity: the four counts, chi-square and direction."""
+    return pivot.associations(labelled_features(spark, tables_dir), INDICATOR_COLUMNS, LABEL)
+
+
+_INDICATORS = ", ".join(INDICATOR_COLUMNS)
+SEVERITY_ASSOCIATION_SQL = (
+    "WITH x AS (SELECT i.indicator, "
+    f"count(*) FILTER (WHERE flag = 1 AND {LABEL} = 1) AS a, count(*) FILTER (WHERE flag = 1 AND {LABEL} = 0) AS b, "
+    f"count(*) FILTER (WHERE flag = 0 AND {LABEL} = 1) AS c, count(*) FILTER (WHERE flag = 0 AND {LABEL} = 0) AS d "
+    f"FROM (SELECT unnest(string_split('{_INDICATORS}', ', ')) AS indicator) i LEFT JOIN "
+    f"(UNPIVOT (SELECT {LABEL}, {_INDICATORS} FROM ({LABELLED_FEATURES_SQL})) ON {_INDICATORS} INTO NAME indicator VALUE flag) u "
+    "ON i.indicator = u.indicator GROUP BY i.indicator), "
+    "e AS (SELECT *, CAST(a + b AS DOUBLE) AS r1, CAST(c + d AS DOUBLE) AS r2, CAST(a + c AS DOUBLE) AS c1, "
+    "CAST(b + d AS DOUBLE) AS c2, CAST(a + b + c + d AS DOUBLE) AS n FROM x) "
+    "SELECT indicator, a AS on_severe, b AS on_not_severe, c AS off_severe, d AS off_not_severe, "
+    "CASE WHEN r1 * r2 * c1 * c2 > 0 THEN "
+    + " + ".join(f"power({v} - {r} * {k} / n, 2) / ({r} * {k} / n)" for v, r, k in (("a", "r1", "c1"), ("b", "r1", "c2"), ("c", "r2", "c1"), ("d", "r2", "c2")))
+    + " END AS chi_square, CASE WHEN r1 * r2 * c1 * c2 > 0 THEN "
+    "(CAST(a AS DOUBLE) * d - CAST(b AS DOUBLE) * c) / sqrt(r1 * r2 * c1 * c2) END AS phi FROM e"
+)

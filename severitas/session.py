@@ -90,6 +90,18 @@ def newest_run(spark: SparkSession, job: str, *inputs: str, marker: str = "_SUCC
     return max(done, default=None)
 
 
+def add_part(df: DataFrame, folder: str, number: int) -> None:
+    """Write ``df`` as part ``number`` of a table that grows by whole parts."""
+    df.write.parquet(f"{folder}/{number:010d}-{uuid.uuid4().hex[:8]}")
+
+
+def finished_parts(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Number and path of the parts in ``folder`` whose writes were completed."""
+    fs, parent = _hadoop_fs(spark, folder)
+    parts = [p.getPath() for p in fs.listStatus(parent)] if fs.exists(parent) else []
+    return {int(p.getName().split("-")[0]): p.toString() for p in parts if path_exists(spark, f"{p.toString()}/_SUCCESS")}
+
+
 def mark_complete(spark: SparkSession, path: str) -> None:
     """Leave an empty file ``_complete``, written last, in a folder that took several writes."""
     fs, hpath = _hadoop_fs(spark, f"{path}/_complete")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from severitas.operators import encode, levels, metrics, profile
 from severitas.schema import CANDIDATE_COLUMNS, LABEL, RECORD_COLUMNS, RECORD_SCHEMA
-from severitas.session import checkpointed, path_exists
+from severitas.session import add_part, checkpointed, finished_parts, path_exists
 from severitas.sources import delivered_csv
 from severitas.streaming.runner import (
     StreamPaths, append_files, parquet_stream, replace_each_batch, run_available,
@@ -112,17 +112,43 @@ def usable_scores_stream(scores: DataFrame) -> DataFrame:
     return metrics.usable_scores(scores).select("run_id", "id", "score")
 
 
+COUNTS_SCHEMA = "run_id bigint, score double, pos bigint, neg bigint"
+
+
+def _count_new_scores(spark: SparkSession, labels: DataFrame, scores_dir: str, counts_dir: str) -> DataFrame:
+    """Count the batches of scores that are not counted yet; returns all counts."""
+    scores, counted = finished_parts(spark, scores_dir), finished_parts(spark, counts_dir)
+    new = [path for batch, path in scores.items() if batch > max(counted, default=-1)]
+    if new:
+        pairs = metrics.score_pairs(spark.read.parquet(*new), labels)
+        add_part(metrics.score_counts(pairs, ["run_id"]), counts_dir, max(scores))
+        counted = finished_parts(spark, counts_dir)
+    if not counted:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return spark.read.schema(COUNTS_SCHEMA).parquet(*counted.values())
+
+
 def run_run_metrics(
     spark: SparkSession, source: str, records: DataFrame, runs: DataFrame, paths: StreamPaths
 ) -> DataFrame:
     """Every run's evaluation row over all scores that have arrived.
 
-    Batches only append scores. They meet the accident records when the figures
-    are computed, so a score counts as soon as its accident is there, whichever
-    came first.
+    Each batch adds its positives and negatives per run and score to the counts
+    kept so far and brings the figures up to date from these (``figures`` in the
+    sink folder); earlier scores are not read again. Counts hold for one set of
+    labels. Once accidents arrive that change a label, the stored scores are
+    counted anew, so a score counts whichever came first.
     """
-    stream = usable_scores_stream(parquet_stream(spark, source, SCORES_SCHEMA))
-    run_available(append_files(stream, paths))
     labels = checkpointed(metrics.record_labels(records))
-    pairs = metrics.score_pairs(_read_sink(spark, paths, stream.schema), labels)
-    return metrics.evaluate_runs(pairs, runs)
+    known = labels.agg(F.count("*"), F.sum(F.xxhash64("id", "label").cast("decimal(38,0)"))).first()
+    scores_dir, counts_dir = f"{paths.sink}/scores", f"{paths.sink}/counts/{known[0]}_{known[1] or 0}"
+
+    def update(batch: DataFrame, number: int) -> None:
+        if number not in finished_parts(spark, scores_dir):  # a batch redone after a stop may be there
+            add_part(batch, scores_dir, number)
+        counts = _count_new_scores(spark, labels, scores_dir, counts_dir)
+        add_part(metrics.evaluate_run_counts(counts, runs), f"{paths.sink}/figures", number)
+
+    stream = usable_scores_stream(parquet_stream(spark, source, SCORES_SCHEMA))
+    run_available(stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(update))
+    return metrics.evaluate_run_counts(_count_new_scores(spark, labels, scores_dir, counts_dir), runs)

@@ -82,7 +82,7 @@ def streaming_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = table_path(tables_dir, MODEL_SCORES)
     records = read_accidents(spark, tables_dir)
     runs = read_table(spark, tables_dir, MODEL_RUNS)
-    paths = _paths(spark, "run_metrics", source)
+    paths = _paths(spark, "run_metrics_by_counts", source)
     return jobs.run_run_metrics(spark, source, records, runs, paths)
 
 

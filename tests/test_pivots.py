@@ -17,6 +17,7 @@ CASES = [
     (pivots.contingency_table, pivots.CONTINGENCY_TABLE_SQL),
     (pivots.accident_pivot_report, pivots.ACCIDENT_PIVOT_REPORT_SQL),
     (pivots.severity_by_hour, pivots.SEVERITY_BY_HOUR_SQL),
+    (pivots.severity_association, pivots.SEVERITY_ASSOCIATION_SQL),
 ]
 
 

@@ -6,8 +6,10 @@ import os
 
 import pytest
 
+from severitas.operators import metrics
 from severitas.plans import evaluation, ingest, levels, pivots, records
 from severitas.plans.sql_parts import FEATURE_TABLE_SQL
+from severitas.session import finished_parts
 from severitas.sources.tables import read_accidents, read_table
 from severitas.streaming import jobs
 from severitas.streaming import plans as streaming
@@ -61,6 +63,25 @@ def test_run_metrics_stream_over_several_batches(spark, sf0001, scratch):
     assert sorted(got.collect()) == sorted(want.collect()) or _close(got, want)
 
 
+def test_run_metrics_are_current_after_every_batch(spark, sf0001, scratch, monkeypatch):
+    records, runs = read_accidents(spark, sf0001), read_table(spark, sf0001, "model_runs")
+    source = os.path.join(scratch, "scores")
+    parts = read_table(spark, sf0001, "model_scores").randomSplit([1.0, 1.0, 1.0], seed=4)
+    paths = StreamPaths(os.path.join(scratch, "ckpt"), os.path.join(scratch, "sink"))
+    read = []
+    score_pairs = metrics.score_pairs
+    monkeypatch.setattr(metrics, "score_pairs", lambda scores, labels: read.append(scores.count()) or score_pairs(scores, labels))
+    arrived, usable = None, []
+    for number, part in enumerate(parts):
+        part.coalesce(1).write.mode("append").parquet(source)
+        arrived = part if arrived is None else arrived.union(part)
+        usable.append(metrics.usable_scores(part).count())
+        jobs.run_run_metrics(spark, source, records, runs, paths)
+        figures = spark.read.parquet(finished_parts(spark, f"{paths.sink}/figures")[number])
+        assert _close(figures, metrics.evaluate_runs(score_pairs(arrived, metrics.record_labels(records)), runs))
+    assert read == usable  # every score was counted once
+
+
 def _close(a, b):
     ra = sorted(a.collect())
     rb = sorted(b.collect())
