@@ -22,6 +22,7 @@ WINDOW = 256  # bytes
 WIDTHS = (2, 4)  # even, as two bytes are looked up at once
 FILTERS = 16  # of each width
 SAMPLE = 600  # labelled windows of each language that the network learns from, at most
+LEAST_SCORE = 0.5  # of a document that the corpus keeps
 UNKNOWN = "und"
 
 
@@ -206,5 +207,6 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents whose language can be told: those with letters in their text."""
-    return identify(docs, fit_on_documents(spark, tables_dir)).filter(F.col("language") != UNKNOWN).select("row.*")
+    """The documents whose language can be told: one language is likelier than all others together."""
+    found = identify(docs, fit_on_documents(spark, tables_dir))
+    return found.filter((F.col("language") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("row.*")

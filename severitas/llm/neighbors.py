@@ -53,6 +53,14 @@ def build(points: np.ndarray, members: np.ndarray, draw: np.random.Generator) ->
     return Branch(point, radius, build(points, members[inside], draw), build(points, members[~inside], draw))
 
 
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """The vectors with a largest component near 1, so that squares neither overflow nor vanish.
+
+    Divided by powers of two, which changes no digit.
+    """
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 class Search:
     """The ``k`` nearest points of each query, found in one walk for all queries; ties go to earlier points."""
 
@@ -101,7 +109,7 @@ def nearest(
     ``is_query`` is a condition on ``id`` that picks the queries; all rows but a
     query's own are candidates. Ties go to the smaller id. Vectors that are null
     or zero, or hold a null or a number that is not finite, take no part, and
-    neither do rows without an id. Vectors must have one length.
+    neither do rows without an id. Only vectors of equal length are compared.
     """
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(
         "vector", lambda x: x != 0
@@ -136,7 +144,7 @@ def nearest(
             return pd.DataFrame(columns=columns)
         # Points in the order of their smallest ids, which decide ties.
         candidates = candidates.iloc[np.argsort(candidates["ids"].map(min).to_numpy())].reset_index(drop=True)
-        raw, query = np.stack(candidates["vector"]), np.stack(asked["vector"])
+        raw, query = scaled(np.stack(candidates["vector"])), scaled(np.stack(asked["vector"]))
         length, query_length = np.linalg.norm(raw, axis=1), np.linalg.norm(query, axis=1)
         found = Search(raw / length[:, None], query / query_length[:, None], k + 1, factor).found
         rows = []
@@ -147,8 +155,8 @@ def nearest(
         return pd.DataFrame(rows, columns=columns)
 
     found = (
-        shard_rows.groupBy("shard", "block")
-        .cogroup(block_rows.groupBy("shard", "block"))
+        shard_rows.groupBy("shard", "block", F.size("vector"))
+        .cogroup(block_rows.groupBy("shard", "block", F.size("vector")))
         .applyInPandas(search, "query_id bigint, id bigint, score double")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", DIGITS)), "id")

@@ -6,6 +6,7 @@ import re
 import tracemalloc
 
 import numpy as np
+import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -109,6 +110,23 @@ def test_language_of_held_out_texts(spark):
     assert {r["language"] for r in language.identify(frame(spark, ["a"]), None).collect()} == {"und"}
 
 
+def test_documents_without_a_likely_language_go(spark, scratch):
+    draw = random.Random(7)
+    word = lambda kind: "".join(draw.choices({"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ein", "ung", "ber"]}[kind], k=3))
+    rows = [(i, " ".join(word(k) for _ in range(80)), k) for i, k in enumerate(["aa", "bb", "aa"] * 200)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    docs = spark.createDataFrame([*rows, (900, "12 !", "aa"), (901, None, None)], "doc_id bigint, text string, lang string")
+    kept = language.keep_known_languages(spark, docs, scratch)
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(range(600))
+    network = language.fit_on_documents(spark, scratch)
+    scores = {r["row"]["doc_id"]: r["score"] for r in language.identify(docs, network).collect()}
+    language_limit = sorted(scores.values())[300]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(language, "LEAST_SCORE", language_limit)
+        kept = {r["doc_id"] for r in language.keep_known_languages(spark, docs, scratch).collect()}
+    assert kept == {i for i, score in scores.items() if score >= language_limit}
+
+
 def test_training_sample_stays_bounded_without_ids(spark, monkeypatch):
     monkeypatch.setattr(language, "train", lambda texts, labels: labels)
     rows = [(None, "the same text", "aa")] * 3000 + [(None, f"text {i}", "bb") for i in range(3000)]
@@ -202,6 +220,26 @@ def test_neighbors_recall_ties_and_odd_vectors(spark):
     assert len(few) == 2 and neighbors.nearest(table.limit(0), "id = 0").count() == 0
 
 
+def test_neighbors_of_mixed_lengths_and_sizes(spark):
+    rows = [(0, [1e200, 2e200]), (1, [1.0, 2.0]), (2, [1e-200, 2.1e-200]), (3, [1.0, 2.0, 0.0]), (50, [3.0, 1.0, 1.0]), (51, [])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = [(r["query_id"], r["id"], round(r["score"], 3)) for r in neighbors.nearest(table, "id % 50 = 0").orderBy("query_id", "rank").collect()]
+    assert found == [(0, 1, 1.0), (0, 2, 1.0), (50, 3, 0.674)]
+
+
+def test_neighbors_recall_at_a_relaxed_factor(spark, sf001):
+    found = {(r["query_id"], r["vec_id"]) for r in neighbors.embedding_neighbors(spark, sf001).collect()}
+    rows = spark.read.parquet(f"{sf001}/embeddings.parquet").select("vec_id", "embedding").orderBy("vec_id").collect()
+    ids, points = np.array([r[0] for r in rows]), np.array([r[1] for r in rows], np.float64)
+    unit = points / np.linalg.norm(points, axis=1)[:, None]
+    exact = set()
+    for q in np.flatnonzero(ids % 50 == 0):
+        score = unit @ unit[q]
+        score[q] = -2
+        exact |= {(int(ids[q]), int(ids[i])) for i in np.argsort(-score)[:5]}
+    assert len(found) == len(exact) and len(found & exact) >= 0.95 * len(exact)
+
+
 def test_neighbors_at_equal_angles_go_by_id(spark):
     # Scaled copies of one direction, then directions at one angle to the query, in mixed order.
     copies = [(i, [0.1 * (i * 7 % 41 + 1), 0.3 * (i * 7 % 41 + 1), 0.0, 0.0]) for i in range(1, 41)]
