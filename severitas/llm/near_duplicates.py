@@ -1,13 +1,15 @@
 """Near duplicates by SimHash fingerprints and multi-index hashing.
 
 A text's fingerprint holds, bit by bit, the majority of its shingles' hashes;
-similar texts differ in few bits. To find fingerprints within two bits, the
-index enumerates the small Hamming ball of each segment of a fingerprint, the
-other segments kept as they are. Two fingerprints within two bits always meet
-at such a key, each at most one bit away from it, which verifies their complete
-distance; and no key has more than 65 fingerprints next to it. An index on
-segment values alone would put all copies of a much-edited text into one bucket
-and compare them pair by pair.
+similar texts differ in few bits. The index has a table for each half of the
+fingerprints. Two fingerprints within two bits differ in at most one bit of some
+half, so each looks up the small Hamming ball of its own halves in the tables and
+verifies the complete distance to what it finds there.
+
+Copies of a much-edited text can crowd one bucket of a table. Their pairs are not
+compared. There the other half joins the key: fingerprints within two bits of each
+other are both at most one bit away from a common number, at which they meet, and
+no number has more than 65 fingerprints next to it.
 """
 
 from __future__ import annotations
@@ -27,7 +29,10 @@ from severitas.operators.joins import sized_lookup
 from severitas.session import checkpointed
 
 BITS = 64
-SEGMENTS = 4
+SEGMENTS = 2
+MAX_BITS = 2
+# Fingerprints in a bucket that are compared one by one.
+CROWD = 64
 SEED = 42
 # Hashes whose bits are counted at once, so a very long text needs little memory.
 BLOCK = 1 << 15
@@ -64,11 +69,47 @@ def fingerprints(text: Column, shingle_words: int) -> Column:
     return of(text.cast("binary"))
 
 
-def _ball() -> Column:
-    """What to flip in a fingerprint: nothing, or one bit of one segment."""
+def _flips(bits: int) -> Column:
+    """What to flip in a number of so many bits: nothing, or one of them."""
+    flips = [0, *(1 << bit for bit in range(bits))]
+    return F.array(*[F.lit(f - (f >> 63 << 64)) for f in flips])
+
+
+def _segments(fingerprint: Column) -> Column:
     width = BITS // SEGMENTS
-    flips = [1 << (segment * width + bit) for segment in range(SEGMENTS) for bit in range(width)]
-    return F.array(*[F.lit(f - (f >> 63 << 64)) for f in [0, *flips]])
+    return F.array(
+        *[
+            F.struct(
+                F.lit(n).alias("segment"),
+                F.shiftrightunsigned(fingerprint, n * width).bitwiseAND(F.lit((1 << width) - 1)).alias("value"),
+            )
+            for n in range(SEGMENTS)
+        ]
+    )
+
+
+def close_fingerprints(nodes: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect all distinct ``fingerprint`` values within MAX_BITS of each other."""
+    tables = nodes.select("fingerprint", F.explode(_segments(F.col("fingerprint"))).alias("s")).select(
+        F.col("fingerprint").alias("b"), "s.segment", "s.value"
+    )
+    crowded, _ = sized_lookup(
+        tables.groupBy("segment", "value").count().filter(F.col("count") > CROWD).select("segment", "value", F.lit(True).alias("crowded"))
+    )
+    probes = (
+        tables.withColumn("flip", F.explode(_flips(BITS // SEGMENTS)))
+        .select(F.col("b").alias("a"), "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
+        .join(crowded, ["segment", "value"], "left")
+    )
+    apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
+    compared = (
+        probes.filter("crowded is null").join(tables, ["segment", "value"]).filter((F.col("a") < F.col("b")) & (apart <= MAX_BITS))
+    )
+    # Whoever looks into a crowded bucket, those in it included, meets the others at whole numbers.
+    meeting = probes.filter("crowded").select("a").distinct().withColumn("flip", F.explode(_flips(BITS)))
+    keys = meeting.select(F.col("a").alias("b"), F.col("a").bitwiseXOR(F.col("flip")).alias("key"))
+    met = keys.select(F.min("b").over(Window.partitionBy("key")).alias("a"), "b").filter("a < b")
+    return compared.select("a", "b").union(met)
 
 
 def link(
@@ -95,11 +136,7 @@ def link(
         )
     )
     nodes = checkpointed(marked.groupBy("fingerprint").agg(F.min("id").alias("smallest")))
-    balls = nodes.select("fingerprint", F.explode(_ball()).alias("flip"))
-    keys = balls.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("key"))
-    first = F.min("fingerprint").over(Window.partitionBy("key"))
-    links = keys.select(first.alias("a"), F.col("fingerprint").alias("b")).filter("a < b")
-    linked = components(links).withColumnsRenamed({"node": "fingerprint", "component": "root"})
+    linked = components(close_fingerprints(nodes)).withColumnsRenamed({"node": "fingerprint", "component": "root"})
     roots = checkpointed(
         nodes.join(linked, "fingerprint", "left").select("fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root"))
     )

@@ -181,6 +181,25 @@ def test_one_row_of_each_group_stays_without_unique_ids(spark):
     assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == list(zip(texts.values(), [7, 5, None, None]))
 
 
+@pytest.mark.parametrize("crowd", [0, 3, 1000])
+def test_close_fingerprints_are_connected(spark, monkeypatch, crowd):
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
+    draw = random.Random(9)
+    prints = {0, 2**64 - 1, 2**63}
+    for _ in range(12):
+        base = draw.getrandbits(64)
+        for _ in range(12):
+            copy = base
+            for bit in draw.sample(range(64), draw.randint(0, 3)):
+                copy ^= 1 << bit
+            prints.add(copy)
+    signed = [p - (p >> 63 << 64) for p in prints]
+    links = near_duplicates.close_fingerprints(spark.createDataFrame([(p,) for p in signed], "fingerprint bigint"))
+    close = [(a, b) for a in signed for b in signed if ((a ^ b) % 2**64).bit_count() <= 2]
+    found = {r["node"]: r["component"] for r in components(links).collect()}
+    assert {p: found.get(p, p) for p in signed} == brute_components(close)
+
+
 def test_groups_of_the_largest_ids(spark):
     ids = [2**62 - 1, 2**62, 2**63 - 1, 2**63 - 2, -(2**63)]
     texts = ["one two three four", "one two three four", "other words", "other words", "alone"]
