@@ -35,8 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
                 "set spark.checkpoint.dir to a shared folder before running "
                 "jobs that store intermediate tables"
             )
-        path = tempfile.mkdtemp(prefix="severitas-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="severitas-"))
+        path = spark.sparkContext.getCheckpointDir()
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
