@@ -14,10 +14,14 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from severitas.plans import evaluation, features, ingest, levels, model, pivots, records, study
+from severitas.plans import (
+    duplicates, evaluation, features, ingest, levels, model, pivots, records, study, validation, weather,
+)
 from severitas.streaming import plans as streaming
 
-PLAN_MODULES = [records, features, pivots, levels, ingest, evaluation, model, study, streaming]
+PLAN_MODULES = [
+    records, weather, duplicates, features, pivots, levels, ingest, evaluation, model, validation, study, streaming,
+]
 
 
 def find_plan(name: str):
