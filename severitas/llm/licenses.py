@@ -1,53 +1,60 @@
 """Licence scan by a positional index of rare words.
 
 Each licence is a template: a notice and the key phrases that must stand in it.
-A file is not searched phrase by phrase. Its rarest licence words are looked up
-in the index, which knows where each stands in which template; word position
-minus template position gives the place where the template would begin, and the
-places that all of a template's rare words agree on are verified against its
+The index posts every template under its rarest words, with their positions. A
+file's own rare licence words are looked up there, the rarest first; word
+position minus template position gives the place where the template would
+begin. Places that all postings of a template agree on are verified against its
 key phrases.
 
 How rare a word is comes from document frequencies over the whole table. They
-reach the driver as one count per template word, whatever the input's size.
-Only DataFrame functions touch the rows.
+reach the driver as one count per template word, whatever the input's size. The
+index is one constant of the plan, which stays as it is however many templates
+there are. Only DataFrame functions touch the rows.
 """
 
 from __future__ import annotations
 
-import math
+import json
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from severitas.llm.notices import NOTICES as NOTICE_TEXTS
 from severitas.llm.rows import ascii_lower, carried, split_words, table
 
 # Everything in ASCII but digits and lower-case letters separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# How many of a template's rare words must agree on a place before it is verified.
+# How many rare words each template is posted under.
 RARE_WORDS = 3
 
+POSTINGS = "array<struct<word:string,position:int,template:int,leads:boolean>>"
+TEMPLATES = (
+    "array<struct<label:string,posted:int,first:int,"
+    "phrases:array<struct<position:int,words:array<string>>>,notice:array<string>>>"
+)
+PLACES = "array<struct<label:string,word:bigint,agreement:double>>"
+
+
+def words_of(text: str) -> list[str]:
+    return [w for w in re.split(SEPARATORS, text.lower()) if w]
+
 
 @dataclass(frozen=True)
 class Template:
-    """A licence notice in lower-case words; ``phrases`` must stand in it as they are."""
+    """A licence notice; the words of ``phrases`` must stand in it as they are."""
 
     label: str
     notice: str
     phrases: tuple[str, ...]
 
-    @property
-    def words(self) -> list[str]:
-        return self.notice.split()
-
     def phrase_places(self) -> dict[int, list[str]]:
         """Position in the notice -> words, of each key phrase."""
-        phrases = [p.split() for p in self.phrases]
-        return {
-            next(i for i in range(len(self.words)) if self.words[i : i + len(p)] == p): p for p in phrases
-        }
+        notice, phrases = words_of(self.notice), [words_of(p) for p in self.phrases]
+        return {next(i for i in range(len(notice)) if notice[i : i + len(p)] == p): p for p in phrases}
 
     def key_words(self) -> dict[int, str]:
         """Position in the notice -> word, for the words of the key phrases."""
@@ -60,82 +67,63 @@ PHRASES = (
     Template("gpl", "general public license", ("general public license",)),
     Template("reserved", "all rights reserved", ("all rights reserved",)),
 )
-# Opening words of widespread licence notices.
-NOTICES = (
-    Template(
-        "apache-2.0",
-        "licensed under the apache license version 2 0 the license you may not use this file except in compliance",
-        ("apache license version 2 0",),
-    ),
-    Template(
-        "bsd",
-        "redistribution and use in source and binary forms with or without modification are permitted provided that",
-        ("redistribution and use in source and binary forms",),
-    ),
-    Template(
-        "cc0",
-        "to the extent possible under law the author has waived all copyright and related or neighboring rights",
-        ("waived all copyright and related or neighboring rights",),
-    ),
-    Template(
-        "isc",
-        "permission to use copy modify and or distribute this software for any purpose with or without fee",
-        ("permission to use copy modify", "for any purpose with or without fee"),
-    ),
-    Template(
-        "mit",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software",
-        ("permission is hereby granted free of charge", "any person obtaining a copy"),
-    ),
-    Template(
-        "mpl-2.0",
-        "this source code form is subject to the terms of the mozilla public license v 2 0",
-        ("subject to the terms of the mozilla public license",),
-    ),
-    Template(
-        "unlicense",
-        "this is free and unencumbered software released into the public domain",
-        ("free and unencumbered software released into the public domain",),
-    ),
-)
-
-
-def word_rarity(words: DataFrame, templates: Iterable[Template]) -> dict[str, float]:
-    """Inverse document frequency over all rows of each word of a key phrase."""
-    vocabulary = sorted({w for t in templates for w in t.key_words().values()})
-    found = F.array_intersect("words", _array(vocabulary))
-    counts = words.select(F.explode(found).alias("word")).groupBy("word").count().collect()
-    documents = {r["word"]: r["count"] for r in counts}
-    return {w: -math.log(1 + documents.get(w, 0)) for w in vocabulary}
+NOTICES = tuple(Template(label, notice, tuple(phrases)) for label, (phrases, notice) in NOTICE_TEXTS.items())
 
 
-def _array(words: Iterable[str]) -> Column:
-    return F.array(*[F.lit(w) for w in words])
+def constant(value: list, schema: str) -> Column:
+    """A nested value as one constant, which Spark reads once while planning."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
 
 
-def _places(template: Template, rarest: list[tuple[int, str]]) -> Column:
-    """Starts of ``template`` in ``words``; ``hits`` holds the places of rare words."""
-    def starts_by(position: int, word: str) -> Column:
-        standing = F.filter("hits", lambda at: F.get("words", at) == word)
-        return F.transform(standing, lambda at: at - position)
-
-    starts = reduce(F.array_intersect, [starts_by(position, word) for position, word in rarest])
-
-    def verified(start: Column) -> Column:
-        phrases = template.phrase_places()
-        same = [F.slice("words", start + at + 1, len(p)) == _array(p) for at, p in phrases.items()]
-        # Before the file's first word there is nothing to compare.
-        return F.when(start + min(phrases) >= 0, reduce(Column.__and__, same)).otherwise(False)
-
-    return F.filter(starts, verified)
+def document_frequencies(worded: DataFrame, templates: Iterable[Template]) -> dict[str, int]:
+    """Over all rows, how many hold each word of a key phrase."""
+    vocabulary = sorted({w for t in templates for w in t.key_words().values()})
+    found = F.array_intersect("words", constant(vocabulary, "array<string>"))
+    counts = worded.select(F.explode(found).alias("word")).groupBy("word").count().collect()
+    return dict.fromkeys(vocabulary, 0) | {r["word"]: r["count"] for r in counts}
+
+
+def build_index(templates: list[Template], frequencies: dict[str, int]) -> tuple[list[dict], list[dict]]:
+    """Postings, the rarest words first, and what is verified for each template."""
+    postings, checked = [], []
+    for number, template in enumerate(templates):
+        key_words = template.key_words()
+        rarest = sorted(key_words, key=lambda at: (frequencies[key_words[at]], at))[:RARE_WORDS]
+        postings += [
+            {"word": key_words[at], "position": at, "template": number, "leads": at == rarest[0]} for at in rarest
+        ]
+        phrases = [{"position": at, "words": p} for at, p in template.phrase_places().items()]
+        checked.append(
+            {"label": template.label, "posted": len(rarest), "first": min(key_words), "phrases": phrases,
+             "notice": words_of(template.notice)}
+        )
+    return sorted(postings, key=lambda p: (frequencies[p["word"]], p["word"])), checked
+
+
+def _starts(lead: Column, template: Column) -> Column:
+    """Where a template stands in ``words``, found from its rarest word."""
+    agreeing = F.filter("postings", lambda p: p["template"] == lead["template"])
+    standing = F.filter("hits", lambda at: F.get("words", at) == lead["word"])
+    starts = F.filter(
+        F.transform(standing, lambda at: at - lead["position"]),
+        # What a notice says before its first key phrase may be missing, so it may begin before the file does.
+        lambda start: (start + template["first"] >= 0)
+        & F.forall(agreeing, lambda p: F.get("words", start + p["position"]).eqNullSafe(p["word"])),
+    )
+    verified = F.filter(
+        starts,
+        lambda start: F.forall(
+            template["phrases"],
+            lambda p: F.slice("words", start + p["position"] + 1, F.size(p["words"])) == p["words"],
+        ),
+    )
+    return F.when(F.size(agreeing) == template["posted"], verified).otherwise(F.array().cast("array<int>"))
 
 
-def _agreement(template: Template, start: Column) -> Column:
+def _agreement(notice: Column, start: Column) -> Column:
     """Share of the notice's words that stand where the notice has them."""
-    notice = _array(template.words)
-    places = F.sequence(F.lit(0), F.lit(len(template.words) - 1))
-    same = F.filter(places, lambda at: F.get("words", start + at) == F.get(notice, at))
-    return F.size(same) / len(template.words)
+    same = F.filter(notice, lambda word, at: F.get("words", start + at) == word)
+    return F.size(same) / F.size(notice)
 
 
 def scan(docs: DataFrame, text_column: str = "text", templates: Iterable[Template] = PHRASES + NOTICES) -> DataFrame:
@@ -150,36 +138,41 @@ def scan(docs: DataFrame, text_column: str = "text", templates: Iterable[Templat
     worded = carried(docs, text_column).select(
         "row", split_words(ascii_lower(F.col("text")), SEPARATORS).alias("words")
     )
-    rarity = word_rarity(worded, templates)
-    index = {
-        t: sorted(t.key_words().items(), key=lambda item: (-rarity[item[1]], item[0]))[:RARE_WORDS] for t in templates
-    }
+    postings, checked = build_index(templates, document_frequencies(worded, templates))
+    leading = constant(sorted({p["word"] for p in postings if p["leads"]}), "array<string>")
+    posted = constant(list(dict.fromkeys(p["word"] for p in postings)), "array<string>")
     # A template can only stand where its very rarest word does; few files have any of these.
-    rarest = _array(sorted({words[0][1] for words in index.values()}))
-    rare = _array(sorted({w for words in index.values() for _, w in words}))
-    hits = worded.select(
-        "*",
+    rare = worded.select(
+        "*", F.when(F.arrays_overlap("words", leading), F.array_intersect(posted, "words")).alias("rare")
+    )
+    looked_up = rare.select(
+        "row",
+        "words",
+        F.filter(constant(postings, POSTINGS), lambda p: F.array_contains("rare", p["word"])).alias("postings"),
         F.when(
-            F.arrays_overlap("words", rarest),
-            F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda at: F.array_contains(rare, F.get("words", at))),
+            F.col("rare").isNotNull(),
+            F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda at: F.array_contains("rare", F.get("words", at))),
         ).alias("hits"),
     )
+    index = constant(checked, TEMPLATES)
 
-    def found(template: Template) -> Column:
-        first = min(template.key_words())
+    def found(lead: Column) -> Column:
+        template = F.get(index, lead["template"])
         return F.transform(
-            _places(template, index[template]),
+            _starts(lead, template),
             lambda start: F.struct(
-                F.lit(template.label).alias("label"),
-                (start + first).cast("long").alias("word"),
-                _agreement(template, start).alias("agreement"),
+                template["label"].alias("label"),
+                (start + template["first"]).cast("long").alias("word"),
+                _agreement(template["notice"], start).alias("agreement"),
             ),
         )
 
-    places = F.when(F.size("hits") > 0, F.concat(*[found(t) for t in templates]))
-    nothing = F.array().cast("array<struct<label:string,word:bigint,agreement:double>>")
-    return hits.select(
-        "row", F.size("words").cast("long").alias("n_words"), F.coalesce(places, nothing).alias("places")
+    leads = F.filter("postings", lambda p: p["leads"])
+    places = F.when(F.size("hits") > 0, F.flatten(F.transform(leads, found)))
+    return looked_up.select(
+        "row",
+        F.size("words").cast("long").alias("n_words"),
+        F.coalesce(places.cast(PLACES), F.array().cast(PLACES)).alias("places"),
     )
 
 

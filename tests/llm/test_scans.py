@@ -18,21 +18,68 @@ def frame(spark, texts):
 
 
 def test_licenses_finds_phrases_and_notices(spark):
-    notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    mit = next(t for t in licenses.NOTICES if t.label == "mit")
+    opening = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
     texts = [
-        None, "", "All rights reserved. ALL-RIGHTS reserved", "cc x by, CC BY", notice,
-        "rights reserved all", "by", "General  Public\nLicense " + "word " * 30000 + "cc by",
+        None, "", "All rights reserved. ALL-RIGHTS reserved", "cc x by, CC BY", f"Copyright X\n{mit.notice.upper()}",
+        "rights reserved all", "by", "General  Public\nLicense " + "word " * 30000 + "cc by", opening,
     ]
     found = {r["row"]["doc_id"]: r for r in licenses.scan(frame(spark, texts)).collect()}
     places = {i: sorted((p["label"], p["word"]) for p in r["places"]) for i, r in found.items()}
     assert places == {
-        0: [], 1: [], 2: [("reserved", 0), ("reserved", 3)], 3: [("cc-by", 3)], 4: [("mit", 0)],
-        5: [], 6: [], 7: [("cc-by", 30003), ("gpl", 0)],
+        0: [], 1: [], 2: [("reserved", 0), ("reserved", 3)], 3: [("cc-by", 3)], 4: [("mit", 2)],
+        5: [], 6: [], 7: [("cc-by", 30003), ("gpl", 0)], 8: [("mit", 0)],
     }
     assert found[4]["places"][0]["agreement"] == 1.0 and found[7]["n_words"] == 30005
+    assert 0 < found[8]["places"][0]["agreement"] < 0.5
     assert licenses.scan(frame(spark, [])).count() == 0
 
 
+def test_each_notice_is_found_in_its_own_words(spark):
+    found = licenses.scan(frame(spark, [t.notice for t in licenses.NOTICES])).collect()
+    for r in found:
+        whole = {p["label"] for p in r["places"] if p["agreement"] == 1.0}
+        assert licenses.NOTICES[r["row"]["doc_id"]].label in whole
+
+
+def test_a_template_only_counts_with_all_its_phrases(spark):
+    template = licenses.Template("two", "first part stands here and last part there", ("first part", "last part"))
+    texts = ["first part stands here and last part there", "and last part there", "first part only", "x part last part",
+             "first part was here and last part there", "first part is some words off the last part"]
+    found = licenses.scan(frame(spark, texts), templates=[template]).collect()
+    assert sorted(r["row"]["doc_id"] for r in found if r["places"]) == [0, 4]
+
+
+def test_hundreds_of_templates(spark):
+    many = [licenses.Template(f"t{i}", f"word{i} of licence {i}", (f"word{i} of licence {i}",)) for i in range(300)]
+    scanned = licenses.scan(frame(spark, ["word7 of licence 7, word299 of licence 299", "word8 of licence 9"]), templates=many)
+    assert [sorted(p["label"] for p in r["places"]) for r in scanned.sort("row.doc_id").collect()] == [["t299", "t7"], []]
+
+
+def test_licenses_of_documents_against_plain_search(spark, odd):
+    phrases = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
+    documents = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()
+    expected = []
+    for doc in documents:
+        lowered = re.sub("[A-Z]", lambda m: m[0].lower(), doc["text"] or "")
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+        places = [
+            (i, label) for i in range(len(words)) for label, phrase in phrases.items()
+            if words[i : i + len(phrase.split())] == phrase.split()
+        ]
+        starts = [i for i, _ in places]
+        expected.append(
+            (doc["doc_id"], len(words), len(places), min(starts, default=None), max(starts, default=None),
+             ",".join(sorted({label for _, label in places})))
+        )
+    found = licenses.document_licenses(spark, odd).collect()
+    by_text = lambda row: tuple(map(str, row))
+    assert sorted((tuple(r)[:6] for r in found), key=by_text) == sorted(expected, key=by_text)
+    for r in found:
+        assert set(r["base_labels"].split(",")) <= {*r["labels"].split(","), ""} and 0 <= r["score"] <= 1
+    assert any(n for _, _, n, *_ in expected)
+
+
 # Keys and passwords here are made up for the test.
 KEY, TOKEN = "AKIA" + "Z7" * 8, "0123456789abcdef0123"
 
