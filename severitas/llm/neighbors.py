@@ -5,17 +5,18 @@ vantage point splits the vectors into a near and a far half. On unit vectors the
 triangle inequality tells how close a half can be at best; it is skipped when
 that bound, times a factor, lies beyond the neighbours found so far. Factor 1
 skips only what cannot hold a neighbour, a larger one gives up some recall for
-speed. The queries visit every shard in blocks of a bounded size, and the best
-of all shards are kept.
+speed. Each shard builds its tree once; all queries then pass through it, batch
+by batch, and the best of all shards are kept.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from severitas.llm.rows import table
@@ -23,7 +24,6 @@ from severitas.session import checkpointed
 
 LEAF = 256  # vectors compared at once at the end of a branch
 SHARD = 20_000  # vectors in a shard, on average
-BLOCK = 5_000  # queries that visit a shard together, on average
 DIGITS = 12  # decimals in which cosines must differ; beyond them is rounding
 
 
@@ -64,11 +64,11 @@ def scaled(vectors: np.ndarray) -> np.ndarray:
 class Search:
     """The ``k`` nearest points of each query, found in one walk for all queries; ties go to earlier points."""
 
-    def __init__(self, points: np.ndarray, queries: np.ndarray, k: int, factor: float):
+    def __init__(self, tree: Branch | np.ndarray, points: np.ndarray, queries: np.ndarray, k: int, factor: float):
         self.points, self.queries, self.factor = points, queries, factor
         self.distance = np.full((len(queries), k), np.inf)
         self.found = np.full((len(queries), k), -1)
-        self.walk(build(points, np.arange(len(points)), np.random.default_rng(5)), np.arange(len(queries)))
+        self.walk(tree, np.arange(len(queries)))
 
     def walk(self, node: Branch | np.ndarray, who: np.ndarray) -> None:
         if not len(who):
@@ -96,6 +96,30 @@ class Search:
             self.found[some] = np.take_along_axis(found, best, 1)
 
 
+class Shard:
+    """The vectors of one shard, each with all ids that have it, and the tree over them."""
+
+    def __init__(self, rows: pd.DataFrame):
+        # Rows come in the order of their smallest ids, which decide ties.
+        self.ids = rows["ids"].tolist()
+        self.vectors = scaled(np.stack(rows["vector"]))
+        self.lengths = np.linalg.norm(self.vectors, axis=1)
+        self.points = self.vectors / self.lengths[:, None]
+        self.tree = build(self.points, np.arange(len(self.points)), np.random.default_rng(5))
+
+    def answer(self, asked: pd.DataFrame, k: int, factor: float) -> pd.DataFrame:
+        """``query_id``, ``id`` and ``score`` of the ``k`` nearest vectors of each row."""
+        queries = scaled(np.stack(asked["vector"]))
+        lengths = np.linalg.norm(queries, axis=1)
+        found = Search(self.tree, self.points, queries / lengths[:, None], k, factor).found
+        rows = []
+        for query_id, query, length, members in zip(asked["id"], queries, lengths, found):
+            for m in members[members >= 0]:
+                score = float(self.vectors[m] @ query / (self.lengths[m] * length))
+                rows += [(query_id, i, score) for i in self.ids[m] if i != query_id]
+        return pd.DataFrame(rows, columns=["query_id", "id", "score"])
+
+
 def nearest(
     vectors: DataFrame,
     is_query: str,
@@ -120,45 +144,39 @@ def nearest(
             F.col(f"`{vector_column}`").cast("array<double>").alias("vector"),
         ).filter(F.col("id").isNotNull() & usable)
     )
-    queries = clean.filter(is_query).select(F.col("id").alias("query_id"), "vector")
     # Equal vectors are equally near: the k + 1 smallest ids are all a query can need.
     place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     distinct = (
-        clean.withColumn("place", place).filter(F.col("place") <= k + 1).groupBy("vector").agg(F.collect_list("id").alias("ids"))
+        clean.withColumn("place", place)
+        .filter(F.col("place") <= k + 1)
+        .groupBy("vector")
+        .agg(F.min("id").alias("id"), F.collect_list("id").alias("ids"))
     )
-    shards, blocks = -(-clean.count() // SHARD) or 1, -(-queries.count() // BLOCK) or 1
-
-    def everywhere(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    shard_rows = distinct.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int")).withColumn(
-        "block", everywhere(blocks)
-    )
-    block_rows = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")).withColumn(
-        "shard", everywhere(shards)
+    shards = -(-clean.count() // SHARD) or 1
+    members = distinct.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int"))
+    # Every shard is sent all queries, which follow its members.
+    queries = clean.filter(is_query).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    visits = (
+        members.withColumn("asks", F.lit(False))
+        .unionByName(queries.withColumn("asks", F.lit(True)), allowMissingColumns=True)
+        .withColumn("length", F.size("vector"))
+        .repartitionById(shards, F.col("shard"))
+        .sortWithinPartitions("shard", "length", "asks", "id")
     )
 
-    def search(candidates: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        columns = ["query_id", "id", "score"]
-        if candidates.empty or asked.empty:
-            return pd.DataFrame(columns=columns)
-        # Points in the order of their smallest ids, which decide ties.
-        candidates = candidates.iloc[np.argsort(candidates["ids"].map(min).to_numpy())].reset_index(drop=True)
-        raw, query = scaled(np.stack(candidates["vector"])), scaled(np.stack(asked["vector"]))
-        length, query_length = np.linalg.norm(raw, axis=1), np.linalg.norm(query, axis=1)
-        found = Search(raw / length[:, None], query / query_length[:, None], k + 1, factor).found
-        rows = []
-        for q, members in enumerate(found):
-            for m in members[members >= 0]:
-                score = float(raw[m] @ query[q] / (length[m] * query_length[q]))
-                rows += [(asked["query_id"][q], i, score) for i in candidates["ids"][m] if i != asked["query_id"][q]]
-        return pd.DataFrame(rows, columns=columns)
-
-    found = (
-        shard_rows.groupBy("shard", "block", F.size("vector"))
-        .cogroup(block_rows.groupBy("shard", "block", F.size("vector")))
-        .applyInPandas(search, "query_id bigint, id bigint, score double")
-    )
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, gathered, shard = None, [], None
+        for batch in batches:
+            for (number, length, asks), rows in batch.groupby(["shard", "length", "asks"], sort=False):
+                if (number, length) != current:
+                    current, gathered, shard = (number, length), [], None
+                if not asks:
+                    gathered.append(rows)
+                elif gathered:
+                    shard = shard or Shard(pd.concat(gathered))
+                    yield shard.answer(rows, k + 1, factor)
+
+    found = visits.mapInPandas(search, "query_id bigint, id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", DIGITS)), "id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "id", "score"

@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from severitas.llm.rows import ascii_lower, table
 from severitas.operators.joins import sized_lookup
-from severitas.session import shared_dir
+from severitas.session import checkpointed, shared_dir
 
 END = "\r\n"
 # Shorter payloads are stored again rather than referred to.
 LEAST_REVISIT = 100
+# Captures that one task merges, on average; more captures make more ranges.
+RANGE = 100_000
 # Pages without a capture time are dated so.
 UNDATED = "1970-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -162,18 +164,20 @@ def index(records: DataFrame) -> DataFrame:
     """Captures in order of ``url_key``, ``date`` and id, over all archives.
 
     Partitions follow each other in order, and a url with very many captures
-    may span several. Payloads are left in the archives.
+    may span several. Payloads are left in the archives, which are read once.
     """
     columns = ["url_key", "date", "id", "archive", "type", "refers_to", "payload_bytes", "digest"]
-    keys = records.withColumn("url_key", url_key(F.col("url"))).select(*columns)
+    keys = checkpointed(records.withColumn("url_key", url_key(F.col("url"))).select(*columns))
     order = ["url_key", "date", "id"]
-    runs = keys.repartitionByRange(*order).sortWithinPartitions("archive", *order)
+    ranges = -(-keys.count() // RANGE) or 1
+    runs = keys.repartitionByRange(ranges, *order).sortWithinPartitions("archive", *order)
     names = runs.schema.names
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        received = list(batches)
+        if not received:
             return
+        table = pa.Table.from_batches(received)
         # A null id sorts first; the row number makes items unique.
         ids = [(i is not None, i or 0) for i in table["id"].to_pylist()]
         items = zip(table["url_key"].to_pylist(), table["date"].to_pylist(), ids, range(len(table)))

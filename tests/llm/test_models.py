@@ -259,6 +259,22 @@ def test_neighbors_recall_at_a_relaxed_factor(spark, sf001):
     assert len(found) == len(exact) and len(found & exact) >= 0.95 * len(exact)
 
 
+def test_shards_and_batches_do_not_change_the_neighbors(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    rows = [(i, [float(x) for x in draw.normal(size=4 + i % 2)]) for i in range(1200)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    whole = neighbors.nearest(table, "id % 7 = 0").collect()
+    monkeypatch.setattr(neighbors, "SHARD", 100)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
+    try:
+        parts = neighbors.nearest(table, "id % 7 = 0").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    ranked = lambda found: sorted((r["query_id"], r["rank"], r["id"]) for r in found)
+    assert ranked(parts) == ranked(whole) and len(whole) == 5 * 172
+
+
 def test_neighbors_at_equal_angles_go_by_id(spark):
     # Scaled copies of one direction, then directions at one angle to the query, in mixed order.
     copies = [(i, [0.1 * (i * 7 % 41 + 1), 0.3 * (i * 7 % 41 + 1), 0.0, 0.0]) for i in range(1, 41)]
@@ -292,3 +308,30 @@ def test_archives_give_back_all_pages(spark, scratch):
         assert found[i]["type"] == "revisit" or bytes(found[i]["payload"]) == (text or "").encode()
     keys = [(r["url_key"], r["date"], r["id"]) for r in warc.index(records).collect()]
     assert keys == sorted(keys) and len(keys) == len(html)
+
+
+def test_archived_pages_against_plain_digests(spark, odd, monkeypatch):
+    monkeypatch.setattr(warc, "RANGE", 50)
+    pages = spark.read.parquet(f"{odd}/pages.parquet").select("page_id", "html").collect()
+    first, expected = {}, []
+    for p in pages:
+        payload = (p["html"] or "").encode()
+        if len(payload) >= 100 and p["page_id"] is not None:
+            first[payload] = min(p["page_id"], first.get(payload, p["page_id"]))
+    for p in pages:
+        payload = (p["html"] or "").encode()
+        refers_to = first.get(payload)
+        refers_to = None if refers_to == p["page_id"] else refers_to
+        kind = "response" if refers_to is None else "revisit"
+        expected.append((p["page_id"], len(payload), hashlib.sha256(payload).hexdigest(), kind, refers_to))
+    found = warc.archived_pages(spark, odd)
+    rows = found.collect()
+    assert found.rdd.getNumPartitions() == -(-len(pages) // 50)
+    assert sorted(tuple(r)[:5] for r in rows) == sorted(expected)
+    assert [r["url_key"] for r in rows] == sorted(r["url_key"] for r in rows)
+
+
+def test_archives_without_pages(spark, scratch):
+    table = spark.createDataFrame([], "page_id bigint, url string, html string")
+    warc.write(table, f"{scratch}/archives", "run1")
+    assert warc.index(warc.read(spark, f"{scratch}/archives", "run1")).count() == 0
