@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import tracemalloc
+import zlib
 
 import numpy as np
 import pytest
@@ -89,6 +90,24 @@ def test_packing_has_no_gaps_and_few_sequences(spark):
     assert packing.pack(table.limit(0), 100).count() == 0
 
 
+def test_sequences_of_documents_hold_every_token(spark, odd):
+    documents = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()
+    expected = []
+    for doc_id, text in documents:
+        ids = np.array(PIECES.encode(text or "", add_special_tokens=False).ids + [1], "<u4")
+        for piece, start in enumerate(range(0, len(ids), 4096)):
+            part = ids[start : start + 4096]
+            expected.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
+    rows = packing.document_sequences(spark, odd).collect()
+    assert sorted((tuple(r)[:5] for r in rows), key=str) == sorted(expected, key=str)
+    filled = {}
+    for r in rows:
+        filled.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+    for pieces in filled.values():
+        ends = [offset + length for offset, length in sorted(pieces)]
+        assert [offset for offset, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] <= 4096
+
+
 def test_two_documents_replace_the_smallest():
     # Greedy takes 6 + 3 of 10; 2 + 2 fill the gap that 3 leaves.
     sequences = {(length, sequence) for length, _, sequence, *_ in packing.plan({6: 1, 3: 1, 2: 2}, 10).tolist()}

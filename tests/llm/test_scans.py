@@ -238,3 +238,38 @@ def test_urls_longest_rule_wins(spark, url, expected):
 def test_equal_url_rules_block():
     both = [urls.Rule("block", "a.b", "/x"), urls.Rule("allow", "a.b", "/x")]
     assert urls.longest_rule(urls.build_trie(both), "a.b", "/xyz")[2] == "block"
+
+
+def test_verdicts_of_pages_against_plain_rules(spark, odd):
+    rules = {("net", "/"): "block", ("example.net", "/en/"): "allow", ("example.com", "/de/"): "block", ("org", "/fr/"): "allow"}
+    pages = spark.read.parquet(f"{odd}/pages.parquet").select("page_id", "url").collect()
+    expected = []
+    for page_id, url in pages:
+        rest = url.split("://", 1)[1] if url and "://" in url else ""
+        host = re.split("[/?#]", rest)[0]
+        path = re.split("[?#]", rest[len(host):])[0]
+        host = re.sub("[A-Z]", lambda m: m[0].lower(), host)
+        fitting = [r for r in rules if f".{host}".endswith(f".{r[0]}") and path.startswith(r[1])]
+        rule = max(fitting, key=lambda r: len(r[0] + r[1]), default=None)
+        expected.append((page_id, host, path, rule and "".join(rule), rules.get(rule)))
+    found = [tuple(r)[:5] for r in urls.page_verdicts(spark, odd).collect()]
+    # Without a rule the verdict is the filter's own.
+    assert {v for *_, rule, v in found if rule is None} <= {"allow", "block"}
+    decided = [(*r[:4], r[4] if r[3] else None) for r in found]
+    assert sorted(decided, key=str) == sorted(expected, key=str) and any(r[3] for r in expected)
+
+
+def test_quality_of_documents_against_plain_measures(spark, odd):
+    documents = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()
+    expected = []
+    for doc_id, text in documents:
+        words = re.findall("[^\x20\x09-\x0D]+", text or "")
+        lines = [line for line in (text or "").split("\n") if re.search("[^\x20\x09-\x0D]", line)]
+        repeats = brute_repeats(words)
+        expected.append(
+            (doc_id, len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""),
+             len(lines) - len(set(lines)), repeats, len(words) < 20 or 100 * repeats > 30 * len(words))
+        )
+    found = quality.document_quality(spark, odd).collect()
+    assert sorted((tuple(r)[:7] for r in found), key=str) == sorted(expected, key=str)
+    assert not any(r["kept"] for r in found if r["base_failed"]) and any(r["kept"] for r in found)
