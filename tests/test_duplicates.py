@@ -6,6 +6,9 @@ import math
 import random
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
+from severitas.operators import nearby
 from severitas.plans import duplicates
 
 SCHEMA = "id string, start_time string, start_lat double, start_lng double"
@@ -57,6 +60,50 @@ def test_groups_equal_a_search_through_all_pairs(spark):
     assert sorted(map(tuple, found)) == plain_groups(rows)
 
 
+def shuffled_rows(plan):
+    """Rows that the shuffles of a finished plan wrote."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan())
+    children = plan.children()
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_rows(children.apply(i)) for i in range(children.size()))
+
+
+def test_scattered_reports_are_not_sent_to_every_cell_around(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "checkpointed", lambda df: df)  # so that one plan holds every step
+    n = 5000
+    # Pairs 200 metres apart, each pair far from all others.
+    pair = F.floor(F.col("id") / 2)
+    reports = spark.range(n).select(
+        F.col("id").alias("node"),
+        (pair * 7919).alias("seconds"),
+        (25 + pair % 20 + F.col("id") % 2 * 200 / 111_195).alias("lat"),
+        (pair % 50 - 120.0).alias("lng"),
+    )
+    links = nearby.close_links(reports, 250.0, 600)
+    # Small tables would be broadcast, large ones are shuffled.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = links.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert {tuple(sorted(r)) for r in found} == {(i, i + 1) for i in range(0, n, 2)}
+    assert 0 < shuffled_rows(links._jdf.queryExecution().executedPlan()) < 15 * n
+
+
+def test_a_report_with_several_places_keeps_the_links_of_each(spark):
+    # "A-0" comes first in two cells: alone in one, with a second spot in the other.
+    rows = [("A-0", "2019-03-01 00:00:00", 45.0, 45.0), ("A-0", "2019-03-01 00:00:00", 46.0, 45.0),
+            ("A-1", "2019-03-01 00:00:01", 46.0, 45.0), ("A-2", "2019-03-01 00:10:00", 45.0, 45.0),
+            ("A-3", "2019-03-01 00:10:01", 45.0, 45.0)]
+    found = duplicates.grouped_reports(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, found)) == plain_groups(rows)
+
+
 def test_no_records(spark):
     assert duplicates.grouped_reports(spark.createDataFrame([], SCHEMA)).count() == 0
 
