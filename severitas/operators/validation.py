@@ -71,5 +71,7 @@ def backtest(rows: DataFrame, year: str) -> DataFrame:
         fitted = model.fit_forest(rows.filter(F.col(year) < test_year), cache_input=False)
         scored = model.score(fitted, rows.filter(F.col(year) == test_year), keep=(LABEL,))
         pairs = pairs.union(scored.select(F.lit(test_year), "prediction", LABEL))
-    figures = metrics.evaluate(pairs, ["test_year"]).select("test_year", "accuracy", "recall", "roc_auc", "rmse")
+    # The last digits of a sum of doubles depend on the order in which tasks end.
+    rmse = F.round("rmse", 12).alias("rmse")
+    figures = metrics.evaluate(pairs, ["test_year"]).select("test_year", "accuracy", "recall", "roc_auc", rmse)
     return spark.createDataFrame(counts, "test_year int, train_rows bigint, test_rows bigint").join(figures, "test_year")
