@@ -2,8 +2,9 @@
 
 Reports are first reduced to one row per place and time, so a place that sends a
 large share of all reports counts once for each time. Places are then split by
-spans of time as long as a value may be old. A value is handed to its own span and
-the next, so no group ever holds more than two spans, however much a place reports.
+spans of time, several times as long as a value may be old. Only reports that are
+young enough to serve the next span are handed to it too, so few are copied, and no
+group ever holds more than that of a place, however long it has been reporting.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from severitas.functions.flags import is_missing
 from severitas.session import checkpointed
 
+# A span of time lasts so many times as long as a value may be old.
+SPAN_AGES = 7
+
 
 def fill_from_earlier(
     rows: DataFrame, place: str, seconds: str, measures: Sequence[str], max_age: int
@@ -32,8 +36,10 @@ def fill_from_earlier(
     reports = checkpointed(
         known.groupBy(place, seconds).agg(*[F.max(value).alias(c) for c, value in delivered.items()])
     )
-    span = F.floor(F.col(seconds) / max_age)
-    shared = reports.select("*", F.explode(F.array(span, span + 1)).alias("_span"))
+    width = SPAN_AGES * max_age
+    span = F.floor(F.col(seconds) / width)
+    served_last = F.floor((F.col(seconds) + max_age) / width)
+    shared = reports.select("*", F.explode(F.sequence(span, served_last)).alias("_span"))
     up_to_now = Window.partitionBy(place, "_span").orderBy(seconds).rowsBetween(Window.unboundedPreceding, 0)
 
     def latest(measure: str):

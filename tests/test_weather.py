@@ -12,6 +12,7 @@ from severitas.functions.times import clock_seconds
 from severitas.operators.fill import fill_from_earlier
 from severitas.plans import weather
 from tests.conftest import data_root
+from tests.executed import rows_made
 from tests.oracle import assert_matches_sql
 
 NAN = float("nan")
@@ -45,6 +46,17 @@ def test_fill_equals_a_plain_loop(spark):
     assert sorted(((*r[:3], *map(repr, r[3:5]), r[5]) for r in map(tuple, found)), key=repr) == plain_fill(rows, 30)
 
 
+def test_few_reports_are_copied_to_the_next_span(spark):
+    # Regular reports of two places over many spans and their edges.
+    draw = random.Random(6)
+    rows = [(i, place, at, draw.choice([None, None, None, 1.0, 2.0]), None) for place in "AB" for i, at in enumerate(range(-900, 900, 3))]
+    rows += [(-1, None, None, None, NAN), (-2, "A", None, None, 4.0), (-3, None, 5, 5.0, None)]
+    table = spark.createDataFrame(rows, "id int, place string, seconds bigint, x double, y double")
+    filled = fill_from_earlier(table, "place", "seconds", ["x", "y"], 10)
+    assert sorted(((*r[:3], *map(repr, r[3:5]), r[5]) for r in map(tuple, filled.collect())), key=repr) == plain_fill(rows, 10)
+    assert 1200 < rows_made(filled, "GenerateExec") < 1400
+
+
 def test_times_as_written(spark):
     texts = ["1970-01-02 00:00:01", "1970-01-01 01:02:03.999", "2019-02-30 00:00:00", "2019-02-28 24:00:00", "2019-02-28", " 1970-01-01 00:00:00", "", None]
     table = spark.createDataFrame([(t,) for t in texts], "t string")
