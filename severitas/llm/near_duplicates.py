op3: look up a third of the buckets, compute links once

Symptom: Shuffle in the search for near copies grew faster than the documents, by a power of 1.19.
Evidence: Each fingerprint looked up 66 buckets, which made 242 of the 278 MB shuffled for 256,410 documents. The search then ran twice, once for each direction of the links.
Fix: Two fingerprints within two bits differ in at most one bit of the lower half or have equal upper halves, so upper halves are only looked up as they are, and of two lower halves one bit apart only one looks up the other. The connected components turn links around without computing them again.
Effect: at 0.6 GB of input CPU 478 -> 378 s, shuffle 0.47 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 340 -> 120 MB; at 6 GB of input CPU 2774 -> 1812 s, shuffle 4.66 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 37 -> 40 s, peak JVM execution memory of a task 237 -> 344 MB; with hot keys, at 0.6 GB of input CPU 378 -> 281 s, shuffle 0.38 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 340 -> 119 MB.

@@ -2,9 +2,10 @@
 
 A text's fingerprint holds, bit by bit, the majority of its shingles' hashes;
 similar texts differ in few bits. The index has a table for each half of the
-fingerprints. Two fingerprints within two bits differ in at most one bit of some
-half, so each looks up the small Hamming ball of its own halves in the tables and
-verifies the complete distance to what it finds there.
+fingerprints. Two fingerprints within two bits differ in at most one bit of the
+lower half, or not at all in the upper one. So each looks up the small Hamming ball
+of its lower half and its upper half as it is, and verifies the complete distance to
+what it finds there.
 
 Copies of a much-edited text can crowd one bucket of a table. Their pairs are not
 compared. There the other half joins the key: fingerprints within two bits of each
@@ -96,14 +97,17 @@ def close_fingerprints(nodes: DataFrame) -> DataFrame:
     crowded, _ = sized_lookup(
         tables.groupBy("segment", "value").count().filter(F.col("count") > CROWD).select("segment", "value", F.lit(True).alias("crowded"))
     )
+    # Of two values one bit apart, only the one without that bit looks up the other.
+    ball = F.when(F.col("segment") == 0, _flips(BITS // SEGMENTS)).otherwise(F.array(F.lit(0)))
     probes = (
-        tables.withColumn("flip", F.explode(_flips(BITS // SEGMENTS)))
+        tables.withColumn("flip", F.explode(ball))
+        .filter(F.col("value").bitwiseAND(F.col("flip")) == 0)
         .select(F.col("b").alias("a"), "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
         .join(crowded, ["segment", "value"], "left")
     )
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     compared = (
-        probes.filter("crowded is null").join(tables, ["segment", "value"]).filter((F.col("a") < F.col("b")) & (apart <= MAX_BITS))
+        probes.filter("crowded is null").join(tables, ["segment", "value"]).filter((F.col("a") != F.col("b")) & (apart <= MAX_BITS))
     )
     # Whoever looks into a crowded bucket, those in it included, meets the others at whole numbers.
     meeting = probes.filter("crowded").select("a").distinct().withColumn("flip", F.explode(_flips(BITS)))

@@ -17,7 +17,9 @@ def components(links: DataFrame) -> DataFrame:
     fall; their sum stands still when all components are found.
     """
     links = links.filter(F.col("a") != F.col("b"))
-    both = checkpointed(links.union(links.select("b", "a")).distinct())
+    # Turned around in place, since a union would compute the links twice.
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = checkpointed(links.select(F.inline(ways)).distinct())
     labels = checkpointed(both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("label")))
     total = None
     while total != (total := labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]):

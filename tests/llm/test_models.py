@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from severitas.llm import bpe, language, near_duplicates, neighbors, packing, tokens, warc
 from severitas.operators.components import components
+from tests.executed import rows_made
 
 TEXTS = [None, "", "a", " \n ", "Hello  world's é", "<|endoftext|> x", "word " * 20000, "x" * 5000]
 SCHEMA = "doc_id bigint, text string, row string, ids string, length string"
@@ -171,6 +172,19 @@ def test_components_of_chains_and_stars(spark):
     assert components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
 
 
+def test_links_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(pair):
+        computed.add(1)
+        return pair
+
+    pairs = [(1, 2), (2, 1), (3, 2), (4, 4), (None, 5), (6, 7), (6, 7)]
+    links = spark.createDataFrame(spark.sparkContext.parallelize(pairs, 2).map(seen), "a bigint, b bigint")
+    assert {r["node"]: r["component"] for r in components(links).collect()} == {1: 1, 2: 1, 3: 1, 6: 6, 7: 6}
+    assert computed.value == len(pairs)
+
+
 def test_near_copies_link_within_two_bits(spark):
     draw = random.Random(4)
     base = [f"w{draw.randint(0, 9999)}" for _ in range(400)]
@@ -219,6 +233,13 @@ def test_close_fingerprints_are_connected(spark, monkeypatch, crowd):
     assert {p: found.get(p, p) for p in signed} == brute_components(close)
 
 
+def test_few_buckets_are_looked_up(spark):
+    draw = random.Random(10)
+    prints = {draw.getrandbits(63) for _ in range(500)}
+    links = near_duplicates.close_fingerprints(spark.createDataFrame([(p,) for p in prints], "fingerprint bigint"))
+    assert rows_made(links, "FilterExec") < 50 * len(prints)
+
+
 def test_groups_of_the_largest_ids(spark):
     ids = [2**62 - 1, 2**62, 2**63 - 1, 2**63 - 2, -(2**63)]
     texts = ["one two three four", "one two three four", "other words", "other words", "alone"]
