@@ -123,19 +123,18 @@ def roc_curve(by_score: DataFrame, groups: Sequence[str]) -> DataFrame:
 
     ``by_score`` has the counts of ``score_counts``.
     """
-    order = [F.col("score").desc()]
-    severe = running_totals(by_score, list(groups), order, "pos").withColumnsRenamed({"running_sum": "tp", "group_total": "_p"})
-    both = running_totals(severe.drop("running_rank"), list(groups), order, "neg")
-    tp, fp = F.col("tp"), F.col("running_sum")
-    return both.select(
+    counted = running_totals(by_score, list(groups), [F.col("score").desc()], "pos", also=["neg"])
+    tp, fp = F.col("running_sum"), F.col("running_neg")
+    positives, negatives = F.col("group_total"), F.col("total_neg")
+    return counted.select(
         *groups,
         F.col("score").alias("threshold"),
-        "tp",
-        (F.col("_p") - tp).alias("fn"),
-        (F.col("group_total") - fp).alias("tn"),
+        tp.alias("tp"),
+        (positives - tp).alias("fn"),
+        (negatives - fp).alias("tn"),
         fp.alias("fp"),
-        F.try_divide(tp, F.col("_p")).alias("true_positive_rate"),
-        F.try_divide(fp, F.col("group_total")).alias("false_positive_rate"),
+        F.try_divide(tp, positives).alias("true_positive_rate"),
+        F.try_divide(fp, negatives).alias("false_positive_rate"),
     )
 
 

@@ -24,11 +24,13 @@ def running_totals(
     order: Sequence[Column],
     value: str,
     blocks: int | None = None,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``running_sum`` (sum of ``value`` up to and including the row),
     ``running_rank`` (1-based position) and ``group_total`` within each group,
     ordered by ``order``. ``order`` must make rows unique within a group; with
-    no ``groups`` the whole table is one group.
+    no ``groups`` the whole table is one group. Each column named in ``also`` gets
+    ``running_<column>`` and ``total_<column>`` from the same pass.
 
     Without ``blocks``, the range exchange uses the session's shuffle
     partitions and adaptive execution merges adjacent ones up to its advisory
@@ -36,6 +38,8 @@ def running_totals(
     small inputs. The blocked rows are checkpointed so both uses of a block id
     see the same assignment even when work is redone after an executor loss.
     """
+    # The names of each value's running sum and group total.
+    names = {value: ("running_sum", "group_total")} | {c: (f"running_{c}", f"total_{c}") for c in also}
     keys = [F.col(g) for g in groups] + list(order)
     if blocks:
         keyed = df.repartitionByRange(blocks, *keys)
@@ -44,7 +48,7 @@ def running_totals(
     keyed = checkpointed(keyed.withColumn("_block", F.spark_partition_id()))
 
     per_block = keyed.groupBy(*groups, "_block").agg(
-        F.sum(value).alias("_block_sum"), F.count(F.lit(1)).alias("_block_rows")
+        *[F.sum(v).alias(f"_block_{v}") for v in names], F.count(F.lit(1)).alias("_row_count")
     )
     # Without groups the whole table is one group; its per-block table still
     # has one row per block.
@@ -58,15 +62,15 @@ def running_totals(
     offsets = per_block.select(
         *groups,
         "_block",
-        F.coalesce(F.sum("_block_sum").over(before), F.lit(0)).alias("_sum_before"),
-        F.coalesce(F.sum("_block_rows").over(before), F.lit(0)).alias("_rows_before"),
-        F.sum("_block_sum").over(whole).alias("group_total"),
+        *[F.coalesce(F.sum(f"_block_{v}").over(before), F.lit(0)).alias(f"_before_{v}") for v in names],
+        F.coalesce(F.sum("_row_count").over(before), F.lit(0)).alias("_rows_before"),
+        *[F.sum(f"_block_{v}").over(whole).alias(total) for v, (_, total) in names.items()],
     )
 
     local = Window.partitionBy(*groups, "_block").orderBy(*order)
     within = keyed.select(
         "*",
-        F.sum(value).over(local.rowsBetween(Window.unboundedPreceding, 0)).alias("_sum_in"),
+        *[F.sum(v).over(local.rowsBetween(Window.unboundedPreceding, 0)).alias(f"_in_{v}") for v in names],
         F.row_number().over(local).alias("_rank_in"),
     )
     # A plain equi-join: adaptive execution broadcasts the offsets when their
@@ -75,7 +79,7 @@ def running_totals(
     joined = within.join(offsets, [*groups, "_block"])
     return joined.select(
         *[c for c in df.columns],
-        (F.col("_sum_before") + F.col("_sum_in")).alias("running_sum"),
+        *[(F.col(f"_before_{v}") + F.col(f"_in_{v}")).alias(running) for v, (running, _) in names.items()],
         (F.col("_rows_before") + F.col("_rank_in")).cast("int").alias("running_rank"),
-        "group_total",
+        *[total for _, total in names.values()],
     )

@@ -142,6 +142,19 @@ def test_feature_table_with_level_lists(spark, odd):
             assert len(r[f"{c}_levels"]) == n and sum(r[f"{c}_levels"]) == (1 if n else 0)
 
 
+def test_running_totals_of_several_columns_take_one_pass(spark):
+    rows = [(g, i, i % 3, 2 * i % 7) for g in ("a", "b") for i in range(100)] + [(None, 1, 1, 1), ("c", 1, None, 5), ("c", 2, 4, None)]
+    df = spark.createDataFrame(rows, "g string, i int, pos bigint, neg bigint")
+    order = [F.col("i").desc()]
+    both = running_totals(df, ["g"], order, "pos", blocks=5, also=["neg"])
+    for column, running, total in [("pos", "running_sum", "group_total"), ("neg", "running_neg", "total_neg")]:
+        alone = running_totals(df, ["g"], order, column, blocks=5)
+        got = both.select("g", "i", running, "running_rank", total).collect()
+        assert sorted(got) == sorted(alone.select("g", "i", "running_sum", "running_rank", "group_total").collect())
+    assert both.count() == 202
+    assert running_totals(df.limit(0), ["g"], order, "pos", also=["neg"]).count() == 0
+
+
 def test_running_totals_default_blocks(spark):
     rows = [("g", f"l{i:05d}", i % 5) for i in range(5000)]
     df = _counts(spark, rows).repartition(6)
